@@ -45,3 +45,23 @@ def high_rate_ips(recs: DataFrame, limit: int = 30) -> DataFrame:
         .agg(count_rows().alias("requests"))
         .where(F.col("requests") > limit)
     )
+
+
+# Reference SQL (DuckDB dialect) over the log tables, stated independently of
+# the DataFrame code above.
+_WITH = "WITH " + rec.RECORDS_CTE
+
+IP_ACTIVITY_PROFILE_SQL = _WITH + """
+SELECT remote_addr, count(*) AS requests, count(*) FILTER (WHERE status >= 400) AS errors,
+       count(DISTINCT request) AS distinct_paths, CAST(coalesce(sum(body_bytes_sent), 0) AS BIGINT) AS bytes,
+       min(event_time) AS first_seen, max(event_time) AS last_seen, count(DISTINCT http_user_agent) AS agents
+FROM rec GROUP BY 1"""
+
+TOP_IPS_SQL = _WITH + """,
+c AS (SELECT remote_addr, count(*) AS requests FROM rec GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY requests DESC, remote_addr) AS INTEGER) AS rank FROM c)
+SELECT rank, remote_addr, requests, requests / (SELECT count(*) FROM rec) AS share FROM r WHERE rank <= 20"""
+
+HIGH_RATE_IPS_SQL = _WITH + """
+SELECT remote_addr, date_trunc('minute', event_time) AS minute, count(*) AS requests
+FROM rec WHERE event_time IS NOT NULL GROUP BY ALL HAVING count(*) > 30"""

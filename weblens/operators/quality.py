@@ -141,3 +141,53 @@ def late_lines(recs: DataFrame) -> DataFrame:
         "event_time",
         F.timestamp_diff("SECOND", F.col("event_time"), F.col("_start")).alias("lateness_seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the log tables, stated independently of
+# the DataFrame code above.
+_WITH = "WITH " + rec.RECORDS_CTE
+
+BAD_LINE_SUMMARY_SQL = _WITH + """,
+reasons AS (
+  SELECT p.source_file, p.line_no,
+    CASE WHEN p.n_tokens < 12 THEN 'too_few_tokens' WHEN p.t[4] = '' THEN 'empty_time'
+         WHEN p.st IS NULL THEN 'bad_status' WHEN r.event_time IS NULL THEN 'bad_time' END AS reason
+  FROM parsed p LEFT JOIN rec r USING (source_file, line_no))
+SELECT source_file, reason, count(*) AS lines, min(line_no) AS first_line_no
+FROM reasons WHERE reason IS NOT NULL GROUP BY ALL"""
+
+QUARANTINE_SQL = _WITH + """
+SELECT source_file, line_no, value,
+  CASE WHEN n_tokens < 12 THEN 'too_few_tokens' WHEN t[4] = '' THEN 'empty_time' ELSE 'bad_status' END AS reason
+FROM parsed WHERE n_tokens < 12 OR t[4] = '' OR st IS NULL"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH g AS (
+  SELECT source_file, line_no, count(*) AS n,
+         count(DISTINCT (value, coalesce(CAST(received_at AS VARCHAR), '<null>'))) AS variants,
+         count(DISTINCT value) AS texts
+  FROM access_log GROUP BY ALL)
+SELECT source_file, count(*) AS repeated_lines, CAST(sum(n - 1) AS BIGINT) AS extra_rows,
+       CAST(sum(n - variants) AS BIGINT) AS exact_copies, count(*) FILTER (WHERE texts > 1) AS conflicting_lines
+FROM g WHERE n > 1 GROUP BY source_file"""
+
+FILE_COMPLETENESS_CHECK_SQL = """
+WITH d AS (SELECT source_file, count(DISTINCT line_no) AS received, max(line_no) AS max_line_no
+           FROM access_log GROUP BY ALL),
+m AS (SELECT source_file, declared_lines, announcements FROM (
+        SELECT *, row_number() OVER (PARTITION BY source_file
+                                     ORDER BY rotated_at DESC NULLS LAST, file_id DESC) AS pick,
+               count(*) OVER (PARTITION BY source_file) AS announcements
+        FROM log_files) WHERE pick = 1)
+SELECT coalesce(d.source_file, m.source_file) AS source_file, m.declared_lines,
+       coalesce(d.received, 0) AS received, d.max_line_no, coalesce(m.announcements, 0) AS announcements,
+       CASE WHEN d.source_file IS NULL THEN 'missing' WHEN m.source_file IS NULL THEN 'unannounced'
+            WHEN m.declared_lines IS NULL THEN 'unknown' WHEN d.received < m.declared_lines THEN 'short'
+            ELSE 'complete' END AS status
+FROM d FULL OUTER JOIN m ON d.source_file = m.source_file"""
+
+LATE_LINES_SQL = _WITH + """,
+f AS (SELECT *, try_strptime(regexp_extract(source_file, 'access[.]log-([0-9]{10})', 1), '%Y%m%d%H') AS file_start
+      FROM rec WHERE event_time IS NOT NULL)
+SELECT source_file, line_no, event_time, date_diff('second', event_time, file_start) AS lateness_seconds
+FROM f WHERE event_time < file_start"""

@@ -253,3 +253,36 @@ rec AS (
          ELSE replace(replace(replace(http_referer, '"', ''), 'http://', ''), 'https://', '') END AS referer_domain
   FROM rec0)
 """
+
+_WITH = "WITH " + RECORDS_CTE
+
+LOG_SCAN_SQL = "SELECT source_file, line_no, value, received_at FROM access_log"
+
+LOG_PARSE_SQL = _WITH + """
+SELECT p.source_file, p.line_no, r.remote_addr, r.remote_user, r.time_local, r.request, r.status,
+       r.body_bytes_sent, r.http_referer, r.http_user_agent, coalesce(r.is_valid, false) AS is_valid
+FROM parsed p LEFT JOIN rec r USING (source_file, line_no)"""
+
+WELL_FORMED_LINES_SQL = _WITH + """
+SELECT source_file, line_no, value, CAST(n_tokens AS INTEGER) AS n_tokens FROM parsed WHERE n_tokens >= 12"""
+
+SUCCESSFUL_RECORDS_SQL = _WITH + """
+SELECT source_file, line_no, remote_addr, request, status, http_referer, http_user_agent, time_local
+FROM rec WHERE is_valid"""
+
+TRACKED_PAGE_RECORDS_SQL = _WITH + """
+SELECT source_file, line_no, request, remote_addr, status FROM rec
+WHERE is_valid AND request IN (SELECT path FROM tracked_pages)"""
+
+RECORDS_WITH_FIELD_SQL = _WITH + """
+SELECT source_file, line_no, status, time_local, http_referer, http_user_agent FROM rec"""
+
+PAGE_VISIT_PAIRS_SQL = _WITH + """
+SELECT source_file, line_no, request, remote_addr FROM rec
+WHERE is_valid AND request IN (SELECT path FROM tracked_pages)"""
+
+EVENT_TIME_ENRICH_SQL = _WITH + "\nSELECT source_file, line_no, time_local, event_time FROM rec"
+
+HOUR_KEY_ENRICH_SQL = _WITH + "\nSELECT source_file, line_no, strftime(event_time, '%Y%m%d%H') AS hour_key FROM rec"
+
+REFERER_DOMAIN_ENRICH_SQL = _WITH + "\nSELECT source_file, line_no, http_referer, referer_domain FROM rec"

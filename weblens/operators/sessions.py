@@ -166,3 +166,55 @@ def next_page_probabilities(recs: DataFrame, gap_seconds: int = GAP_SECONDS) ->
     )
     per_from = Window.partitionBy("from_path")
     return counts.select("from_path", "to_path", (F.col("n") / F.sum("n").over(per_from)).alias("probability"))
+
+
+# Reference SQL (DuckDB dialect): sessions numbered with a record-level window
+# per address, a formulation independent of the per-second timeline above.
+_SESSIONS = "WITH " + rec.RECORDS_CTE + r""",
+d AS (SELECT *, is_valid AND NOT regexp_matches(split_part(request, '?', 1),
+                '\.(css|js|ico|png|jpg|gif|svg|webp|woff2)$') AS is_page
+      FROM rec WHERE event_time IS NOT NULL),
+o AS (SELECT *, lag(event_time) OVER (PARTITION BY remote_addr ORDER BY event_time, source_file, line_no) AS prev
+      FROM d),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('second', prev, event_time) > 1800 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY remote_addr ORDER BY event_time, source_file, line_no
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM o),
+sess AS (SELECT remote_addr, sid, min(event_time) AS session_start, max(event_time) AS session_end,
+                count(*) AS requests, count(*) FILTER (WHERE is_page) AS pages,
+                first(request ORDER BY event_time, source_file, line_no) FILTER (WHERE is_page) AS entry_page,
+                last(request ORDER BY event_time, source_file, line_no) FILTER (WHERE is_page) AS exit_page
+         FROM s GROUP BY ALL),
+moves AS (SELECT lag(request) OVER (PARTITION BY remote_addr, sid ORDER BY event_time, source_file, line_no)
+                   AS from_path, request AS to_path
+          FROM s WHERE is_page)"""
+
+SESSIONS_SQL = _SESSIONS + """
+SELECT remote_addr, session_start, session_end, requests, pages,
+       date_diff('second', session_start, session_end) AS duration_seconds FROM sess"""
+
+SESSION_DAILY_SUMMARY_SQL = _SESSIONS + """
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
+       avg(date_diff('second', session_start, session_end)) AS avg_duration_seconds, avg(requests) AS avg_requests,
+       count(*) FILTER (WHERE pages <= 1) AS bounces, count(*) FILTER (WHERE pages <= 1) / count(*) AS bounce_rate
+FROM sess GROUP BY 1"""
+
+ENTRY_PAGES_SQL = _SESSIONS + """
+SELECT entry_page AS request, count(*) AS entries FROM sess WHERE entry_page IS NOT NULL GROUP BY 1"""
+
+EXIT_PAGES_SQL = _SESSIONS + """
+SELECT exit_page AS request, count(*) AS exits FROM sess WHERE exit_page IS NOT NULL GROUP BY 1"""
+
+BOUNCE_RATE_BY_ENTRY_PAGE_SQL = _SESSIONS + """
+SELECT entry_page AS request, count(*) AS sessions, count(*) FILTER (WHERE pages = 1) AS bounces,
+       count(*) FILTER (WHERE pages = 1) / count(*) AS bounce_rate
+FROM sess WHERE entry_page IS NOT NULL GROUP BY 1"""
+
+PAGE_TRANSITIONS_SQL = _SESSIONS + """
+SELECT from_path, to_path, count(*) AS transitions FROM moves WHERE from_path IS NOT NULL GROUP BY ALL"""
+
+NEXT_PAGE_PROBABILITIES_SQL = _SESSIONS + """,
+allm AS (SELECT from_path, to_path FROM moves WHERE from_path IS NOT NULL
+         UNION ALL SELECT exit_page, '(exit)' FROM sess WHERE exit_page IS NOT NULL),
+c AS (SELECT from_path, to_path, count(*) AS n FROM allm GROUP BY ALL)
+SELECT from_path, to_path, n / sum(n) OVER (PARTITION BY from_path) AS probability FROM c"""

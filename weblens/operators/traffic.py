@@ -214,3 +214,96 @@ def traffic_anomaly_hours(recs: DataFrame, z_limit: float = 3.0, min_baseline: i
         .withColumn("z", (F.col("requests") - F.col("baseline_mean")) / F.col("baseline_sd"))
         .where(F.abs("z") > z_limit)
     )
+
+
+# Reference SQL (DuckDB dialect) over the log tables, stated independently of
+# the DataFrame code above. ``dated`` holds accepted records with a parsed time.
+_DATED = "WITH " + rec.RECORDS_CTE + """,
+dated AS (SELECT *, strftime(event_time, '%Y%m%d%H') AS hour_key, CAST(event_time AS DATE) AS day
+          FROM rec WHERE event_time IS NOT NULL)"""
+
+MINUTE_REQUESTS_SQL = _DATED + """
+SELECT date_trunc('minute', event_time) AS minute, count(*) AS requests,
+       count(*) FILTER (WHERE status >= 500) AS errors
+FROM dated GROUP BY 1"""
+
+SLIDING_HOUR_REQUESTS_SQL = _DATED + """,
+w AS (SELECT time_bucket(INTERVAL 5 MINUTE, event_time) - k * INTERVAL 5 MINUTE AS window_start
+      FROM dated, range(0, 12) AS r(k))
+SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, count(*) AS requests
+FROM w GROUP BY 1"""
+
+PEAK_HOUR_PER_DAY_SQL = _DATED + """,
+h AS (SELECT hour_key, count(*) AS requests FROM dated GROUP BY 1),
+r AS (SELECT CAST(strptime(substr(hour_key, 1, 8), '%Y%m%d') AS DATE) AS day, hour_key, requests,
+             row_number() OVER (PARTITION BY substr(hour_key, 1, 8) ORDER BY requests DESC, hour_key) AS rk,
+             sum(requests) OVER (PARTITION BY substr(hour_key, 1, 8)) AS day_requests FROM h)
+SELECT day, hour_key AS peak_hour_key, requests AS peak_requests, CAST(day_requests AS BIGINT) AS day_requests
+FROM r WHERE rk = 1"""
+
+STATUS_CLASS_HOURLY_SQL = _DATED + """
+SELECT hour_key, CASE WHEN status BETWEEN 100 AND 599 THEN substr(CAST(status AS VARCHAR), 1, 1) || 'xx'
+                      ELSE 'other' END AS status_class, count(*) AS requests
+FROM dated GROUP BY ALL"""
+
+ERROR_RATE_HOURLY_SQL = _DATED + """
+SELECT hour_key, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) AS error_rate
+FROM dated GROUP BY 1"""
+
+BYTES_SERVED_HOURLY_SQL = _DATED + """
+SELECT hour_key, CAST(coalesce(sum(body_bytes_sent), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE body_bytes_sent IS NULL) AS unknown_size, count(*) AS requests
+FROM dated GROUP BY 1"""
+
+UNIQUE_IPS_DAILY_SQL = _DATED + """
+SELECT day, count(*) AS requests, count(DISTINCT remote_addr) AS unique_ips FROM dated GROUP BY 1"""
+
+UNIQUE_IPS_HOURLY_SQL = _DATED + """
+SELECT hour_key, count(*) AS requests, count(DISTINCT remote_addr) AS unique_ips FROM dated GROUP BY 1"""
+
+NEW_VS_RETURNING_IPS_DAILY_SQL = _DATED + """,
+first_day AS (SELECT remote_addr, min(day) AS fd FROM dated GROUP BY 1),
+per_day AS (SELECT DISTINCT day, remote_addr FROM dated)
+SELECT p.day, count(*) AS unique_ips, count(*) FILTER (WHERE f.fd = p.day) AS new_ips,
+       count(*) FILTER (WHERE f.fd < p.day) AS returning_ips
+FROM per_day p JOIN first_day f USING (remote_addr) GROUP BY 1"""
+
+CUMULATIVE_UNIQUE_IPS_DAILY_SQL = _DATED + """,
+days AS (SELECT DISTINCT day FROM dated)
+SELECT d.day, count(DISTINCT x.remote_addr) AS cumulative_ips FROM days d JOIN dated x ON x.day <= d.day
+GROUP BY 1"""
+
+HOUR_OF_DAY_PROFILE_SQL = _DATED + """,
+c AS (SELECT CAST(isodow(event_time) AS INTEGER) AS weekday, CAST(hour(event_time) AS INTEGER) AS hour,
+             count(*) AS requests FROM dated GROUP BY 1, 2),
+n AS (SELECT CAST(isodow(day) AS INTEGER) AS weekday, count(DISTINCT day) AS days FROM dated GROUP BY 1)
+SELECT weekday, hour, requests, requests / days AS avg_requests FROM c JOIN n USING (weekday)"""
+
+UTC_HOURLY_REQUESTS_SQL = "WITH " + rec.RECORDS_CTE + """,
+u AS (SELECT event_time - (CASE WHEN substr(t[5], 1, 1) = '-' THEN -1 ELSE 1 END)
+                          * (CAST(substr(t[5], 2, 2) AS INTEGER) * 60 + CAST(substr(t[5], 4, 2) AS INTEGER))
+                          * INTERVAL 1 MINUTE AS utc_time
+      FROM rec WHERE event_time IS NOT NULL AND regexp_full_match(t[5], '[+-][0-9]{4}[]]'))
+SELECT strftime(utc_time, '%Y%m%d%H') AS hour_key, count(*) AS requests FROM u GROUP BY 1"""
+
+CRAWLER_SHARE_DAILY_SQL = _DATED + """,
+c AS (SELECT day, remote_addr, count(*) AS n FROM dated GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, remote_addr) AS rk,
+             sum(n) OVER (PARTITION BY day) AS requests FROM c)
+SELECT day, remote_addr AS top_addr, n AS top_requests, CAST(requests AS BIGINT) AS requests,
+       n / requests AS share FROM r WHERE rk = 1"""
+
+TRAFFIC_ANOMALY_HOURS_SQL = _DATED + """,
+h AS (SELECT hour_key, count(*) AS requests FROM dated GROUP BY 1),
+pairs AS (SELECT a.hour_key, a.requests, b.requests AS other FROM h a JOIN h b
+          ON substr(a.hour_key, 9, 2) = substr(b.hour_key, 9, 2) AND a.hour_key <> b.hour_key),
+s AS (SELECT hour_key, any_value(requests) AS requests, count(*) AS n, avg(other) AS baseline_mean,
+             stddev_pop(other) AS baseline_sd FROM pairs GROUP BY 1)
+SELECT hour_key, requests, baseline_mean, baseline_sd, (requests - baseline_mean) / baseline_sd AS z
+FROM s WHERE n >= 3 AND baseline_sd > 1e-9 AND abs((requests - baseline_mean) / baseline_sd) > 3"""
+
+STREAM_ERROR_ALERTS_SQL = _DATED + """
+SELECT hour_key, count(*) AS requests, (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) AS error_rate
+FROM dated GROUP BY 1 HAVING count(*) >= 100 AND (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) > 0.05"""

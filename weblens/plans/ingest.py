@@ -76,3 +76,15 @@ def ingest_access_log(log: DataFrame, records_path: str, quarantine_path: str) -
         quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     finally:
         parsed.unpersist()
+
+
+# Reference SQL (DuckDB dialect): the record table the load returns.
+ACCESS_LOG_INGEST_SQL = "WITH " + rec.RECORDS_CTE + """
+SELECT source_file, line_no, remote_addr, time_local, event_time, strftime(event_time, '%Y%m%d%H') AS hour_key,
+       request, status, body_bytes_sent, http_referer, referer_domain, http_user_agent, is_valid
+FROM rec"""
+
+INCREMENTAL_INGEST_SQL = "WITH " + rec.RECORDS_CTE + """
+SELECT source_file, line_no, remote_addr, event_time, strftime(event_time, '%Y%m%d%H') AS hour_key,
+       request, status, is_valid
+FROM rec"""

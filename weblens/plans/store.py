@@ -42,3 +42,22 @@ def current_values(store: DataFrame) -> DataFrame:
         .where(F.col("_pick") == 1)
         .select("report", "report_key", "value", "run_id")
     )
+
+
+def report_store_upsert_sql(records_cte: str) -> str:
+    """Reference SQL (DuckDB dialect) for adding the hourly report as a new run.
+
+    The run id is one above the highest stored one and the run is written now;
+    the result is the current value and run per key. Stated over views
+    ``access_log`` and ``report_store``; ``records_cte`` defines ``rec``.
+    """
+    return "WITH " + records_cte + """,
+new_run AS (SELECT max(run_id) + 1 AS run_id FROM report_store),
+merged AS (
+  SELECT report, report_key, value, run_id, written_at FROM report_store
+  UNION ALL
+  SELECT 'time', strftime(event_time, '%Y%m%d%H'), count(*), (SELECT run_id FROM new_run), now()
+  FROM rec WHERE event_time IS NOT NULL GROUP BY 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY report, report_key
+                                        ORDER BY written_at DESC NULLS LAST, run_id DESC) AS pick FROM merged)
+SELECT report, report_key, value, run_id FROM ranked WHERE pick = 1"""
