@@ -61,20 +61,14 @@ def event_time(time_local: Column) -> Column:
     (31/Apr), ISO forms and any other text give NULL. The value does not depend
     on the session or machine time zone.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(time_local, TIME_LOCAL_RE, i)
+    # Once the pattern matches, every field sits at a fixed position.
+    def number(pos: int, length: int) -> Column:
+        return F.substring(time_local, pos, length).cast("int")
 
-    month = ((F.instr(F.lit("".join(MONTHS)), part(2)) - 1) / 3 + 1).cast("int")
+    month = ((F.instr(F.lit("".join(MONTHS)), F.substring(time_local, 4, 3)) - 1) / 3 + 1).cast("int")
     return F.when(
         time_local.rlike(TIME_LOCAL_RE),
-        F.try_make_timestamp_ntz(
-            part(3).cast("int"),
-            month,
-            part(1).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            part(6).cast("int"),
-        ),
+        F.try_make_timestamp_ntz(number(8, 4), month, number(1, 2), number(13, 2), number(16, 2), number(19, 2)),
     )
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
 from weblens.operators import records as rec
+from weblens.session import ensure_checkpoint_dir
 
 # Report folder names with their key and count columns, in output order.
 REPORTS = {
@@ -124,41 +125,57 @@ def all_reports(recs: DataFrame, pages: DataFrame) -> DataFrame:
         marked = pages.select(F.col("path").alias("request"), F.lit(True).alias("_tracked")).distinct()
         recs = recs.join(marked, "request", "left")
         tracked = F.col("_tracked").isNotNull()
-    hour = lf.hour_key(lf.event_time(F.col("time_local")))
+    # Keys are computed once per record, in a projection ahead of the generator.
+    keyed = rec.with_fields(recs).select(
+        lf.hour_key(lf.event_time(F.col("time_local"))).alias("_hour"),
+        lf.referer_domain(F.col("http_referer")).alias("_domain"),
+        F.col("http_user_agent").alias("_agent"),
+        F.when(F.col("is_valid") & tracked, F.col("request")).alias("_page"),
+        F.col("remote_addr").alias("_addr"),
+    )
     null_addr = F.lit(None).cast("string")
 
     def entry(name, key, addr):
         return F.struct(F.lit(name).alias("report"), key.alias("report_key"), addr.alias("addr"))
 
     entries = F.array(
-        F.when(hour.isNotNull(), entry("time", hour, null_addr)),
-        entry("source", lf.referer_domain(F.col("http_referer")), null_addr),
-        entry("browser", F.col("http_user_agent"), null_addr),
-        F.when(F.col("is_valid") & tracked, entry("visit", F.col("request"), F.col("remote_addr"))),
+        F.when(F.col("_hour").isNotNull(), entry("time", F.col("_hour"), null_addr)),
+        entry("source", F.col("_domain"), null_addr),
+        entry("browser", F.col("_agent"), null_addr),
+        F.when(F.col("_page").isNotNull(), entry("visit", F.col("_page"), F.col("_addr"))),
     )
     counted = (
-        rec.with_fields(recs)
-        .select(F.explode(entries).alias("e"))
+        keyed.select(F.explode(entries).alias("e"))
         .where(F.col("e").isNotNull())
         .select("e.*")
         .groupBy("report", "report_key", "addr")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    plain = counted.where(F.col("report") != "visit").select("report", "report_key", F.col("n").alias("value"))
+    # The aggregate is small (one row per key, or per page and visitor) and
+    # feeds every report; checkpointing it keeps the log to one scan and one
+    # shuffle, and cuts the lineage under the shared checkpoint folder.
+    ensure_checkpoint_dir(counted.sparkSession)
+    counted = counted.checkpoint()
+    per_key = counted.groupBy("report", "report_key").agg(
+        F.sum("n").alias("value"), F.count("addr").alias("addrs")
+    )
+    plain = per_key.where(F.col("report") != "visit").select("report", "report_key", "value")
+    pages_out = per_key.where(F.col("report") == "visit").select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("pv").alias("report"), F.col("report_key"), F.col("value")),
+                F.struct(F.lit("ip_per_page").alias("report"), F.col("report_key"), F.col("addrs").alias("value")),
+            )
+        ).alias("r")
+    ).select("r.*")
     pairs = counted.where(F.col("report") == "visit").select(
-        F.col("report_key").alias("request"), F.col("addr").alias("remote_addr"), "n"
+        F.col("report_key").alias("request"), F.col("addr").alias("remote_addr")
     )
-    per_page = pairs.groupBy("request").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("unique_ips"))
-    running = cumulative_from_pairs(pairs.select("request", "remote_addr"))
-    return (
-        plain.unionByName(per_page.select(F.lit("pv").alias("report"), F.col("request").alias("report_key"),
-                                          F.col("views").alias("value")))
-        .unionByName(per_page.select(F.lit("ip_per_page").alias("report"), F.col("request").alias("report_key"),
-                                     F.col("unique_ips").alias("value")))
-        .unionByName(running.select(F.lit("ip").alias("report"), F.col("request").alias("report_key"),
-                                    F.col("cumulative_unique_ips").alias("value")))
+    running = cumulative_from_pairs(pairs).select(
+        F.lit("ip").alias("report"), F.col("request").alias("report_key"),
+        F.col("cumulative_unique_ips").alias("value"),
     )
-
+    return plain.unionByName(pages_out).unionByName(running)
 
 # Reference SQL (DuckDB dialect) for each report, over views ``access_log`` and
 # ``tracked_pages``. The running distinct count is stated differently from the
