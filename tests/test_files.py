@@ -113,7 +113,7 @@ def test_text_log_line_numbers_across_splits(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        assert spark.read.text(str(tmp_path / "big")).rdd.getNumPartitions() > 1
+        assert spark.read.option("recursiveFileLookup", "true").text(str(tmp_path / "big")).rdd.getNumPartitions() > 1
         df = read_text_log(spark, str(tmp_path / "big"))
         got = sorted((r.line_no, r.value) for r in df.collect())
     finally:

@@ -11,6 +11,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Data cached by other tests would replace parts of these plans.
+    spark.catalog.clearCache()
+
+
 BATCH_JOBS = [
     "log_parse",
     "page_views_report",

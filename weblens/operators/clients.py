@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from weblens.functions import logformat as lf
 from weblens.operators import records as rec
 from weblens.operators.pages import ranked
-from weblens.operators.traffic import count_rows, dated
+from weblens.operators.common import count_rows, reused
+from weblens.operators.traffic import dated
 
 
 def ip_activity_profile(recs: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def ip_activity_profile(recs: DataFrame) -> DataFrame:
 
 def top_ips(recs: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` busiest addresses over the whole log, with their share of accepted records."""
-    total = recs.agg(count_rows()).scalar()
-    counts = recs.groupBy("remote_addr").agg(count_rows().alias("requests"))
+    counts = reused(recs.groupBy("remote_addr").agg(count_rows().alias("requests")))
+    total = counts.agg(F.sum("requests")).scalar()
     return ranked(counts, [], "remote_addr", "requests", top).select(
         "rank", "remote_addr", "requests", (F.col("requests") / total).alias("share")
     )

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
 from weblens.operators import records as rec
+from weblens.operators.common import count_rows
 
-def count_rows() -> Column:
-    """Number of rows in a group."""
-    return F.count(F.lit(1))
 
 # The hour a rotated file starts, written in its name after ``access.log-``.
 FILE_HOUR_RE = r"access\.log-([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})"

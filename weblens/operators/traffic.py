@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
 from weblens.operators import records as rec
+from weblens.operators.common import count_rows, reused
 
-def count_rows() -> Column:
-    """Number of rows in a group."""
-    return F.count(F.lit(1))
 
 
 def dated(recs: DataFrame) -> DataFrame:
@@ -56,6 +54,15 @@ def hourly_counts(recs: DataFrame) -> DataFrame:
     return dated(recs).groupBy("hour_key").agg(count_rows().alias("requests"))
 
 
+def daily_addresses(recs: DataFrame) -> DataFrame:
+    """Distinct (day, remote_addr) pairs with their request counts: ``day, remote_addr, n``.
+
+    Several daily views derive from this one aggregate; its size is bounded by
+    distinct visitors per day, not by the number of records.
+    """
+    return reused(dated(recs).groupBy("day", "remote_addr").agg(count_rows().alias("n")))
+
+
 def peak_hour_per_day(recs: DataFrame) -> DataFrame:
     """Busiest hour of each day: ``day, peak_hour_key, peak_requests, day_requests``; ties go to the earliest hour."""
     hours = hourly_counts(recs).withColumn("day", F.to_date(F.substring("hour_key", 1, 8), "yyyyMMdd"))
@@ -110,15 +117,16 @@ def unique_ips_hourly(recs: DataFrame) -> DataFrame:
     )
 
 
-def _first_days(recs: DataFrame) -> DataFrame:
-    """``remote_addr, first_day``: the earliest day each address has a dated record."""
-    return dated(recs).groupBy("remote_addr").agg(F.min("day").alias("first_day"))
+def _first_days(pairs: DataFrame) -> DataFrame:
+    """``remote_addr, first_day`` from ``daily_addresses``: the earliest day each address has a record."""
+    return pairs.groupBy("remote_addr").agg(F.min("day").alias("first_day"))
 
 
 def new_vs_returning_ips_daily(recs: DataFrame) -> DataFrame:
     """Per day: distinct addresses, those seen for the first time, and returning ones."""
-    per_day = unique_ips_daily(recs).select("day", "unique_ips")
-    new = _first_days(recs).groupBy(F.col("first_day").alias("day")).agg(count_rows().alias("new_ips"))
+    pairs = daily_addresses(recs)
+    per_day = pairs.groupBy("day").agg(count_rows().alias("unique_ips"))
+    new = _first_days(pairs).groupBy(F.col("first_day").alias("day")).agg(count_rows().alias("new_ips"))
     return (
         per_day.join(new, "day", "left")
         .select("day", "unique_ips", F.coalesce("new_ips", F.lit(0)).alias("new_ips"))
@@ -132,8 +140,9 @@ def cumulative_unique_ips_daily(recs: DataFrame) -> DataFrame:
     Each address counts once, on its first day; a running sum over the days
     (one row per day) then gives the cumulative distinct count.
     """
-    days = dated(recs).select("day").distinct()
-    new = _first_days(recs).groupBy(F.col("first_day").alias("day")).agg(count_rows().alias("_new"))
+    pairs = daily_addresses(recs)
+    days = pairs.select("day").distinct()
+    new = _first_days(pairs).groupBy(F.col("first_day").alias("day")).agg(count_rows().alias("_new"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.join(new, "day", "left").select(
         "day", F.sum(F.coalesce("_new", F.lit(0))).over(running).cast("bigint").alias("cumulative_ips")
@@ -142,11 +151,14 @@ def cumulative_unique_ips_daily(recs: DataFrame) -> DataFrame:
 
 def hour_of_day_profile(recs: DataFrame) -> DataFrame:
     """Traffic by weekday (1 = Monday) and hour of day, averaged over the dates of that weekday."""
-    d = dated(recs).select(
-        lf.iso_weekday(F.col("event_time")).alias("weekday"), F.hour("event_time").alias("hour"), "day"
+    per_hour = reused(
+        dated(recs)
+        .groupBy("day", F.hour("event_time").alias("hour"))
+        .agg(count_rows().alias("n"))
+        .withColumn("weekday", F.weekday("day") + 1)
     )
-    cells = d.groupBy("weekday", "hour").agg(count_rows().alias("requests"))
-    days = d.groupBy("weekday").agg(F.count_distinct("day").alias("_days"))
+    cells = per_hour.groupBy("weekday", "hour").agg(F.sum("n").cast("bigint").alias("requests"))
+    days = per_hour.groupBy("weekday").agg(F.count_distinct("day").alias("_days"))
     return cells.join(days, "weekday").select(
         "weekday", "hour", "requests", (F.col("requests") / F.col("_days")).alias("avg_requests")
     )
@@ -195,7 +207,7 @@ def traffic_anomaly_hours(recs: DataFrame, z_limit: float = 3.0, min_baseline: i
     computed leave-one-out from per-hour-of-day sums in exact decimal
     arithmetic, so a flat baseline has a deviation of exactly zero.
     """
-    hours = hourly_counts(recs).withColumn("_hod", F.substring("hour_key", 9, 2))
+    hours = reused(hourly_counts(recs).withColumn("_hod", F.substring("hour_key", 9, 2)))
     x = F.col("requests").cast("decimal(38,0)")
     sums = hours.groupBy("_hod").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_s1"), F.sum(x * x).alias("_s2")

@@ -59,7 +59,7 @@ def strict_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("source_file", "line_no", "remote_addr", "request", "status", "is_valid")
 
 
-def strict_hourly_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def strict_hourly_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict hourly mode: also fails when an accepted record's time does not parse."""
     parsed = rec.parse_log(rec.distinct_lines(_log(spark, tables_dir)), on_error="fail")
     timed = rec.with_event_time(parsed)
