@@ -286,3 +286,5 @@ EVENT_TIME_ENRICH_SQL = _WITH + "\nSELECT source_file, line_no, time_local, even
 HOUR_KEY_ENRICH_SQL = _WITH + "\nSELECT source_file, line_no, strftime(event_time, '%Y%m%d%H') AS hour_key FROM rec"
 
 REFERER_DOMAIN_ENRICH_SQL = _WITH + "\nSELECT source_file, line_no, http_referer, referer_domain FROM rec"
+
+ENRICH_USER_AGENT_SQL = _WITH + "\nSELECT source_file, line_no, http_user_agent FROM rec"

@@ -447,3 +447,64 @@ def page_rank_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of site paths over internal referrals."""
     edges = graph.referral_edges(_records(spark, tables_dir), SITE_HOST)
     return graph.page_rank(edges)
+
+
+# Report files and DataFrame-only KPIs -------------------------------------------------
+
+
+def report_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the agent report, whose keys carry quotes, and read the file back with line positions."""
+    path = f"{output_root(spark)}/report_files/browser"
+    write_report(rep.user_agents(_records(spark, tables_dir)), "http_user_agent", "requests", path)
+    return read_report(spark, path)
+
+
+def report_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the page-view report and then the agent report to one folder; only the second remains."""
+    path = f"{output_root(spark)}/report_files/replaced"
+    recs = _records(spark, tables_dir)
+    write_report(rep.page_views(recs, _pages(spark, tables_dir)), "request", "views", path)
+    write_report(rep.user_agents(recs), "http_user_agent", "requests", path)
+    return read_report(spark, path)
+
+
+def report_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report file read back with each line's position, showing the key order of the file."""
+    path = f"{output_root(spark)}/report_files/time"
+    write_report(rep.hourly_requests(_records(spark, tables_dir)), "hour_key", "requests", path)
+    return read_report(spark, path)
+
+
+def enrich_user_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted records with their browser key, the first user-agent token (quotes kept)."""
+    return _records(spark, tables_dir).select("source_file", "line_no", "http_user_agent")
+
+
+def kpi_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful views per tracked page, as a DataFrame."""
+    return rep.page_views(_records(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def kpi_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct addresses per tracked page, as a DataFrame."""
+    return rep.unique_ips(_records(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def kpi_cumulative_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running distinct addresses over tracked pages in key order, as a DataFrame."""
+    return rep.cumulative_unique_ips(_records(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def kpi_hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per calendar hour, as a DataFrame."""
+    return rep.hourly_requests(_records(spark, tables_dir))
+
+
+def kpi_referer_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per referrer domain, as a DataFrame."""
+    return rep.referer_domains(_records(spark, tables_dir))
+
+
+def kpi_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per first user-agent token, as a DataFrame."""
+    return rep.user_agents(_records(spark, tables_dir))

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 LOG_COLUMNS = ["source_file", "line_no", "value", "received_at"]
 
+# Up to this many scan splits, the per-split line offsets are broadcast to the
+# tasks; beyond it they are joined with a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
@@ -85,6 +89,10 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    # One row per split; counted first so the broadcast has a known size.
+    splits = splits.select("_path", "_block", "_part", "_first_row", "_before").persist()
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     path_only = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return (
         raw.join(splits, ["_path", "_block", "_part"])

@@ -19,10 +19,20 @@ def read_log_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
+def first_deliveries(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Each (source_file, line_no) once: the first delivery to arrive.
 
     Spark keeps the keys seen so far in the query's state store; a copy
     arriving in a later micro-batch, or replayed after a restart, is dropped.
+    By default every key is kept for the life of the query, which makes the
+    result exact whatever the delay between copies. With
+    ``redelivery_horizon`` (e.g. ``"2 days"``) keys are kept only that long
+    past the arrival watermark, which bounds the state; a copy arriving later
+    than the horizon would then count again. Large state belongs in the
+    RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
-    return stream.dropDuplicates(["source_file", "line_no"])
+    keys = ["source_file", "line_no"]
+    if redelivery_horizon is None:
+        return stream.dropDuplicates(keys)
+    return stream.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(keys)
