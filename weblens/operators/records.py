@@ -148,6 +148,23 @@ def records(log: DataFrame, agent_tokens: int = 1, keep: tuple[str, ...] = ()) -
     return parse_lines(distinct_lines(log), agent_tokens, keep).where(F.col("reject_reason").isNull())
 
 
+def from_record_table(table: DataFrame) -> DataFrame:
+    """Accepted records from a stored record table (see ``plans.ingest``), ready for every operator.
+
+    The table is already deduplicated and parsed, so reading it replaces the
+    shuffle and the parse of ``records``; columns the operators do not need
+    are pruned by the scan.
+    """
+    cols = set(table.columns)
+
+    def col(name):
+        return F.col(name) if name in cols else F.lit(None).cast("string").alias(name)
+
+    return table.select(*[col(c) for c in RECORD_COLUMNS], col("offset_token")).withColumn(
+        "reject_reason", F.lit(None).cast("string")
+    )
+
+
 def well_formed(lines: DataFrame) -> DataFrame:
     """Distinct lines with at least 12 tokens, with their token count ``n_tokens``."""
     n = F.size(lf.line_tokens(F.col("value")))

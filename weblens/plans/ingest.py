@@ -35,7 +35,12 @@ INGEST_COLUMNS = [
 QUARANTINE_COLUMNS = ["source_file", "line_no", "value", "reason"]
 
 
-def typed_records(parsed: DataFrame) -> DataFrame:
+# Kept in the stored table beyond the returned columns, so that every operator
+# (including the UTC-hour view, which needs the offset token) can run on it.
+STORED_EXTRA_COLUMNS = ["remote_user", "offset_token"]
+
+
+def typed_records(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows of ``records.parse_lines`` output, with the derived columns."""
     ok = parsed.where(F.col("reject_reason").isNull())
     ts = lf.event_time(F.col("time_local"))
@@ -53,6 +58,7 @@ def typed_records(parsed: DataFrame) -> DataFrame:
         lf.referer_domain(F.col("http_referer")).alias("referer_domain"),
         "http_user_agent",
         "is_valid",
+        *extra,
     )
 
 
@@ -63,16 +69,27 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_access_log(log: DataFrame, records_path: str, quarantine_path: str) -> None:
+def ingest_access_log(
+    log: DataFrame, records_path: str, quarantine_path: str, partition_by_day: bool = False
+) -> None:
     """Write the record and quarantine tables for a raw log, replacing earlier versions.
 
     The distinct lines are parsed once and kept (memory, spilling to disk)
     for the two writes, so repeated deliveries are resolved by a single
-    shuffle.
+    shuffle. The record table also stores ``remote_user`` and
+    ``offset_token``; with ``partition_by_day`` it is partitioned by the
+    written date (``day``), so time-bounded reads prune whole folders.
+    Reading it back with ``records.from_record_table`` gives every operator its
+    input without parsing or deduplicating the log again.
     """
     parsed = rec.parse_lines(rec.distinct_lines(log), keep=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        typed_records(parsed).write.mode("overwrite").parquet(records_path)
+        typed = typed_records(parsed, tuple(STORED_EXTRA_COLUMNS))
+        if partition_by_day:
+            by_day = typed.withColumn("day", F.col("event_time").cast("date"))
+            by_day.write.mode("overwrite").partitionBy("day").parquet(records_path)
+        else:
+            typed.write.mode("overwrite").parquet(records_path)
         quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     finally:
         parsed.unpersist()

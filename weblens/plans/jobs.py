@@ -177,7 +177,7 @@ def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed record table (returned) and quarantine table, under ``<output>/ingest``."""
     root = f"{output_root(spark)}/ingest"
     ingest.ingest_access_log(_log(spark, tables_dir), f"{root}/records", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/records")
+    return spark.read.parquet(f"{root}/records").select(*ingest.INGEST_COLUMNS)
 
 
 def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

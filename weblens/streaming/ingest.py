@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import records as rec
-from weblens.plans.ingest import quarantined, typed_records
+from weblens.plans.ingest import STORED_EXTRA_COLUMNS, quarantined, typed_records
 from weblens.streaming.sources import first_deliveries
 
 
@@ -26,7 +26,8 @@ class IngestBatch:
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         parsed = rec.parse_lines(lines, keep=("value",)).persist()
         try:
-            typed_records(parsed).write.mode("overwrite").parquet(f"{self.records_path}/batch={batch_id}")
+            typed = typed_records(parsed, tuple(STORED_EXTRA_COLUMNS))
+            typed.write.mode("overwrite").parquet(f"{self.records_path}/batch={batch_id}")
             quarantined(parsed).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
         finally:
             parsed.unpersist()
