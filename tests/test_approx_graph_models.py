@@ -148,3 +148,41 @@ def test_top_lists_break_ties_by_key(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "k string, n bigint")
     got = [(r.rank, r.k) for r in pages.ranked(counts, [], "k", "n", 3).orderBy("rank").collect()]
     assert got == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_forecast_beats_a_flat_average_on_a_held_out_day(recs):
+    actual = {
+        int(r.hour_key[8:]): r.requests
+        for r in traffic.hourly_counts(recs).collect()
+        if r.hour_key[:8] == "20240510"
+    }
+    rows = models.hourly_traffic_forecast(recs, as_of="2024-05-09").collect()
+    fc = {r.hour: r.forecast_requests for r in rows}
+    assert set(fc) == set(range(24)) and all(r.hour_key[:8] == "20240510" for r in rows)
+    truth = [actual.get(h, 0) for h in range(24)]
+    flat = sum(fc.values()) / 24
+    seasonal_error = sum(abs(fc[h] - truth[h]) for h in range(24))
+    flat_error = sum(abs(flat - truth[h]) for h in range(24))
+    assert seasonal_error <= flat_error
+
+
+def test_clusters_separate_made_up_behaviours(spark):
+    # Made-up traffic: one fast crawler, one scanner hitting missing paths, and readers.
+    lines = []
+    for i in range(600):
+        lines.append(f'9.9.9.9 - - [01/May/2024:10:{i // 60:02d}:{i % 60:02d} +0000] "GET /p{i} HTTP/1.1" 200 10 "-" "bot"')
+    for i in range(60):
+        lines.append(f'6.6.6.6 - - [01/May/2024:11:{i:02d}:00 +0000] "GET /wp-admin{i}.php HTTP/1.1" 404 10 "-" "x"')
+    for r in range(30):
+        for i in range(4):
+            lines.append(f'1.0.0.{r} - - [01/May/2024:{10 + i}:{r:02d}:00 +0000] "GET /post{i} HTTP/1.1" 200 10 "-" "m"')
+            lines.append(f'1.0.0.{r} - - [01/May/2024:{10 + i}:{r:02d}:01 +0000] "GET /s{i}.css HTTP/1.1" 200 10 "-" "m"')
+    log = spark.createDataFrame(
+        [("f", i + 1, v, None) for i, v in enumerate(lines)],
+        "source_file string, line_no bigint, value string, received_at timestamp",
+    )
+    out = {r.remote_addr: r for r in models.ip_behavior_clusters(rec.records(log), k=3).collect()}
+    assert out["9.9.9.9"].label == "crawler"
+    assert out["6.6.6.6"].label == "scanner"
+    readers = {out[f"1.0.0.{r}"].cluster for r in range(30)}
+    assert len(readers) == 1 and out["9.9.9.9"].cluster not in readers and out["6.6.6.6"].cluster not in readers
