@@ -119,3 +119,19 @@ def test_text_log_line_numbers_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_rerun_keeps_current_folders_untouched(spark, tmp_path):
+    log = log_frame(spark, EDGE + [SAMPLE])
+    pages = pages_frame(spark)
+    root = str(tmp_path / "root")
+    report_job.run_reports(log, pages, root)
+    before = {n: sorted(os.listdir(f"{root}/{n}")) for n in rep.REPORTS}
+    # Make one folder stale; only that one is rewritten by the rerun.
+    spark.createDataFrame([("/about\t1",)], "value string").write.mode("overwrite").text(root + "/pv")
+    stale = sorted(os.listdir(f"{root}/pv"))
+    report_job.run_reports(log, pages, root)
+    after = {n: sorted(os.listdir(f"{root}/{n}")) for n in rep.REPORTS}
+    assert all(after[n] == before[n] for n in rep.REPORTS if n != "pv")
+    assert after["pv"] != stale
+    assert folder_text(f"{root}/pv")[0] == "/about\t3\n/black-ip-list/\t1\n/hadoop-hive-intro/\t1\n"
