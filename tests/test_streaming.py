@@ -6,7 +6,7 @@ import datetime as dt
 
 from tests.conftest import pages_frame
 from tests.fixtures import BAD, EDGE, SAMPLE
-from weblens.operators import quality
+from weblens.operators import quality, sessions
 from weblens.operators import records as rec
 from weblens.operators import reports as rep
 from weblens.plans import ingest, store
@@ -124,10 +124,12 @@ def test_closed_sessions_are_emitted_once(spark, tmp_path):
                 .trigger(availableNow=True).start())
 
     run_stream(spark, tmp_path, lambda s: s, start)
-    rows = spark.read.parquet(out).collect()
-    keys = [(r.remote_addr, r.session_start) for r in rows]
-    assert len(keys) == len(set(keys))
-    assert all(r.requests >= 1 for r in rows)
+    rows = [tuple(r) for r in spark.read.parquet(out).collect()]
+    keys = [(r[0], r[1]) for r in rows]
+    assert len(keys) == len(set(keys)) and rows
+    # Every emitted visit is exactly a visit of the batch job.
+    batch = {tuple(r) for r in sessions.sessions(rec.records(batch_log(spark))).collect()}
+    assert set(rows) <= batch
 
 
 def test_report_store_upsert_is_idempotent(spark):

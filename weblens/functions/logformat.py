@@ -136,3 +136,14 @@ def minute_of(ts: Column) -> Column:
 def iso_weekday(ts: Column) -> Column:
     """Day of the week, 1 for Monday to 7 for Sunday."""
     return F.weekday(ts) + 1
+
+
+def as_utc_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ read as a UTC wall clock, as TIMESTAMP (an instant).
+
+    Needed where Spark requires TIMESTAMP, such as event-time watermarks; the
+    conversion goes through microseconds since the epoch, so no session or
+    machine time zone can shift it.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))

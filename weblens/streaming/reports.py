@@ -101,30 +101,41 @@ def quarantine(stream: DataFrame) -> DataFrame:
     )
 
 
-def closed_sessions(stream: DataFrame, gap: str = "30 minutes", lateness: str = "2 days") -> DataFrame:
+def closed_sessions(stream: DataFrame, gap_seconds: int = 1800, lateness: str = "2 days") -> DataFrame:
     """Visits per address, each emitted once when the stream has moved past it.
 
-    Uses Spark's ``session_window`` on the time written in the line with an
-    event-time watermark of ``lateness``: a session is final, and emitted in
-    append mode, once the watermark passes its end. Output: ``remote_addr,
-    session_start, session_end, requests, pages``; ``session_end`` is the end
-    of the window (last record plus the gap).
+    Spark's ``session_window`` runs on the time written in the line with an
+    event-time watermark of ``lateness``; a visit is final, and emitted in
+    append mode, once the watermark passes its end. A window of
+    ``gap_seconds + 1`` seconds reproduces the batch rule for whole-second
+    times (a silence of exactly ``gap_seconds`` continues the visit), so an
+    emitted visit equals the batch ``sessions`` row for it unless one of its
+    lines arrived more than ``lateness`` behind the stream, which the
+    watermark drops (a visit is emitted once and never revised). Output:
+    ``remote_addr, session_start, session_end, requests, pages,
+    duration_seconds``.
     """
     recs = stream_records(stream).select(
         "remote_addr",
         lf.event_time(F.col("time_local")).alias("event_time"),
         lf.is_page_request(F.col("is_valid"), F.col("request")).alias("_page"),
     )
-    timed = recs.where(F.col("event_time").isNotNull()).withColumn("event_time", F.col("event_time").cast("timestamp"))
+    timed = recs.where(F.col("event_time").isNotNull()).withColumn("_at", lf.as_utc_instant(F.col("event_time")))
     return (
-        timed.withWatermark("event_time", lateness)
-        .groupBy("remote_addr", F.session_window("event_time", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("_page"), 1)).alias("pages"))
+        timed.withWatermark("_at", lateness)
+        .groupBy("remote_addr", F.session_window("_at", f"{gap_seconds + 1} seconds"))
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count(F.when(F.col("_page"), 1)).alias("pages"),
+        )
         .select(
             "remote_addr",
-            F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            "session_start",
+            "session_end",
             "requests",
             "pages",
+            F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration_seconds"),
         )
     )
