@@ -73,9 +73,15 @@ def event_time(time_local: Column) -> Column:
 
 
 def hour_key(ts: Column) -> Column:
-    """Calendar-hour key ``yyyyMMddHH`` of a TIMESTAMP_NTZ (date and hour, not hour of day)."""
-    return F.when(
-        ts.isNotNull(), F.format_string("%04d%02d%02d%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
+    """Calendar-hour key ``yyyyMMddHH`` of a TIMESTAMP_NTZ (date and hour, not hour of day); NULL for NULL.
+
+    Cut from the time's text form, which for TIMESTAMP_NTZ involves no time
+    zone. No conditional wraps ``ts``, so Spark evaluates it once per row
+    however many slices are taken.
+    """
+    text = ts.cast("string")
+    return F.concat(
+        F.substring(text, 1, 4), F.substring(text, 6, 2), F.substring(text, 9, 2), F.substring(text, 12, 2)
     )
 
 

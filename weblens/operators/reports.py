@@ -87,8 +87,11 @@ def cumulative_unique_ips(recs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def hourly_requests(recs: DataFrame) -> DataFrame:
     """Accepted records per calendar hour ``yyyyMMddHH`` at any status: ``hour_key, requests``."""
-    hours = rec.with_hour_key(rec.with_fields(recs)).where(F.col("hour_key").isNotNull())
-    return hours.groupBy("hour_key").agg(F.count(F.lit(1)).alias("requests"))
+    # Filter on the time, not on the key built from it: Catalyst inlines the
+    # filtered expression below the projection, and the key would copy the
+    # time parse into the filter several times.
+    timed = rec.with_event_time(rec.with_fields(recs)).where(F.col("event_time").isNotNull())
+    return rec.with_hour_key(timed).groupBy("hour_key").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def referer_domains(recs: DataFrame) -> DataFrame:

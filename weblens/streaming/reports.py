@@ -33,8 +33,9 @@ def _tracked(recs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def hourly_requests(stream: DataFrame) -> DataFrame:
     """Requests per calendar hour (``hour_key, requests``)."""
-    hours = stream_records(stream).select(lf.hour_key(lf.event_time(F.col("time_local"))).alias("hour_key"))
-    return hours.where(F.col("hour_key").isNotNull()).groupBy("hour_key").agg(F.count(F.lit(1)).alias("requests"))
+    timed = stream_records(stream).select(lf.event_time(F.col("time_local")).alias("event_time"))
+    hours = timed.where(F.col("event_time").isNotNull()).select(lf.hour_key(F.col("event_time")).alias("hour_key"))
+    return hours.groupBy("hour_key").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def page_views(stream: DataFrame, pages: DataFrame) -> DataFrame:
@@ -73,12 +74,10 @@ def error_alerts(stream: DataFrame, rate: float = 0.05, minimum: int = 100) -> D
     (``alert = false``) when later rows bring the rate under ``rate`` or the
     hour's requests stay below ``minimum``.
     """
-    hours = stream_records(stream).select(
-        lf.hour_key(lf.event_time(F.col("time_local"))).alias("hour_key"), "status"
-    )
+    timed = stream_records(stream).select(lf.event_time(F.col("time_local")).alias("event_time"), "status")
     agg = (
-        hours.where(F.col("hour_key").isNotNull())
-        .groupBy("hour_key")
+        timed.where(F.col("event_time").isNotNull())
+        .groupBy(lf.hour_key(F.col("event_time")).alias("hour_key"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count(F.when(F.col("status").between(400, 599), 1)).alias("_errors"),
