@@ -20,3 +20,15 @@ def reused(df: DataFrame) -> DataFrame:
     shuffled once per job. Lost blocks are recomputed from lineage.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated once per row.
+
+    Catalyst pushes filters below the projection that defines a column and
+    copies the column's expression into each such filter, where no common
+    subexpression elimination applies. The column comes out of a one-element
+    generator instead, whose output a filter cannot be pushed below, so an
+    expensive expression (a split, a regex, a date parse) runs exactly once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

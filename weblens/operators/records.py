@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
+from weblens.operators.common import computed_once
 
 RECORD_COLUMNS = [
     "source_file",
@@ -63,19 +64,20 @@ def distinct_lines(log: DataFrame) -> DataFrame:
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``_t``, the tokens of ``value``, computed once per row.
+    """Add ``_t``, the tokens of ``value``, and ``_status``, token 8 as an integer, each computed once per row.
 
-    The tokens come out of a one-element ``explode``: a generator output cannot
-    be inlined into the filters Catalyst pushes below it, so the split runs once
-    per line instead of once per predicate that uses a token.
+    Both come out of one-element generators (``common.computed_once``), so the
+    split and the integer check run once per line instead of once per
+    predicate that uses a token.
     """
-    return lines.select("*", F.explode(F.array(lf.line_tokens(F.col("value")))).alias("_t"))
+    tokens = computed_once(lines, lf.line_tokens(F.col("value")), "_t")
+    return computed_once(tokens, lf.integer_text(F.get(F.col("_t"), 8)), "_status")
 
 
 def _parsed_columns(agent_tokens: int = 1) -> dict:
     t = F.col("_t")
     n = F.size(t)
-    status = lf.integer_text(F.get(t, 8))
+    status = F.col("_status")
     accepted = (n >= lf.MIN_TOKENS) & (F.get(t, 3) != "") & status.isNotNull()
     agent = F.get(t, 11) if agent_tokens == 1 else lf.agent_two_tokens(t)
     reason = (
@@ -216,8 +218,11 @@ def page_visits(recs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def with_event_time(recs: DataFrame) -> DataFrame:
-    """Add ``event_time``: the wall-clock time written in the line (TIMESTAMP_NTZ), offset ignored."""
-    return recs.withColumn("event_time", lf.event_time(F.col("time_local")))
+    """Add ``event_time``: the wall-clock time written in the line (TIMESTAMP_NTZ), offset ignored.
+
+    The parse runs once per row even when later filters test the time.
+    """
+    return computed_once(recs, lf.event_time(F.col("time_local")), "event_time")
 
 
 def with_hour_key(recs: DataFrame) -> DataFrame:
