@@ -54,6 +54,6 @@ def test_all_reports_scan_the_log_once(spark, sf001):
     assert physical.count("split(rtrim(") <= 1
 
 
-def test_dedup_limits_copies_before_the_shuffle(spark, sf001):
+def test_dedup_combines_copies_before_the_shuffle(spark, sf001):
     plan = plan_text(jobs.log_parse(spark, sf001))
-    assert "WindowGroupLimit" in plan
+    assert "partial_min" in plan

@@ -17,7 +17,7 @@ Everything is built from Spark SQL built-ins; nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
@@ -53,14 +53,20 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     """One row per (source_file, line_no), choosing among repeated deliveries.
 
     The copy received first wins (NULL ``received_at`` counts as latest), then
-    the smallest ``value``. The plan is one shuffle on the line key; Spark keeps
-    only the first copy per key on the map side before shuffling
-    (``WindowGroupLimit``), so re-delivered chunks do not travel twice.
+    the smallest ``value``: the minimum of (no arrival time, arrival time,
+    text) per line. The plan is one shuffle on the line key, and the minimum
+    is combined map-side first, so re-delivered chunks do not travel twice.
     """
-    order = Window.partitionBy("source_file", "line_no").orderBy(
-        F.col("received_at").asc_nulls_last(), F.col("value").asc()
+    first = F.min(
+        F.struct(
+            F.col("received_at").isNull().alias("late"),
+            F.col("received_at").alias("received_at"),
+            F.col("value").alias("value"),
+        )
+    )
+    return log.groupBy("source_file", "line_no").agg(first.alias("_copy")).select(
+        "source_file", "line_no", "_copy.value", "_copy.received_at"
     )
-    return log.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
