@@ -148,3 +148,39 @@ def test_report_store_upsert_is_idempotent(spark):
     assert cur == [("pv", "/about", 9, 1), ("time", "2024050100", 5, 1), ("time", "2024050101", 7, 2),
                    ("time", "2024050102", 8, 2)]
     assert twice.count() == once.count() == 5
+
+
+def test_bounded_dedup_state_still_drops_close_copies(spark, tmp_path):
+    from weblens.streaming.sources import first_deliveries
+
+    t0 = dt.datetime(2024, 5, 1, 10)
+    rows = [("f", 1, "a", t0), ("f", 2, "b", t0), ("f", 1, "a", t0 + dt.timedelta(minutes=30))]
+    landing, out, ck = str(tmp_path / "l"), str(tmp_path / "o"), str(tmp_path / "c")
+    for chunk in (rows[:2], rows[2:]):
+        spark.createDataFrame(chunk, LOG_SCHEMA).write.mode("append").parquet(landing)
+        q = (first_deliveries(read_log_stream(spark, landing), redelivery_horizon="2 hours")
+             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = sorted((r.source_file, r.line_no) for r in spark.read.parquet(out).collect())
+    assert got == [("f", 1), ("f", 2)]
+
+
+def test_streaming_command_line_once(spark, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    landing, out, ck = str(tmp_path / "l"), str(tmp_path / "o"), str(tmp_path / "c")
+    spark.createDataFrame([r for b in deliveries(spark) for r in b], LOG_SCHEMA).write.parquet(landing)
+    # The command line stops its own session, so it runs in a child process.
+    code = subprocess.call(
+        [sys.executable, "-m", "weblens.streaming.run", "--job", "hourly_requests", "--landing", landing,
+         "--out", out, "--checkpoint", ck, "--once"],
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+        stdout=subprocess.DEVNULL,
+        stderr=subprocess.DEVNULL,
+    )
+    assert code == 0
+    got = sorted(tuple(r) for r in sinks.latest(spark, out, ["hour_key"]).collect())
+    assert got == sorted(tuple(r) for r in rep.hourly_requests(rec.records(batch_log(spark))).collect())

@@ -105,3 +105,35 @@ INCREMENTAL_INGEST_SQL = "WITH " + rec.RECORDS_CTE + """
 SELECT source_file, line_no, remote_addr, event_time, strftime(event_time, '%Y%m%d%H') AS hour_key,
        request, status, is_valid
 FROM rec"""
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: load a raw log into the record and quarantine tables (exit 0 or 1)."""
+    import argparse
+    import sys
+
+    from pyspark.sql import SparkSession
+
+    from weblens.sources.tables import read_text_log
+
+    parser = argparse.ArgumentParser(description="Load an access log into typed record and quarantine tables.")
+    parser.add_argument("--log", required=True, help="parquet table of log rows, or a text folder with --text")
+    parser.add_argument("--text", action="store_true", help="read --log as a folder of plain text log files")
+    parser.add_argument("--records", required=True, help="output folder of the record table")
+    parser.add_argument("--quarantine", required=True, help="output folder of the quarantine table")
+    parser.add_argument("--by-day", action="store_true", help="partition the record table by written date")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("weblens-ingest").getOrCreate()
+    try:
+        log = read_text_log(spark, args.log) if args.text else spark.read.parquet(args.log)
+        ingest_access_log(log, args.records, args.quarantine, partition_by_day=args.by_day)
+        return 0
+    except Exception as exc:
+        print(f"ingest failed: {exc}", file=sys.stderr)
+        return 1
+    finally:
+        spark.stop()
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
