@@ -1,6 +1,6 @@
 """Command line for the streaming jobs.
 
-    spark-submit -m weblens.streaming.run --job hourly_requests \\
+    spark-submit --py-files weblens.zip weblens/streaming/run.py --job hourly_requests \\
         --landing hdfs:///logs/landing --out hdfs:///kpi/hourly --checkpoint hdfs:///ck/hourly
 
 Jobs: ``hourly_requests``, ``page_views`` and ``unique_ips_per_page`` (with
