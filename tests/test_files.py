@@ -135,3 +135,19 @@ def test_rerun_keeps_current_folders_untouched(spark, tmp_path):
     assert all(after[n] == before[n] for n in rep.REPORTS if n != "pv")
     assert after["pv"] != stale
     assert folder_text(f"{root}/pv")[0] == "/about\t3\n/black-ip-list/\t1\n/hadoop-hive-intro/\t1\n"
+
+
+def test_log_scan_reads_a_text_folder_in_place_of_the_table(spark, tmp_path):
+    from weblens.plans import jobs
+
+    folder = tmp_path / "tables" / "access_log" / "edge-a"
+    folder.mkdir(parents=True)
+    (folder / "access.log-2013091806").write_text("\n".join(EDGE[:3]) + "\n", encoding="utf-8")
+    got = sorted((r.source_file, r.line_no, r.value, r.received_at) for r in
+                 jobs.log_scan(spark, str(tmp_path / "tables")).collect())
+    assert got == [("edge-a/access.log-2013091806", i + 1, v, None) for i, v in enumerate(EDGE[:3])]
+    table = str(tmp_path / "t.parquet")
+    log_frame(spark, EDGE[:3]).write.parquet(table)
+    from weblens.sources.tables import read_log
+
+    assert read_log(spark, table).count() == 3

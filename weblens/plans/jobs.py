@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +45,16 @@ def _records(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -
 
 
 def log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw log, one row per received line, repeats included."""
-    return _log(spark, tables_dir)
+    """The raw log, one row per received line, repeats included.
+
+    Reads ``access_log.parquet``; when the folder holds the log as plain text
+    files under ``access_log/`` instead, those are read (line numbers from
+    the position in each file, no arrival time).
+    """
+    try:
+        return _log(spark, tables_dir)
+    except AnalysisException:
+        return tables.read_log(spark, f"{tables_dir.rstrip('/')}/access_log")
 
 
 def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

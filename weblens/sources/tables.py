@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,22 @@ def read_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "access_log").select(*LOG_COLUMNS)
 
 
+def read_log(spark: SparkSession, location: str) -> DataFrame:
+    """Log rows from ``location``, a parquet table of log rows or a folder of plain-text log files.
+
+    A parquet table is read as it is; anything Spark cannot read as parquet
+    is read as text files (``read_text_log``), whose rows carry NULL
+    ``received_at``.
+    """
+    try:
+        table = spark.read.parquet(location)
+        if set(LOG_COLUMNS) <= set(table.columns):
+            return table.select(*LOG_COLUMNS)
+    except AnalysisException:
+        pass
+    return read_text_log(spark, location)
+
+
 def read_tracked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages whose KPIs are reported (``page_id, path, title, added_at``)."""
     return read_table(spark, tables_dir, "tracked_pages")
