@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weblens.session import ensure_checkpoint_dir
+
 
 def count_rows() -> Column:
     """Number of rows in a group."""
@@ -13,13 +14,17 @@ def count_rows() -> Column:
 
 
 def reused(df: DataFrame) -> DataFrame:
-    """Keep an intermediate result that several branches of one job read.
-
-    Used only for aggregates whose size is bounded by keys (hours, days,
-    addresses, pages), never for the raw log, so the log is scanned and
-    shuffled once per job. Lost blocks are recomputed from lineage.
+    """Materialize an intermediate result that several branches of one job read.
+
+    Used for aggregates whose size is bounded by keys (hours, days,
+    addresses, seconds), never for the raw log, so the log is scanned and
+    shuffled once per job. The result is checkpointed under the shared
+    checkpoint folder: it survives the loss of executors, cuts the lineage,
+    and, unlike a cached plan, is never served to a later query after the
+    input tables have changed.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weblens.session import ensure_checkpoint_dir
+
 LOG_COLUMNS = ["source_file", "line_no", "value", "received_at"]
 
 # Up to this many scan splits, the per-split line offsets are broadcast to the
@@ -106,8 +108,10 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    # One row per split; counted first so the broadcast has a known size.
-    splits = splits.select("_path", "_block", "_part", "_first_row", "_before").persist()
+    # One row per split, written once (so both sides see the same scan) and
+    # counted so that the broadcast has a known size.
+    ensure_checkpoint_dir(spark)
+    splits = splits.select("_path", "_block", "_part", "_first_row", "_before").checkpoint(eager=True)
     if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     path_only = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
