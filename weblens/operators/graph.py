@@ -18,6 +18,10 @@ from weblens.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
 
+# Up to this many nodes (counted before iterating) the rank table is broadcast
+# to the join with the edges; beyond it both sides are shuffled.
+MAX_BROADCAST_NODES = 500_000
+
 
 def referral_edges(recs: DataFrame, site_host: str) -> DataFrame:
     """Weighted internal-referral edges: ``src, dst, weight``."""
@@ -37,21 +41,23 @@ def page_rank(
     damping: float = DAMPING,
     tolerance: float = 1e-12,
     max_iterations: int = 200,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank over weighted edges ``src, dst, weight``: ``path, rank, in_referrals``.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v)/out(u)
-    + dangling mass / N), iterated until the total absolute change is below
-    ``tolerance``. Each step is a join of the rank table with the edge table
-    and an aggregation; lineage is cut with ``checkpoint()`` under the shared
-    checkpoint folder every few steps. Only one number per step (the change)
-    reaches the driver.
+    + dangling mass / N), iterated until the ranks move by less than
+    ``tolerance`` in total. Each step joins the rank table with the edge
+    table and aggregates per target; the new ranks carry their change from
+    the old ones, so one pass yields both, and only that one number reaches
+    the driver. Every step's ranks are checkpointed under the shared
+    checkpoint folder: the next step starts from stored ranks with a short
+    plan, and a lost executor costs one step, not the whole iteration.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("path")).union(edges.select(F.col("dst").alias("path"))).distinct()
+    nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "path string, rank double, in_referrals bigint")
@@ -59,27 +65,29 @@ def page_rank(
     links = edges.join(out_w.withColumnRenamed("path", "src"), "src").select(
         "src", "dst", (F.col("weight") / F.col("_out")).alias("_share")
     ).checkpoint()
-    has_out = out_w.select("path", F.lit(True).alias("_has_out"))
+    dangling_nodes = nodes.join(out_w, "path", "left_anti").checkpoint()
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n <= MAX_BROADCAST_NODES else df
+
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for step in range(1, max_iterations + 1):
-        dangling = ranks.join(has_out, "path", "left").where(F.col("_has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))
-        ).scalar()
+    for _ in range(max_iterations):
+        dangling = dangling_nodes.join(small(ranks), "path").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         flow = (
-            links.join(ranks.withColumnRenamed("path", "src"), "src")
+            links.join(small(ranks.withColumnRenamed("path", "src")), "src")
             .groupBy(F.col("dst").alias("path"))
             .agg(F.sum(F.col("rank") * F.col("_share")).alias("_in"))
         )
-        new = nodes.join(flow, "path", "left").select(
-            "path",
-            (F.lit((1 - damping) / n) + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n)).alias("rank"),
+        new_rank = F.lit((1 - damping) / n) + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n)
+        stepped = (
+            ranks.withColumnRenamed("rank", "_old")
+            .join(small(flow), "path", "left")
+            .select("path", new_rank.alias("rank"), "_old")
+            .select("path", "rank", F.abs(F.col("rank") - F.col("_old")).alias("_moved"))
         )
-        new = new.checkpoint() if step % checkpoint_every == 0 else new.persist()
-        change = new.join(ranks.withColumnRenamed("rank", "_old"), "path").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))
-        ).first()[0]
-        ranks.unpersist()
-        ranks = new
+        stepped = stepped.checkpoint()
+        change = stepped.agg(F.sum("_moved")).first()[0]
+        ranks = stepped.select("path", "rank")
         if change < tolerance:
             break
     incoming = edges.groupBy(F.col("dst").alias("path")).agg(F.sum("weight").cast("bigint").alias("in_referrals"))
