@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-# The reference run's eight default tracked pages, used by the hand-made fixtures.
+# Eight tracked pages used by the hand-made fixture lines (made up for the tests).
 DEFAULT_PAGES = [
     "/about",
     "/black-ip-list/",

@@ -21,18 +21,18 @@ def as_dict(df, key):
 def test_sample_line_fields(spark):
     recs = rec.with_referer_domain(rec.with_hour_key(rec.records(log_frame(spark, [SAMPLE]))))
     r = recs.collect()[0]
-    assert r.remote_addr == "222.68.172.190"
+    assert r.remote_addr == "203.0.113.190"
     assert r.remote_user == "-"
     assert r.time_local == "18/Sep/2013:06:49:57"
     assert r.request == "/images/my.jpg"
     assert r.status == 200
     assert r.body_bytes_sent == 19939
-    assert r.http_referer == '"http://www.angularjs.cn/A00n"'
+    assert r.http_referer == '"http://www.example.cn/A00n"'
     assert r.http_user_agent == '"Mozilla/5.0'
     assert r.is_valid is True
     assert r.event_time == dt.datetime(2013, 9, 18, 6, 49, 57)
     assert r.hour_key == "2013091806"
-    assert r.referer_domain == "www.angularjs.cn"
+    assert r.referer_domain == "www.example.cn"
 
 
 def test_sample_line_two_token_agent(spark):
