@@ -82,7 +82,11 @@ def ingest_access_log(
     Reading it back with ``records.from_record_table`` gives every operator its
     input without parsing or deduplicating the log again.
     """
-    parsed = rec.parse_lines(rec.distinct_lines(log), keep=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = rec.parse_lines(rec.distinct_lines(log), keep=("value",))
+    # Only rejected lines need their text; dropping it from the others keeps
+    # the kept table a fraction of the log's size.
+    parsed = parsed.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         typed = typed_records(parsed, tuple(STORED_EXTRA_COLUMNS))
         if partition_by_day:
