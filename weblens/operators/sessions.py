@@ -8,10 +8,11 @@ static asset.
 
 Scale: one address (a crawler) may hold a large share of the log, so no step
 orders an address's raw records in one task. Records first collapse to one
-row per (address, second) with a count and the second's ordered page
-requests; session starts are found on that timeline, whose length per
-address is bounded by the seconds the log spans, not by the number of
-records, and every visit view reads the same timeline.
+row per (address, second) with counts and the second's first and last page
+request (fixed-size aggregates combined map-side); session starts are found
+on that timeline, whose length per address is bounded by the seconds the log
+spans, not by the number of records. Moves between pages inside one second
+are ordered within (address, second) groups.
 """
 
 from __future__ import annotations
@@ -28,46 +29,50 @@ EXIT = "(exit)"
 
 
 def page_records(recs: DataFrame) -> DataFrame:
-    """Dated records with the ``_page`` flag: a successful non-asset request."""
+    """Dated records narrowed to what visits need, with ``_page``: a successful non-asset request."""
     out = rec.with_event_time(recs).where(F.col("event_time").isNotNull())
-    return out.withColumn("_page", lf.is_page_request(F.col("is_valid"), F.col("request")))
+    return out.select(
+        "remote_addr",
+        "event_time",
+        "source_file",
+        "line_no",
+        "request",
+        lf.is_page_request(F.col("is_valid"), F.col("request")).alias("_page"),
+    )
 
 
-def timeline(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def timeline(recs: DataFrame, gap_seconds: int = GAP_SECONDS, pages: DataFrame | None = None) -> DataFrame:
     """One row per (remote_addr, event_time second) with its session; read by every visit view.
 
-    Columns: ``remote_addr, event_time, requests, pages, session_start`` and
-    ``page_list``, the second's page requests as structs (``source_file,
-    line_no, request``) in record order. A second's list is bounded by one
-    address's request rate, and the session window runs over seconds, so no
-    task ever holds an address's raw records. The result is kept for the
-    branches that read it.
+    Columns: ``remote_addr, event_time, requests, pages, first_page,
+    last_page, session_start``; ``first_page``/``last_page`` are structs
+    (``source_file, line_no, request``) of the second's first and last page
+    request, NULL when it has none. Every column is a fixed-size aggregate
+    combined map-side, so a crawler's busy second costs one row, and the
+    session window runs over seconds, so no task holds an address's raw
+    records. ``pages`` may pass ``page_records`` already computed. The result
+    is kept for the branches that read it.
     """
+    page_rows = page_records(recs) if pages is None else pages
     page_key = F.when(F.col("_page"), F.struct("source_file", "line_no", "request"))
-    seconds = page_records(recs).groupBy("remote_addr", "event_time").agg(
+    seconds = page_rows.groupBy("remote_addr", "event_time").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sort_array(F.collect_list(page_key)).alias("page_list"),
+        F.count(F.when(F.col("_page"), 1)).alias("pages"),
+        F.min(page_key).alias("first_page"),
+        F.max(page_key).alias("last_page"),
     )
     order = Window.partitionBy("remote_addr").orderBy("event_time")
     gap = F.timestamp_diff("SECOND", F.lag("event_time").over(order), F.col("event_time"))
     starts = seconds.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), F.col("event_time")))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return reused(
-        starts.select(
-            "remote_addr",
-            "event_time",
-            "requests",
-            F.size("page_list").alias("pages"),
-            "page_list",
-            F.max("_start").over(running).alias("session_start"),
-        )
-    )
+    return reused(starts.withColumn("session_start", F.max("_start").over(running)).drop("_start"))
 
 
 def session_table(tl: DataFrame) -> DataFrame:
     """Sessions of a ``timeline`` with their entry and exit page requests (NULL if none)."""
-    first = F.when(F.col("pages") > 0, F.struct("event_time", F.col("page_list")[0].alias("p")))
-    last = F.when(F.col("pages") > 0, F.struct("event_time", F.element_at("page_list", -1).alias("p")))
+    # Within a second the page structs already order by (source_file, line_no).
+    first = F.when(F.col("pages") > 0, F.struct("event_time", "first_page"))
+    last = F.when(F.col("pages") > 0, F.struct("event_time", "last_page"))
     return tl.groupBy("remote_addr", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.sum("requests").cast("bigint").alias("requests"),
@@ -81,8 +86,8 @@ def session_table(tl: DataFrame) -> DataFrame:
         "requests",
         "pages",
         F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration_seconds"),
-        F.col("_entry.p.request").alias("entry_page"),
-        F.col("_exit.p.request").alias("exit_page"),
+        F.col("_entry.first_page.request").alias("entry_page"),
+        F.col("_exit.last_page.request").alias("exit_page"),
     )
 
 
@@ -128,52 +133,56 @@ def bounce_rate_by_entry_page(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -
     )
 
 
-def transition_pairs(tl: DataFrame) -> DataFrame:
+def transition_pairs(page_rows: DataFrame, tl: DataFrame) -> DataFrame:
     """One row per move between consecutive page requests of a session: ``from_path, to_path``.
 
-    Moves inside one second come from the second's ordered page list; a move
-    into a new second links the previous page-bearing second of the same
-    session (its last page) to this second's first page.
+    Moves inside one second come from a window over the page requests of
+    each (address, second), ordered by file and line; a move into a new
+    second links the previous page-bearing second of the same session (its
+    last page) to this second's first page.
     """
-    within = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.col("pages") - 1, F.lit(1))),
-        lambda i: F.struct(
-            F.element_at("page_list", i)["request"].alias("from_path"),
-            F.element_at("page_list", i + 1)["request"].alias("to_path"),
-        ),
-    )
+    within = Window.partitionBy("remote_addr", "event_time").orderBy("source_file", "line_no")
     same_second = (
-        tl.where(F.col("pages") > 1).select(F.explode(within).alias("m")).select("m.from_path", "m.to_path")
+        page_rows.where(F.col("_page"))
+        .select(F.lag("request").over(within).alias("from_path"), F.col("request").alias("to_path"))
+        .where(F.col("from_path").isNotNull())
     )
     across = Window.partitionBy("remote_addr", "session_start").orderBy("event_time")
     next_second = (
         tl.where(F.col("pages") > 0)
         .select(
-            F.lag(F.element_at("page_list", -1)["request"]).over(across).alias("from_path"),
-            F.col("page_list")[0]["request"].alias("to_path"),
+            F.lag(F.col("last_page.request")).over(across).alias("from_path"),
+            F.col("first_page.request").alias("to_path"),
         )
         .where(F.col("from_path").isNotNull())
     )
     return same_second.unionByName(next_second)
 
 
+def _flows(recs: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Page records (checkpointed narrow, so the log is parsed once) and their timeline."""
+    page_rows = reused(page_records(recs))
+    return page_rows, timeline(recs, gap_seconds, pages=page_rows)
+
+
 def page_transitions(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Counts of moves from one page to the next within visits: ``from_path, to_path, transitions``."""
-    return transition_pairs(timeline(recs, gap_seconds)).groupBy("from_path", "to_path").agg(
+    page_rows, tl = _flows(recs, gap_seconds)
+    return transition_pairs(page_rows, tl).groupBy("from_path", "to_path").agg(
         F.count(F.lit(1)).alias("transitions")
     )
 
 
 def next_page_probabilities(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """P(next page | current page), leaving the site counted as the next page ``(exit)``."""
-    tl = timeline(recs, gap_seconds)
+    page_rows, tl = _flows(recs, gap_seconds)
     exits = (
         session_table(tl)
         .where(F.col("exit_page").isNotNull())
         .select(F.col("exit_page").alias("from_path"), F.lit(EXIT).alias("to_path"))
     )
     counts = (
-        transition_pairs(tl)
+        transition_pairs(page_rows, tl)
         .unionByName(exits)
         .groupBy("from_path", "to_path")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -181,6 +190,7 @@ def next_page_probabilities(recs: DataFrame, gap_seconds: int = GAP_SECONDS) ->
     per_from = Window.partitionBy("from_path")
     return counts.select("from_path", "to_path", (F.col("n") / F.sum("n").over(per_from)).alias("probability"))
 
+
 # Reference SQL (DuckDB dialect): sessions numbered with a record-level window
 # per address, a formulation independent of the per-second timeline above.
 _SESSIONS = "WITH " + rec.RECORDS_CTE + r""",
