@@ -94,6 +94,7 @@ def test_text_log_matches_the_table_form(spark, tmp_path):
         "edge-a/access.log-2013091806": EDGE[:7],
         "edge-a/access.log-2013091907": EDGE[7:] + [SAMPLE] * 3,
         "edge-b/access.log-2013091806": [SAMPLE, ""],
+        "edge c/access.log-2013091806+x%y": EDGE[:2],
     }
     for name, lines in files.items():
         p = root / name

@@ -114,7 +114,10 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     splits = splits.select("_path", "_block", "_part", "_first_row", "_before").checkpoint(eager=True)
     if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
-    path_only = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    # The listed path is a URI: drop scheme and authority, then undo the
+    # percent-encoding (a literal "+" is kept, not read as a space).
+    uri_path = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path_only = F.try_url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     return (
         raw.join(splits, ["_path", "_block", "_part"])
         .select(
