@@ -90,7 +90,7 @@ def anchored_pieces(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.n
 
 
 #: Facts of a piece that travel without its bytes. Anchors within a bucket are told apart by 32 bits.
-_FACTS = {"anchor": np.uint32, "doc": np.int64, "text_key": np.int32, "start": np.int32, "strings": np.int32}
+_FACTS = {"anchor": np.uint32, "doc": np.int64, "text_key": np.int32, "start": np.int32}
 
 
 def _packed(facts: dict[str, np.ndarray], rows: np.ndarray) -> bytes:
@@ -131,9 +131,9 @@ def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Blocks of pieces by bucket; ``shared`` ones are known to have anchors that occur in several documents."""
 
     def blocks(parts: list[tuple]) -> pd.DataFrame:
-        anchor, doc, text_key, start, strings = (np.concatenate(column) for column in zip(*parts, strict=True))
+        anchor, doc, text_key, start = (np.concatenate(column) for column in zip(*parts, strict=True))
         bucket = (anchor >> np.uint64(32)) % np.uint64(BUCKETS)
-        facts = {"anchor": anchor, "doc": doc, "text_key": text_key, "start": start, "strings": strings}
+        facts = {"anchor": anchor, "doc": doc, "text_key": text_key, "start": start}
         shared, outer = _in_several_documents(anchor, doc)
         rows = []
         # Two pieces of each shared anchor also go on to tell the other tasks.
@@ -147,10 +147,10 @@ def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     parts, held = [], 0
     for batch in batches:
         for doc, text_key, text in zip(batch["doc"], batch["text_key"], batch["text"], strict=True):
-            anchor, start, strings = anchored_pieces(text.encode())
+            anchor, start, _ = anchored_pieces(text.encode())
             if len(anchor):
                 same = np.ones(len(anchor), np.int64)
-                parts.append((anchor, same * doc, same * text_key, start, strings))
+                parts.append((anchor, same * doc, same * text_key, start))
                 held += len(anchor)
             if held >= BLOCK_PIECES:
                 yield blocks(parts)
@@ -190,15 +190,14 @@ def _shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
             shared, _ = _in_several_documents(bucket << np.uint64(32) | facts["anchor"], facts["doc"])
             facts = {name: values[shared] for name, values in facts.items()}
         found.append(facts)
-    columns = ("doc", "text_key", "start", "strings")
-    return pd.DataFrame({name: np.concatenate([f[name] for f in found]) for name in columns})
+    return pd.DataFrame({name: np.concatenate([f[name] for f in found]) for name in ("doc", "text_key", "start")})
 
 
 _STRINGS = "doc bigint, text_key int, start int, strings int"
 
 
 def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of each piece in ``pieces``; without bytes, if a smaller document of this task has the same piece."""
+    """The bytes of each piece whose start is in ``pieces``; without bytes, if a smaller document of this task has the same piece."""
     columns = ["bucket", "doc", "text_key", "start", "strings", "anchor", "piece"]
     smallest: dict[bytes, list[tuple]] = {}  # where the smallest document so far has each piece
     for batch in batches:
@@ -207,8 +206,12 @@ def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             batch["doc"], batch["text_key"], batch["text"], batch["pieces"], strict=True
         ):
             data = text.encode()
-            for start, strings in {(p["start"], p["strings"]) for p in pieces}:
-                piece, row = data[start : start + strings + LENGTH - 1], (doc, text_key, start, strings)
+            anchors, starts, lengths = anchored_pieces(data)
+            own = np.searchsorted(starts, np.unique(pieces))
+            for anchor, start, strings in zip(
+                anchors[own].tolist(), starts[own].tolist(), lengths[own].tolist(), strict=True
+            ):
+                piece, row = data[start : start + strings + LENGTH - 1], (doc, text_key, start, strings, anchor)
                 rows = smallest.setdefault(piece, [])
                 if rows and doc > rows[0][0]:
                     settled.append(row)
@@ -217,11 +220,11 @@ def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     settled += rows
                     rows.clear()
                 rows.append(row)
-        yield pd.DataFrame([(row[1] % BUCKETS, *row, None, None) for row in settled], columns=columns)
+        yield pd.DataFrame([(row[1] % BUCKETS, *row[:4], None, None) for row in settled], columns=columns)
     sent = []
     for piece, rows in smallest.items():
-        anchor = int(anchored_pieces(piece)[0][0])
-        sent += [((anchor >> 32) % BUCKETS, *row, anchor - 2**63, piece) for row in rows]
+        anchor = rows[0][4]
+        sent += [((anchor >> 32) % BUCKETS, *row[:4], anchor - 2**63, piece) for row in rows]
         if len(sent) >= 50_000:
             yield pd.DataFrame(sent, columns=columns)
             sent = []
@@ -299,8 +302,8 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     anchors = documents.mapInPandas(_send_anchors, "bucket int, shared boolean, block binary")
     anchors = anchors.repartition("bucket").sortWithinPartitions("bucket")
-    shared = anchors.mapInPandas(_in_whole_buckets(_shared_anchors, 2_000), _STRINGS)
-    pieces = shared.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "strings")).alias("pieces"))
+    shared = anchors.mapInPandas(_in_whole_buckets(_shared_anchors, 2_000), "doc bigint, text_key int, start int")
+    pieces = shared.groupBy("doc", "text_key").agg(F.collect_list("start").alias("pieces"))
     pieces = pieces.checkpoint()
     with_pieces = documents.join(pieces.hint("shuffle_hash"), ["doc", "text_key"])
     sent = with_pieces.mapInPandas(_send_pieces, f"bucket int, {_STRINGS}, anchor bigint, piece binary")

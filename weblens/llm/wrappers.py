@@ -145,8 +145,25 @@ def fold_repeats(items: list[Item]) -> list[Item]:
     return items
 
 
+def _with_groups_of(model: list[Item], items: list[Item]) -> list[Item]:
+    """``items``, in which what stands once is a group where ``model`` repeats it as one."""
+    for group in {_shape(item): item for item in model if not isinstance(item[0], str)}.values():
+        unit, at, grouped = _shape(group), 0, []
+        while at < len(items):
+            part = items[at : at + len(unit)]
+            if tuple(map(_shape, part)) == unit:
+                grouped.append((tuple(part), False, False))
+                at += len(unit)
+            else:
+                grouped.append(items[at])
+                at += 1
+        items = grouped
+    return items
+
+
 def align(wrapper: list[Item], other: list[Item]) -> list[Item]:
     """One wrapper for both: what only one of them has becomes optional."""
+    wrapper, other = _with_groups_of(other, wrapper), _with_groups_of(wrapper, other)
     matcher = difflib.SequenceMatcher(None, list(map(_shape, wrapper)), list(map(_shape, other)), autojunk=False)
     aligned: list[Item] = []
     for kind, a, b, c, d in matcher.get_opcodes():
@@ -202,6 +219,7 @@ class Wrapper:
 
         def written(item: Item) -> str:
             inner = item[0] if isinstance(item[0], str) else " ".join(map(written, item[0]))
+            # A group that neither repeats nor is missing anywhere needs no brackets.
             mark = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}[item[1], item[2]]
             return f"({inner}){mark}" if mark else inner
 
