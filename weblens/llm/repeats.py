@@ -214,13 +214,17 @@ def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 piece, row = data[start : start + strings + LENGTH - 1], (doc, text_key, start, strings, anchor)
                 rows = smallest.setdefault(piece, [])
                 if rows and doc > rows[0][0]:
-                    settled.append(row)
+                    before = settled[-1] if settled else None
+                    if before and before[:2] == row[:2] and before[2] + before[3] == start:
+                        settled[-1] = (*before[:3], before[3] + strings)
+                    else:
+                        settled.append(row)
                     continue
                 if rows and doc < rows[0][0]:
                     settled += rows
                     rows.clear()
                 rows.append(row)
-        yield pd.DataFrame([(row[1] % BUCKETS, *row[:4], None, None) for row in settled], columns=columns)
+        yield pd.DataFrame([((row[0] + row[2]) % BUCKETS, *row[:4], None, None) for row in settled], columns=columns)
     sent = []
     for piece, rows in smallest.items():
         anchor = rows[0][4]
