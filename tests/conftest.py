@@ -8,16 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-# Eight tracked pages used by the hand-made fixture lines (made up for the tests).
+# Tracked pages of an imagined tea shop.
 DEFAULT_PAGES = [
-    "/about",
-    "/black-ip-list/",
-    "/cassandra-clustor/",
-    "/finance-rhive-repurchase/",
-    "/hadoop-family-roadmap/",
-    "/hadoop-hive-intro/",
-    "/hadoop-mahout-roadmap/",
-    "/hadoop-zookeeper-intro/",
+    "/brewing",
+    "/brewing/iced",
+    "/green-tea/",
+    "/orders/returns",
+    "/recipes/chai/",
+    "/teapots/care/",
 ]
 
 
@@ -49,7 +47,7 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-def log_frame(spark, lines, source_file="edge-t1/access.log-2013091806", received_at=None):
+def log_frame(spark, lines, source_file="edge-t1/access.log-2021040706", received_at=None):
     """Log rows for ``lines``, numbered from 1 in one file."""
     rows = [(source_file, i + 1, line, received_at) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "source_file string, line_no bigint, value string, received_at timestamp")

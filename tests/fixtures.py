@@ -1,32 +1,31 @@
 """Hand-made log lines. All addresses, paths and agents are made up for the tests."""
 
 SAMPLE = (
-    '203.0.113.190 - - [18/Sep/2013:06:49:57 +0000] "GET /images/my.jpg HTTP/1.1" 200 19939 '
-    '"http://www.example.cn/A00n" "Mozilla/5.0 (Windows NT 6.1) AppleWebKit/537.36 (KHTML, like Gecko) '
-    'Chrome/29.0.1547.66 Safari/537.36"'
+    '198.51.100.23 - - [07/Apr/2021:15:22:08 +0000] "GET /menu/spring.html HTTP/2.0" 200 4821 '
+    '"https://shop.example/offers?week=14" "Mozilla/5.0 (X11; Linux x86_64; rv:87.0) Gecko/20100101 Firefox/87.0"'
 )
 
 # Edge cases: E09 ends in two spaces, E12 is empty.
 EDGE = [
-    '10.0.0.1 - - [18/Sep/2013:06:00:00 +0000] "GET /about HTTP/1.1" 200 100 "http://a.example/x" "Mozilla/5.0 (X11; Linux)"',
-    '10.0.0.1 - - [18/Sep/2013:06:59:59 +0000] "GET /about HTTP/1.1" 304 - "-" "curl/7.29.0"',
-    '10.0.0.2 id7 alice [18/Sep/2013:07:00:00 +0800] "GET /about HTTP/1.1" 399 1 "https://a.example:8443/y" "Mozilla/5.0 (Macintosh)"',
-    '10.0.0.3 - - [18/Sep/2013:07:10:00 +0000] "GET /about HTTP/1.1" 400 0 "https://a.example" "-"',
-    '10.0.0.1 - - [18/Sep/2013:07:20:00 +0000] "POST /black-ip-list/ HTTP/1.1" 200 5 "http://b.example?q=1" "Mozilla/4.0 (compatible)"',
-    '10.0.0.4 - - [19/Sep/2013:06:00:00 +0000] "GET /hadoop-hive-intro/ HTTP/1.1" 200 5 "android-app://com.x/" "curl/7.29.0"',
-    '10.0.0.5 - - [19/Sep/2013:06:01:00 +0000] "GET /about/ HTTP/1.1" 200 5 "/local/page" "curl/7.29.0"',
-    '10.0.0.6 - - [19/Sep/2013:06:02:00 +0000] "GET /about?x=1 HTTP/1.1" 200 5 "HTTP://A.example/" "curl/7.29.0"',
-    '10.0.0.7 - - [19/Sep/2013:06:03:00 +0000] "GET /about HTTP/1.1" 200 5 "-"  ',
-    '10.0.0.8 - - [19/Sep/2013:06:04:00 +0000] "-" 400 0 "-" "-"',
-    '10.0.0.9 - - [19/Sep/2013:06:05:00 +0000] "GET /about HTTP/1.1" 200 5',
+    '10.0.0.1 - - [07/Apr/2021:06:00:00 +0000] "GET /brewing HTTP/1.1" 200 100 "http://a.example/x" "Mozilla/5.0 (X11; Linux)"',
+    '10.0.0.1 - - [07/Apr/2021:06:59:59 +0000] "GET /brewing HTTP/1.1" 304 - "-" "curl/7.29.0"',
+    '10.0.0.2 id7 alice [07/Apr/2021:07:00:00 +0800] "GET /brewing HTTP/1.1" 399 1 "https://a.example:8443/y" "Mozilla/5.0 (Macintosh)"',
+    '10.0.0.3 - - [07/Apr/2021:07:10:00 +0000] "GET /brewing HTTP/1.1" 400 0 "https://a.example" "-"',
+    '10.0.0.1 - - [07/Apr/2021:07:20:00 +0000] "POST /green-tea/ HTTP/1.1" 200 5 "http://b.example?q=1" "Mozilla/4.0 (compatible)"',
+    '10.0.0.4 - - [08/Apr/2021:06:00:00 +0000] "GET /teapots/care/ HTTP/1.1" 200 5 "android-app://com.x/" "curl/7.29.0"',
+    '10.0.0.5 - - [08/Apr/2021:06:01:00 +0000] "GET /brewing/ HTTP/1.1" 200 5 "/local/page" "curl/7.29.0"',
+    '10.0.0.6 - - [08/Apr/2021:06:02:00 +0000] "GET /brewing?x=1 HTTP/1.1" 200 5 "HTTP://A.example/" "curl/7.29.0"',
+    '10.0.0.7 - - [08/Apr/2021:06:03:00 +0000] "GET /brewing HTTP/1.1" 200 5 "-"  ',
+    '10.0.0.8 - - [08/Apr/2021:06:04:00 +0000] "-" 400 0 "-" "-"',
+    '10.0.0.9 - - [08/Apr/2021:06:05:00 +0000] "GET /brewing HTTP/1.1" 200 5',
     "",
 ]
 
 # Lines a strict reader cannot read: a space in the path, a doubled
 # space before the time, an unreadable time, an impossible date.
 BAD = [
-    '10.0.1.1 - - [18/Sep/2013:06:00:00 +0000] "GET /a b HTTP/1.1" 200 5 "-" "curl/7.29.0"',
-    '10.0.1.2 - -  [18/Sep/2013:06:00:00 +0000] "GET /about HTTP/1.1" 200 5 "-" "curl/7.29.0"',
-    '10.0.1.3 - - [not-a-date +0000] "GET /about HTTP/1.1" 200 5 "-" "curl/7.29.0"',
-    '10.0.1.4 - - [31/Sep/2013:06:00:00 +0000] "GET /about HTTP/1.1" 200 5 "-" "curl/7.29.0"',
+    '10.0.1.1 - - [07/Apr/2021:06:00:00 +0000] "GET /a b HTTP/1.1" 200 5 "-" "curl/7.29.0"',
+    '10.0.1.2 - -  [07/Apr/2021:06:00:00 +0000] "GET /brewing HTTP/1.1" 200 5 "-" "curl/7.29.0"',
+    '10.0.1.3 - - [not-a-date +0000] "GET /brewing HTTP/1.1" 200 5 "-" "curl/7.29.0"',
+    '10.0.1.4 - - [31/Apr/2021:06:00:00 +0000] "GET /brewing HTTP/1.1" 200 5 "-" "curl/7.29.0"',
 ]

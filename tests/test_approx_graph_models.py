@@ -166,6 +166,19 @@ def test_forecast_beats_a_flat_average_on_a_held_out_day(recs):
     assert seasonal_error <= flat_error
 
 
+def test_forecast_leaves_out_a_partial_last_day(spark):
+    # Made-up traffic: two requests in each hour of two days, then a day that ends at 05:59.
+    stamps = [(d, h) for d in (1, 2) for h in range(24)] + [(3, h) for h in range(6)]
+    lines = [f'1.0.0.1 - - [0{d}/May/2024:{h:02d}:0{i}:00 +0000] "GET / HTTP/1.1" 200 1 "-" "m"' for d, h in stamps for i in (1, 2)]
+    log = spark.createDataFrame(
+        [("f", i + 1, v, None) for i, v in enumerate(lines)],
+        "source_file string, line_no bigint, value string, received_at timestamp",
+    )
+    rows = models.hourly_traffic_forecast(rec.records(log)).collect()
+    assert len(rows) == 24 and {(r.forecast_requests, r.history_days) for r in rows} == {(2.0, 2)}
+    assert {r.hour_key[:8] for r in rows} == {"20240504"}
+
+
 def test_clusters_separate_made_up_behaviours(spark):
     # Made-up traffic: one fast crawler, one scanner hitting missing paths, and readers.
     lines = []

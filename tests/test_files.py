@@ -57,7 +57,7 @@ def test_run_reports_and_rerun_over_stale_folders(spark, tmp_path):
     for name in rep.REPORTS:
         assert folder_text(f"{clean}/{name}") == folder_text(f"{dirty}/{name}")
     rows = {(r.report, r.report_key): r.value for r in report_job.read_reports(spark, dirty).collect()}
-    assert rows[("pv", "/about")] == 3 and rows[("ip", "/hadoop-hive-intro/")] == 3
+    assert rows[("pv", "/brewing")] == 3 and rows[("ip", "/teapots/care/")] == 3
     assert ("pv", "/old") not in rows
 
 
@@ -78,7 +78,7 @@ def test_report_job_command_line(spark, tmp_path):
         stderr=subprocess.DEVNULL,
     )
     assert code == 0
-    assert folder_text(out + "/pv")[0] == "/about\t3\n/black-ip-list/\t1\n/hadoop-hive-intro/\t1\n"
+    assert folder_text(out + "/pv")[0] == "/brewing\t3\n/green-tea/\t1\n/teapots/care/\t1\n"
     bad = subprocess.call(
         [sys.executable, "-m", "weblens.plans.report_job", "--log", str(tmp_path / "nope"), "--pages", pages_dir,
          "--out", out],
@@ -91,10 +91,10 @@ def test_report_job_command_line(spark, tmp_path):
 def test_text_log_matches_the_table_form(spark, tmp_path):
     root = tmp_path / "logs"
     files = {
-        "edge-a/access.log-2013091806": EDGE[:7],
-        "edge-a/access.log-2013091907": EDGE[7:] + [SAMPLE] * 3,
-        "edge-b/access.log-2013091806": [SAMPLE, ""],
-        "edge c/access.log-2013091806+x%y": EDGE[:2],
+        "edge-a/access.log-2021040706": EDGE[:7],
+        "edge-a/access.log-2021040807": EDGE[7:] + [SAMPLE] * 3,
+        "edge-b/access.log-2021040706": [SAMPLE, ""],
+        "edge c/access.log-2021040706+x%y": EDGE[:2],
     }
     for name, lines in files.items():
         p = root / name
@@ -116,26 +116,28 @@ def test_text_log_line_numbers_across_splits(spark, tmp_path):
     try:
         assert spark.read.option("recursiveFileLookup", "true").text(str(tmp_path / "big")).rdd.getNumPartitions() > 1
         df = read_text_log(spark, str(tmp_path / "big"))
+        # Other splits for later scans must not lose or renumber lines.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
         got = sorted((r.line_no, r.value) for r in df.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, v) for i, v in enumerate(lines)]
 
 
-def test_rerun_keeps_current_folders_untouched(spark, tmp_path):
+def test_rerun_replaces_damaged_folders(spark, tmp_path):
     log = log_frame(spark, EDGE + [SAMPLE])
     pages = pages_frame(spark)
-    root = str(tmp_path / "root")
-    report_job.run_reports(log, pages, root)
-    before = {n: sorted(os.listdir(f"{root}/{n}")) for n in rep.REPORTS}
-    # Make one folder stale; only that one is rewritten by the rerun.
-    spark.createDataFrame([("/about\t1",)], "value string").write.mode("overwrite").text(root + "/pv")
-    stale = sorted(os.listdir(f"{root}/pv"))
-    report_job.run_reports(log, pages, root)
-    after = {n: sorted(os.listdir(f"{root}/{n}")) for n in rep.REPORTS}
-    assert all(after[n] == before[n] for n in rep.REPORTS if n != "pv")
-    assert after["pv"] != stale
-    assert folder_text(f"{root}/pv")[0] == "/about\t3\n/black-ip-list/\t1\n/hadoop-hive-intro/\t1\n"
+    root = tmp_path / "root"
+    report_job.run_reports(log, pages, str(root))
+    # A made-up earlier stop: a file that ends in a cut-off line, and leftovers of a writer.
+    (root / "pv" / "part-00000").write_text("/brewing\t3\n/gre")
+    (root / "ip" / "_SUCCESS").unlink()
+    (root / "ip" / "_temporary" / "0").mkdir(parents=True)
+    report_job.run_reports(log, pages, str(root))
+    assert folder_text(f"{root}/pv")[0] == "/brewing\t3\n/green-tea/\t1\n/teapots/care/\t1\n"
+    for name in rep.REPORTS:
+        files = [f for f in os.listdir(root / name) if not f.startswith(".")]
+        assert len(files) == 2 and "_SUCCESS" in files
 
 
 def test_log_scan_reads_a_text_folder_in_place_of_the_table(spark, tmp_path):
@@ -143,12 +145,16 @@ def test_log_scan_reads_a_text_folder_in_place_of_the_table(spark, tmp_path):
 
     folder = tmp_path / "tables" / "access_log" / "edge-a"
     folder.mkdir(parents=True)
-    (folder / "access.log-2013091806").write_text("\n".join(EDGE[:3]) + "\n", encoding="utf-8")
+    (folder / "access.log-2021040706").write_text("\n".join(EDGE[:3]) + "\n", encoding="utf-8")
     got = sorted((r.source_file, r.line_no, r.value, r.received_at) for r in
                  jobs.log_scan(spark, str(tmp_path / "tables")).collect())
-    assert got == [("edge-a/access.log-2013091806", i + 1, v, None) for i, v in enumerate(EDGE[:3])]
-    table = str(tmp_path / "t.parquet")
-    log_frame(spark, EDGE[:3]).write.parquet(table)
-    from weblens.sources.tables import read_log
+    assert got == [("edge-a/access.log-2021040706", i + 1, v, None) for i, v in enumerate(EDGE[:3])]
+
+
+def test_jobs_read_text_files_without_subfolders(spark, tmp_path):
+    from weblens.plans import jobs
 
-    assert read_log(spark, table).count() == 3
+    (tmp_path / "access_log").mkdir()
+    (tmp_path / "access_log" / "access.log").write_text("\n".join(EDGE[:3]) + "\n", encoding="utf-8")
+    parsed = jobs.log_parse(spark, str(tmp_path)).collect()
+    assert sorted((r.source_file, r.line_no) for r in parsed) == [("access.log", i) for i in (1, 2, 3)]

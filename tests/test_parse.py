@@ -21,36 +21,36 @@ def as_dict(df, key):
 def test_sample_line_fields(spark):
     recs = rec.with_referer_domain(rec.with_hour_key(rec.records(log_frame(spark, [SAMPLE]))))
     r = recs.collect()[0]
-    assert r.remote_addr == "203.0.113.190"
+    assert r.remote_addr == "198.51.100.23"
     assert r.remote_user == "-"
-    assert r.time_local == "18/Sep/2013:06:49:57"
-    assert r.request == "/images/my.jpg"
+    assert r.time_local == "07/Apr/2021:15:22:08"
+    assert r.request == "/menu/spring.html"
     assert r.status == 200
-    assert r.body_bytes_sent == 19939
-    assert r.http_referer == '"http://www.example.cn/A00n"'
+    assert r.body_bytes_sent == 4821
+    assert r.http_referer == '"https://shop.example/offers?week=14"'
     assert r.http_user_agent == '"Mozilla/5.0'
     assert r.is_valid is True
-    assert r.event_time == dt.datetime(2013, 9, 18, 6, 49, 57)
-    assert r.hour_key == "2013091806"
-    assert r.referer_domain == "www.example.cn"
+    assert r.event_time == dt.datetime(2021, 4, 7, 15, 22, 8)
+    assert r.hour_key == "2021040715"
+    assert r.referer_domain == "shop.example"
 
 
 def test_sample_line_two_token_agent(spark):
     two = rep.user_agents_two_token(log_frame(spark, [SAMPLE])).collect()
-    assert [(r.agent2, r.requests) for r in two] == [('"Mozilla/5.0 (Windows', 1)]
+    assert [(r.agent2, r.requests) for r in two] == [('"Mozilla/5.0 (X11;', 1)]
 
 
 def test_edge_case_reports(spark):
     recs = rec.records(log_frame(spark, EDGE))
     pages = pages_frame(spark)
-    assert as_dict(rep.page_views(recs, pages), "request") == {"/about": 3, "/black-ip-list/": 1, "/hadoop-hive-intro/": 1}
-    assert as_dict(rep.unique_ips(recs, pages), "request") == {"/about": 2, "/black-ip-list/": 1, "/hadoop-hive-intro/": 1}
+    assert as_dict(rep.page_views(recs, pages), "request") == {"/brewing": 3, "/green-tea/": 1, "/teapots/care/": 1}
+    assert as_dict(rep.unique_ips(recs, pages), "request") == {"/brewing": 2, "/green-tea/": 1, "/teapots/care/": 1}
     assert as_dict(rep.cumulative_unique_ips(recs, pages), "request") == {
-        "/about": 2,
-        "/black-ip-list/": 2,
-        "/hadoop-hive-intro/": 3,
+        "/brewing": 2,
+        "/green-tea/": 2,
+        "/teapots/care/": 3,
     }
-    assert as_dict(rep.hourly_requests(recs), "hour_key") == {"2013091806": 2, "2013091807": 3, "2013091906": 3}
+    assert as_dict(rep.hourly_requests(recs), "hour_key") == {"2021040706": 2, "2021040707": 3, "2021040806": 3}
     assert as_dict(rep.referer_domains(recs), "referer_domain") == {
         '"-"': 1,
         "/local/page": 1,
@@ -105,7 +105,7 @@ def test_bad_lines_skip_mode(spark):
 
 def test_bad_lines_fail_mode_names_the_line(spark):
     lines = rec.distinct_lines(log_frame(spark, BAD))
-    with pytest.raises(PySparkException, match="unparseable log line edge-t1/access.log-2013091806:1"):
+    with pytest.raises(PySparkException, match="unparseable log line edge-t1/access.log-2021040706:1"):
         rec.parse_log(lines, on_error="fail").where(F.col("line_no") == 1).collect()
     # Short lines never fail.
     assert rec.parse_log(rec.distinct_lines(log_frame(spark, EDGE)), on_error="fail").count() == 12
@@ -113,7 +113,7 @@ def test_bad_lines_fail_mode_names_the_line(spark):
 
 def test_event_time_is_strict(spark):
     times = [
-        "18/Sep/2013:06:49:57",
+        "07/Apr/2021:06:49:57",
         "31/Apr/2024:10:00:00",
         "2024-05-03T10:00:00+00:00",
         "3/May/2024:10:00:00",
@@ -126,7 +126,7 @@ def test_event_time_is_strict(spark):
     df = spark.createDataFrame([(t,) for t in times], "time_local string")
     got = [r.event_time for r in rec.with_event_time(df).collect()]
     assert got == [
-        dt.datetime(2013, 9, 18, 6, 49, 57),
+        dt.datetime(2021, 4, 7, 6, 49, 57),
         None,
         None,
         None,
@@ -173,4 +173,4 @@ def test_large_page_lists_use_a_join(spark, monkeypatch):
     assert rec.tracked_paths(pages) is None
     assert as_dict(rep.page_views(recs, pages), "request") == expected
     combined = {(r.report, r.report_key): r.value for r in rep.all_reports(recs, pages).collect()}
-    assert combined[("ip", "/hadoop-hive-intro/")] == 3
+    assert combined[("ip", "/teapots/care/")] == 3

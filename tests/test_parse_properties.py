@@ -59,7 +59,7 @@ size = st.sampled_from(["0", "123", "-", "12a", "+5", "99999999999"])
 @st.composite
 def lines(draw):
     stamp = f"[{draw(day)}/{draw(month)}/{draw(year)}:{draw(clock)}"
-    tokens = [draw(piece | st.just("10.0.0.1")), "-", draw(piece), stamp, "+0000]", '"GET', draw(piece | st.just("/about")),
+    tokens = [draw(piece | st.just("10.0.0.1")), "-", draw(piece), stamp, "+0000]", '"GET', draw(piece | st.just("/brewing")),
               'HTTP/1.1"', draw(status), draw(size), draw(referer), draw(piece | st.just('"Mozilla/5.0'))]
     tokens += draw(st.lists(piece, max_size=3))
     cut = draw(st.integers(min_value=8, max_value=len(tokens)))

@@ -21,7 +21,7 @@ LINES = EDGE + [SAMPLE] + BAD
 def deliveries(spark):
     """Rows in three deliveries; lines 1-4 arrive again in the third, and one line arrives twice in the first."""
     t0 = dt.datetime(2024, 5, 1, 10)
-    rows = [("t/access.log-2013091806", i + 1, v, t0 + dt.timedelta(minutes=i)) for i, v in enumerate(LINES)]
+    rows = [("t/access.log-2021040706", i + 1, v, t0 + dt.timedelta(minutes=i)) for i, v in enumerate(LINES)]
     first, second = rows[:8], rows[8:]
     third = [(f, n, v, t + dt.timedelta(hours=1)) for f, n, v, t in rows[:4]]
     return [first + [first[0]], second, third]
@@ -68,9 +68,9 @@ def test_error_alerts_are_withdrawn(spark, tmp_path):
     # Hour 06 on 18 Sep starts with errors only, then successes bring its rate down.
     rows = []
     for i in range(4):
-        rows.append(("t/f", i + 1, f'1.1.1.{i} - - [18/Sep/2013:06:00:0{i} +0000] "GET / HTTP/1.1" 500 1 "-" "x"',
+        rows.append(("t/f", i + 1, f'1.1.1.{i} - - [07/Apr/2021:06:00:0{i} +0000] "GET / HTTP/1.1" 500 1 "-" "x"',
                      dt.datetime(2024, 5, 1, 10, 0, i)))
-    later = [("t/f", 10 + i, f'2.2.2.{i} - - [18/Sep/2013:06:10:00 +0000] "GET / HTTP/1.1" 200 1 "-" "x"',
+    later = [("t/f", 10 + i, f'2.2.2.{i} - - [07/Apr/2021:06:10:00 +0000] "GET / HTTP/1.1" 200 1 "-" "x"',
               dt.datetime(2024, 5, 1, 11)) for i in range(100)]
     landing, out, ck = str(tmp_path / "l"), str(tmp_path / "o"), str(tmp_path / "c")
     for chunk in (rows, later):
@@ -132,11 +132,21 @@ def test_closed_sessions_are_emitted_once(spark, tmp_path):
     assert set(rows) <= batch
 
 
+def test_reports_of_one_run_do_not_replace_each_other(spark):
+    empty = spark.createDataFrame([], "report string, report_key string, value bigint, run_id bigint, written_at timestamp")
+    written = dt.datetime(2024, 5, 2)
+    merged = empty
+    for report in ("pv", "time"):
+        new = spark.createDataFrame([(report, "k", 1)], "report string, report_key string, value bigint")
+        merged = store.upsert_run(merged, new, 7, written)
+    assert sorted((r.report, r.run_id) for r in merged.collect()) == [("pv", 7), ("time", 7)]
+
+
 def test_report_store_upsert_is_idempotent(spark):
     t = dt.datetime
     stored = spark.createDataFrame(
         [("time", "2024050100", 5, 1, t(2024, 5, 1)), ("time", "2024050101", 6, 1, t(2024, 5, 1)),
-         ("pv", "/about", 9, 1, t(2024, 5, 1))],
+         ("pv", "/brewing", 9, 1, t(2024, 5, 1))],
         "report string, report_key string, value bigint, run_id bigint, written_at timestamp",
     )
     new = spark.createDataFrame([("time", "2024050101", 7), ("time", "2024050102", 8)],
@@ -145,7 +155,7 @@ def test_report_store_upsert_is_idempotent(spark):
     twice = store.upsert_run(once, new, 2, t(2024, 5, 2))
     cur = sorted(tuple(r) for r in store.current_values(twice).collect())
     assert cur == sorted(tuple(r) for r in store.current_values(once).collect())
-    assert cur == [("pv", "/about", 9, 1), ("time", "2024050100", 5, 1), ("time", "2024050101", 7, 2),
+    assert cur == [("pv", "/brewing", 9, 1), ("time", "2024050100", 5, 1), ("time", "2024050101", 7, 2),
                    ("time", "2024050102", 8, 2)]
     assert twice.count() == once.count() == 5
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from weblens.operators import records as rec
 from weblens.operators import reports as rep
 from weblens.plans import ingest, store
 from weblens.plans.report_job import read_reports, run_reports
-from weblens.session import output_root
+from weblens.session import ensure_checkpoint_dir, output_root
 from weblens.sources import tables
 from weblens.sources.report_files import read_report, write_report
 
@@ -47,14 +46,11 @@ def _records(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -
 def log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw log, one row per received line, repeats included.
 
-    Reads ``access_log.parquet``; when the folder holds the log as plain text
-    files under ``access_log/`` instead, those are read (line numbers from
-    the position in each file, no arrival time).
+    Reads ``access_log.parquet`` or, where the folder holds the log as plain
+    text files under ``access_log/``, those (line numbers from the position in
+    each file, no arrival time). All other jobs read the log in the same way.
     """
-    try:
-        return _log(spark, tables_dir)
-    except AnalysisException:
-        return tables.read_log(spark, f"{tables_dir.rstrip('/')}/access_log")
+    return _log(spark, tables_dir)
 
 
 def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,15 +211,21 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_store_upsert(
-    spark: SparkSession, tables_dir: str, run_id: int | None = None, written_at: dt.datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    run_id: int | None = None,
+    written_at: dt.datetime | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Merge a new hourly report run into the report store; current value per key.
 
     ``run_id`` defaults to one above the store's highest run id and
     ``written_at`` to now. The merged store is written to
-    ``<output>/report_store``.
+    ``<output>/report_store``. With ``store_path``, the run is added to the
+    store at that path instead, so that each run builds on the one before.
     """
-    stored = tables.read_report_store(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    stored = spark.read.parquet(store_path) if store_path else tables.read_report_store(spark, tables_dir)
     if run_id is None:
         run_id = (stored.agg(F.max("run_id")).first()[0] or 0) + 1
     if written_at is None:
@@ -231,8 +233,9 @@ def report_store_upsert(
     hourly = rep.hourly_requests(_records(spark, tables_dir)).select(
         F.lit("time").alias("report"), F.col("hour_key").alias("report_key"), F.col("requests").alias("value")
     )
-    merged = store.upsert_run(stored, hourly, run_id, written_at)
-    path = f"{output_root(spark)}/report_store"
+    # Stored before writing, as the path may be the one that is read.
+    merged = store.upsert_run(stored, hourly, run_id, written_at).checkpoint()
+    path = store_path or f"{output_root(spark)}/report_store"
     merged.write.mode("overwrite").parquet(path)
     return store.current_values(spark.read.parquet(path))
 

@@ -18,8 +18,9 @@ STORE_COLUMNS = ["report", "report_key", "value", "run_id", "written_at"]
 def upsert_run(store: DataFrame, new_rows: DataFrame, run_id: int, written_at: dt.datetime) -> DataFrame:
     """The store with ``new_rows`` (``report, report_key, value``) added as run ``run_id``.
 
-    Rows the store already holds for ``run_id`` are replaced, so applying the
-    same run twice gives the same store.
+    Rows of the same reports that the store already holds for ``run_id`` are
+    replaced, so applying a run twice gives the same store. Other reports of the
+    run stay.
     """
     new = new_rows.select(
         "report",
@@ -28,7 +29,8 @@ def upsert_run(store: DataFrame, new_rows: DataFrame, run_id: int, written_at: d
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(written_at).cast("timestamp").alias("written_at"),
     )
-    kept = store.select(*STORE_COLUMNS).where(F.col("run_id") != run_id)
+    replaced = new.select("report", "run_id").distinct()
+    kept = store.select(*STORE_COLUMNS).join(replaced, ["report", "run_id"], "left_anti")
     return kept.unionByName(new).dropDuplicates(["report", "report_key", "run_id"])
 
 

@@ -7,6 +7,7 @@ folder a caller passes explicitly.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -28,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not value:
         value = spark.conf.get(LOCAL_SCRATCH_KEY, None)
-    if not value and spark.sparkContext.master.startswith("local"):
+    if not value and re.match(r"local(\[|$)", spark.sparkContext.master):
         # A local-mode session runs on one machine, whose temp folder every task
         # can see; remember the folder so later jobs of the session share it.
         value = tempfile.mkdtemp(prefix="weblens-")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +18,6 @@ from weblens.session import ensure_checkpoint_dir
 
 LOG_COLUMNS = ["source_file", "line_no", "value", "received_at"]
 
-# Up to this many scan splits, the per-split line offsets are broadcast to the
-# tasks; beyond it they are joined with a shuffle.
-MAX_BROADCAST_SPLITS = 200_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
@@ -35,24 +30,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw log table: one row per received line, repeats included."""
-    return read_table(spark, tables_dir, "access_log").select(*LOG_COLUMNS)
-
-
-def read_log(spark: SparkSession, location: str) -> DataFrame:
-    """Log rows from ``location``, a parquet table of log rows or a folder of plain-text log files.
+    """The raw log: one row per received line, repeats included.
 
-    A parquet table is read as it is; anything Spark cannot read as parquet
-    is read as text files (``read_text_log``), whose rows carry NULL
-    ``received_at``.
+    Reads the table ``access_log.parquet``. Where there is none, the log is the
+    folder of plain-text files ``access_log``.
     """
-    try:
-        table = spark.read.parquet(location)
-        if set(LOG_COLUMNS) <= set(table.columns):
-            return table.select(*LOG_COLUMNS)
-    except AnalysisException:
-        pass
-    return read_text_log(spark, location)
+    table = table_path(tables_dir, "access_log")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.parquet(table).select(*LOG_COLUMNS)
+    return read_text_log(spark, f"{tables_dir.rstrip('/')}/access_log")
 
 
 def read_tracked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,11 +74,15 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     Line numbers are computed without pulling a file into one task: every scan
     split numbers its own lines, and a split's offset is the number of lines in
     the earlier splits of the same file. Only one small row per split is
-    aggregated and joined back.
+    aggregated and joined back. The scan is stored first: where Spark splits a
+    file depends on settings and on the cores at hand, so a second scan could
+    be split differently.
     """
     root = _path_part(folder)
+    ensure_checkpoint_dir(spark)
     raw = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .text(folder)
         .select(
             F.col("value"),
@@ -100,6 +91,7 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_row"),
         )
+        .checkpoint()
     )
     # Rows of one (file, split) are contiguous inside their scan partition, so the
     # smallest row id of the split gives each line's position within it.
@@ -108,12 +100,7 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    # One row per split, written once (so both sides see the same scan) and
-    # counted so that the broadcast has a known size.
-    ensure_checkpoint_dir(spark)
-    splits = splits.select("_path", "_block", "_part", "_first_row", "_before").checkpoint(eager=True)
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    splits = splits.select("_path", "_block", "_part", "_first_row", "_before")
     # The listed path is a URI: drop scheme and authority, then undo the
     # percent-encoding (a literal "+" is kept, not read as a space).
     uri_path = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
