@@ -13,11 +13,13 @@ bands of 6 places, a pair of similarity 0.8 shares none with a probability of
 5 in a million. Candidates are confirmed on their full sets:
 
 1. texts with equal sets become one node;
-2. each node is compared with the smallest node of its bands, which links
-   most members of a group, however large, by one comparison each;
+2. each node is compared with the most central node of its bands, the one that
+   shares its bands with the most others. The text that others were copied from is
+   such a node, so this links most members of a group, however large, by one
+   comparison each;
 3. in bands whose nodes are still in several components, nodes are compared
-   with the smallest node of each other component, then with all nodes of other
-   components. Nodes of one component are never compared again.
+   with the most central node of each other component, then with all nodes of
+   other components. Nodes of one component are never compared again.
 
 Defined results for unusual rows: null, empty and word-less texts have no
 shingles and are linked with nothing; rows without id take part, and a component
@@ -150,15 +152,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
 
 
 def _across_components(members: DataFrame, components: DataFrame, every_node: bool) -> DataFrame:
-    """Pairs of nodes that share a band but no component; of the second component all nodes or the smallest."""
+    """Pairs of nodes that share a band but no component; of the second component all or the most central."""
     placed = members.join(components, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
+        "band", "node", "shares", F.coalesce("component", "node").alias("component")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = placed.join(mixed.select("band"), "band")
-    others = placed.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
+    others = placed.select("band", "shares", F.col("node").alias("b"), F.col("component").alias("other"))
     if not every_node:
-        others = others.groupBy("band", "other").agg(F.min("b").alias("b"))
+        others = others.groupBy("band", "other").agg(F.max_by("b", F.struct("shares", "b")).alias("b"))
     apart = F.col("component") < F.col("other") if every_node else F.col("component") != F.col("other")
     pairs = placed.join(others, "band").where(apart)
     return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
@@ -194,8 +196,10 @@ def near_duplicate_groups(
     nodes = nodes.withColumn("node", F.coalesce("number", other)).checkpoint()
 
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    members = in_bands.join(shared, "band").select("band", "node", "lead").checkpoint()
+    shared = in_bands.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    members = in_bands.join(shared, "band").checkpoint()
+    central = members.groupBy("node").agg(F.sum("nodes").alias("shares"))
+    members = members.join(central, "node").select("band", "node", "shares").checkpoint()
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select(
         "node", F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text")
     )
@@ -206,9 +210,10 @@ def near_duplicate_groups(
         .checkpoint()
     )
 
-    to_lead = members.where("node > lead").groupBy("node").agg(F.min("lead").alias("lead"))
-    links = _confirmed(to_lead.select(F.col("lead").alias("a"), F.col("node").alias("b")), sets, least_percent)
-    links = links.checkpoint()
+    leads = members.groupBy("band").agg(F.max(F.struct("shares", "node")).alias("lead"))
+    to_lead = members.join(leads, "band").groupBy("node").agg(F.max("lead")["node"].alias("lead")).where("node <> lead")
+    pairs = to_lead.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
+    links = _confirmed(pairs, sets, least_percent).checkpoint()
     components = connected_components(links)
     for every_node in (False, True):
         pairs = _across_components(members, components, every_node)

@@ -88,7 +88,8 @@ def _measure_batch(texts: pd.Series) -> pd.DataFrame:
 
 def measure(text: Column) -> Column:
     """``text_counts`` of a text column, as a struct."""
-    return F.pandas_udf(_measure_batch, _COUNTS)(text)
+    # Spark repeats deterministic functions where several expressions use their result.
+    return F.pandas_udf(_measure_batch, _COUNTS).asNondeterministic()(text)
 
 
 def rule_votes(counts: Column) -> dict[str, Column]:
