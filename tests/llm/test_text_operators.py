@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from weblens.llm import (
@@ -136,6 +137,23 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, rows, tables):
     assert Counter(map(tuple, near_duplicates.document_groups(spark, tables).collect())) == wanted
 
 
+def test_similar_sets_meet_in_their_rare_shingles():
+    pick = np.random.default_rng(3)
+    counters = pick.integers(1, 50, near_duplicates.COUNTERS)
+    linked = 0
+    for _ in range(2_000):
+        pool = pick.choice(1 << 40, pick.integers(1, 60), replace=False).astype(np.uint64)
+        sets = sorted((np.sort(pool[pick.random(len(pool)) < 0.92]) for _ in range(2)), key=len)
+        shared, total = len(np.intersect1d(*sets)), len(np.union1d(*sets))
+        if not shared or 100 * shared < 80 * total:
+            continue
+        linked += 1
+        (small, fits), (large, largest) = (near_duplicates.rare_shingles(s, counters, 80) for s in sets)
+        visited = set(large[largest >= len(sets[0])].tolist())
+        assert visited & set(small[fits == len(sets[0])].tolist())
+    assert linked > 500
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark, tables):
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     kept = near_duplicates.drop_near_duplicates(documents)

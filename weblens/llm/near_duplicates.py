@@ -17,9 +17,11 @@ bands of 6 places, a pair of similarity 0.8 shares none with a probability of
    shares its bands with the most others. The text that others were copied from is
    such a node, so this links most members of a group, however large, by one
    comparison each;
-3. in bands whose nodes are still in several components, nodes are compared
-   with the most central node of each other component, then with all nodes of
-   other components. Nodes of one component are never compared again.
+3. nodes whose bands still hold several components are compared by their rarest
+   shingles. In an order that all texts share, similar sets must have a shingle in
+   common before more of either has gone by than they may differ in. Far variants of
+   a text, each with changes of its own, so tell themselves apart without making
+   their pairs. Nodes of one component are never compared again.
 
 Defined results for unusual rows: null, empty and word-less texts have no
 shingles and are linked with nothing; rows without id take part, and a component
@@ -30,6 +32,8 @@ are similar; repeated rows belong to the same component.
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,6 +54,11 @@ PLACES = 241
 #: Numbers of nodes that no id can stand for start here.
 BEYOND_IDS = 1 << 62
 
+#: Counters that estimate how frequent shingles are; they set an order only, so collisions cost no links.
+COUNTERS = 1 << 20
+#: Ratio of the largest to the smallest set that meet under one key.
+SIZE_CLASS = 1.1
+
 _STEP_BITS = np.uint64(48)
 
 
@@ -151,18 +160,80 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
     return shared.where(100 * F.col("n") >= least_percent * (F.col("total") - F.col("n"))).select("a", "b")
 
 
-def _across_components(members: DataFrame, components: DataFrame, every_node: bool) -> DataFrame:
-    """Pairs of nodes that share a band but no component; of the second component all or the most central."""
-    placed = members.join(components, "node", "left").select(
-        "band", "node", "shares", F.coalesce("component", "node").alias("component")
+def _shingle_counters(sets: DataFrame) -> np.ndarray:
+    """How many sets have a shingle of each counter, an array of ``COUNTERS`` numbers whatever the input."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for members in batch["members"]:
+                np.add.at(totals, _counter(np.frombuffer(members, np.uint64)), 1)
+        used = np.flatnonzero(totals)
+        yield pd.DataFrame({"counter": used.astype(np.int32), "n": totals[used]})
+
+    counted = sets.select("members").mapInPandas(count, "counter int, n bigint")
+    rows = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counters = np.zeros(COUNTERS, np.int64)
+    counters[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    return counters
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def rare_shingles(members: np.ndarray, counters: np.ndarray, least_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a set, and the size of the largest set up to its own that may first meet it in each.
+
+    Two sets are linked if they share at least p / (100 + p) of the sum of their
+    sizes, p being ``least_percent``. If the first shingle they share is at
+    place i of a set, they share at most what follows it there.
+    """
+    size, p = len(members), least_percent
+    smallest = -(-p * size // 100)
+    places = np.arange(size - smallest + 1)
+    largest = np.minimum((100 + p) * (size - places) // p - size, size)
+    order = np.lexsort((members, counters[_counter(members)]))[: len(places)]
+    fits = largest >= smallest
+    return members[order][fits], largest[fits]
+
+
+def _by_rare_shingles(open_sets: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs of nodes of one family but different components that may be similar by their rare shingles.
+
+    ``open_sets`` has node, family, component and members.
+    """
+    counters = open_sets.sparkSession.sparkContext.broadcast(_shingle_counters(open_sets))
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [np.frombuffer(packed, np.uint64) for packed in batch.pop("members")]
+            found = [rare_shingles(members, counters.value, least_percent) for members in sets]
+            rows = batch.assign(size=[len(members) for members in sets])
+            rows = rows.loc[rows.index.repeat([len(shingles) for shingles, _ in found])]
+            if len(rows):
+                shingles, largest = (np.concatenate(column) for column in zip(*found, strict=True))
+                yield rows.assign(shingle=shingles.view(np.int64), largest=largest)
+
+    rare = open_sets.select("node", "family", "component", "members").mapInPandas(
+        send, "shingle bigint, largest int, node bigint, family bigint, component bigint, size int"
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = placed.join(mixed.select("band"), "band")
-    others = placed.select("band", "shares", F.col("node").alias("b"), F.col("component").alias("other"))
-    if not every_node:
-        others = others.groupBy("band", "other").agg(F.max_by("b", F.struct("shares", "b")).alias("b"))
-    apart = F.col("component") < F.col("other") if every_node else F.col("component") != F.col("other")
-    pairs = placed.join(others, "band").where(apart)
+    rare = rare.checkpoint()
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_CLASS)).cast("int")
+
+    # The smaller set of a pair waits in its size class; the larger one visits all classes that fit it.
+    key = ["family", "shingle", "size_class"]
+    waiting = rare.where("largest = size").withColumn("size_class", size_class(F.col("size")))
+    waiting = waiting.select(*key, F.col("component").alias("other"), F.col("node").alias("b"), F.col("size").alias("n"))
+    smallest = F.ceil(F.col("size") * least_percent / 100)
+    visits = rare.withColumn("size_class", F.explode(F.sequence(size_class(smallest), size_class(F.col("largest")))))
+    # Visits go to whole components first, so that nodes of one component never meet.
+    places = waiting.groupBy(*key, "other").agg(F.min("n").alias("least"))
+    visits = visits.join(places, key).where("component <> other and least <= largest")
+    pairs = visits.select(*key, "other", "node", "size", "largest").join(waiting, [*key, "other"])
+    pairs = pairs.where((F.col("n") <= F.col("largest")) & (F.col("n") >= smallest))
     return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
@@ -215,12 +286,22 @@ def near_duplicate_groups(
     pairs = to_lead.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
     links = _confirmed(pairs, sets, least_percent).checkpoint()
     components = connected_components(links)
-    for every_node in (False, True):
-        pairs = _across_components(members, components, every_node)
-        more = _confirmed(pairs, sets, least_percent).checkpoint()
-        if not more.isEmpty():
-            links = links.union(more)
-            components = connected_components(links)
+    placed = members.join(components, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component")
+    )
+    mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    mixed = placed.join(mixed.select("band"), "band").join(leads, "band")
+    mixed = mixed.groupBy("node", "component").agg(
+        F.max("lead")["node"].alias("top"), F.collect_set("lead.node").alias("leads")
+    ).checkpoint()
+    # Nodes that share bands, over any number of steps, are a family; links cannot leave it.
+    # Each node belongs to its most central lead, so only leads have to be connected.
+    meetings = mixed.select(F.col("top").alias("a"), F.explode("leads").alias("b")).distinct()
+    families = connected_components(meetings).select(F.col("node").alias("top"), F.col("component").alias("family"))
+    open_sets = mixed.select("node", "component", "top").join(families, "top").join(sets, "node").checkpoint()
+    more = _confirmed(_by_rare_shingles(open_sets, least_percent), sets, least_percent).checkpoint()
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     grouped = nodes.join(components, "node", "left").select(
         "set_key", "doc_id", "node", F.coalesce("component", "node").alias("component")
