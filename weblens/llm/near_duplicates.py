@@ -226,7 +226,9 @@ def _by_rare_shingles(open_sets: DataFrame, least_percent: int) -> DataFrame:
     # The smaller set of a pair waits in its size class; the larger one visits all classes that fit it.
     key = ["family", "shingle", "size_class"]
     waiting = rare.where("largest = size").withColumn("size_class", size_class(F.col("size")))
-    waiting = waiting.select(*key, F.col("component").alias("other"), F.col("node").alias("b"), F.col("size").alias("n"))
+    waiting = waiting.select(
+        *key, F.col("component").alias("other"), F.col("node").alias("b"), F.col("size").alias("n")
+    )
     smallest = F.ceil(F.col("size") * least_percent / 100)
     visits = rare.withColumn("size_class", F.explode(F.sequence(size_class(smallest), size_class(F.col("largest")))))
     # Visits go to whole components first, so that nodes of one component never meet.
