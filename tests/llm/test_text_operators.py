@@ -257,6 +257,27 @@ def test_main_text_of_unlike_pages(spark):
     assert texts == {1: "A & b\nOne two\nThree", 2: ""} | {10 + i: f"Text {i}" for i in range(6)}
 
 
+def texts_of_host(pages):
+    wrapper = wrappers.Wrapper()
+    for page in pages:
+        wrapper.add_page(page)
+    return [wrappers.main_text(page, wrapper.to_json()) for page in pages]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><article class='post tag-search'><p>Long text {0}</p><div class=ad>Buy</div></article>",
+        "<body><main><article class=category-social><p>Long text {0}</p></article></main>",
+        "<body><div id=layout-sidebar-right><article><p>Long text {0}</p></article></div>",
+        "<body><div id=layout-sidebar-right><p>Long text {0}</p><div class=ad>Buy</div></div>",
+        "<body><article><p>Long text {0}</p></article><div id=comments><article class=comment>Nice</article></div>",
+    ],
+)
+def test_names_around_the_main_text_do_not_reject_it(page):
+    assert texts_of_host([page.format(i) for i in range(3)]) == [f"Long text {i}" for i in range(3)]
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     wrapper = wrappers.Wrapper()
     wrapper.add_page("<body><h2>a</h2><p>b</p><h2>c</h2><p>d</p><footer>e</footer>")

@@ -12,8 +12,9 @@ in two rounds, so a host with most of the pages never meets in one task.
 
 The wrapper tells which slots hold the main text: those in an ``article`` or
 ``main`` element, or, on a page without one, all slots in the body with data;
-never those in navigation, headers, footers, asides, forms, notices, adverts or
-reader comments.
+never those in navigation, headers, footers, asides or forms. Class names only hint
+at notices, adverts and reader comments: an element named so is left out if it holds
+at most half of the text on the pages that have it.
 
 Defined results for unusual rows: null, empty and text-less html give an empty
 text; pages without a host share one wrapper; unclosed elements end with their
@@ -27,6 +28,7 @@ import html
 import itertools
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -54,7 +56,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr input link meta param source track".split())
 #: Elements that end where the next of the same group starts.
 SELF_ENDING = {"p": "p", "li": "li", "dt": "d", "dd": "d", "tr": "tr", "td": "t", "th": "t", "option": "option"}
-#: Elements, and words in class, id and role, that mark what is not the main text.
+#: Elements that are never main text, and words in class, id and role that hint at it.
 OTHER_ELEMENTS = frozenset("head nav header footer aside form button dialog menu".split())
 OTHER_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -62,6 +64,8 @@ OTHER_WORDS = frozenset(
     "notice notices pagination popup promo promotion related replies reply respond search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: First words of names that mark reader comments, which are often articles of their own.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 #: From so many pages on, equal text in a slot counts as part of the template.
 TEMPLATE_PAGES = 5
 LONGEST_GROUP = 12
@@ -180,6 +184,7 @@ class Wrapper:
     def __init__(self) -> None:
         self.items: list[Item] | None = None
         self.slots: dict[str, list] = {}  # slot: [pages, text if it is the same on all]
+        self.hinted: dict[str, list[int]] = {}  # element: [characters in it, characters of the pages that have it]
         self._seen: set[tuple[str, ...]] = set()
 
     def add_page(self, page: str | None) -> None:
@@ -188,6 +193,13 @@ class Wrapper:
         for slot, text in blocks:
             texts[slot] = text if slot not in texts else None
         self._add_slots((slot, 1, text) for slot, text in texts.items())
+        main = main_blocks(blocks)
+        inside: Counter[str] = Counter()
+        for slot, text in main:
+            for element in hinted_elements(slot) or ():
+                inside[element] += len(text)
+        total = sum(len(text) for _, text in main)
+        self._add_hinted((element, size, total) for element, size in inside.items())
         stream = tuple(slot for slot, _ in itertools.groupby(slot for slot, _ in blocks))
         if stream not in self._seen:
             self._seen.add(stream)
@@ -200,18 +212,26 @@ class Wrapper:
             known[0] += pages
             known[1] = known[1] if known[1] == text else None
 
+    def _add_hinted(self, elements: Iterable[tuple[str, int, int]]) -> None:
+        for element, size, total in elements:
+            known = self.hinted.setdefault(element, [0, 0])
+            known[0] += size
+            known[1] += total
+
     def _align(self, items: list[Item]) -> None:
         self.items = items if self.items is None else align(self.items, items)
 
     def to_json(self) -> str:
-        return json.dumps([self.items, [[slot, *facts] for slot, facts in sorted(self.slots.items())]])
+        slots, hinted = ([[name, *facts] for name, facts in sorted(known.items())] for known in (self.slots, self.hinted))
+        return json.dumps([self.items, slots, hinted])
 
     def add_json(self, stored: str) -> None:
         def restored(item: list) -> Item:
             return (item[0] if isinstance(item[0], str) else tuple(map(restored, item[0])), item[1], item[2])
 
-        items, slots = json.loads(stored)
+        items, slots, hinted = json.loads(stored)
         self._add_slots(slots)
+        self._add_hinted(hinted)
         self._align([restored(item) for item in items])
 
     def pattern(self) -> str:
@@ -226,41 +246,59 @@ class Wrapper:
         return " ".join(map(written, self.items or []))
 
 
-def is_other(slot: str) -> bool:
-    """Whether a slot lies in a part of the page that is never main text.
+def in_article(slot: str) -> bool:
+    return any(part.split(".")[0] in ("article", "main") for part in slot.split("/"))
+
+
+@lru_cache(maxsize=65536)
+def hinted_elements(slot: str) -> tuple[str, ...] | None:
+    """Elements around a slot whose names hint at something other than main text; None in navigation and the like.
 
     Names of the whole page, and names such as ``with-sidebar``, tell what an
-    element contains and not what it is.
+    element contains and not what it is. So do those of an article and of what
+    stands around one, unless they begin with a word for reader comments.
     """
-    for part in slot.lower().split("/"):
+    parts = slot.lower().split("/")
+    if not OTHER_ELEMENTS.isdisjoint(part.split(".")[0] for part in parts):
+        return None
+    article = max((i for i, part in enumerate(parts) if in_article(part)), default=-1)
+    hinted = []
+    for i, part in enumerate(parts):
         name, *names = part.split(".")
-        if name in OTHER_ELEMENTS:
-            return True
         own = [] if name in ("html", "body") else [n for n in names if not re.match("(has|with|no)[-_]", n)]
-        if not OTHER_WORDS.isdisjoint(word for n in own for word in re.split("[-_]+", n)):
-            return True
-    return False
+        words = [re.split("[-_]+", n) for n in own]
+        if i <= article:
+            found = any(w[0] in COMMENT_WORDS for w in words)
+        else:
+            found = any(not OTHER_WORDS.isdisjoint(w) for w in words)
+        if found:
+            hinted.append("/".join(parts[: i + 1]))
+    return tuple(hinted)
 
 
-def in_article(slot: str) -> bool:
-    return any(part.split(".")[0] in ("article", "main") for part in slot.split("/"))
+def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Blocks that can be main text by their elements: those in an article, or all where there is none."""
+    possible = [(slot, text) for slot, text in blocks if hinted_elements(slot) is not None]
+    return [block for block in possible if in_article(block[0])] or possible
 
 
 @lru_cache(maxsize=256)
-def _text_slots(stored: str) -> tuple[frozenset[str], frozenset[str]]:
-    """Slots of a stored wrapper for pages with an article, and for pages without one."""
-    _, slots = json.loads(stored)
-    main = [(slot, pages, text) for slot, pages, text in slots if not is_other(slot)]
-    data = (slot for slot, pages, text in main if text is None or pages < TEMPLATE_PAGES)
-    return frozenset(slot for slot, _, _ in main if in_article(slot)), frozenset(data)
+def _left_out(stored: str) -> tuple[frozenset[str], frozenset[str]]:
+    """Elements of a stored wrapper that are not main text, and slots that hold the same text on all pages."""
+    _, slots, hinted = json.loads(stored)
+    constant = (slot for slot, pages, text in slots if text is not None and pages >= TEMPLATE_PAGES)
+    return frozenset(element for element, size, total in hinted if 2 * size <= total), frozenset(constant)
 
 
 def main_text(page: str | None, stored: str) -> str:
     """The main text of a page under the stored wrapper of its host, one line a block."""
-    article, data = _text_slots(stored)
-    blocks = page_blocks(page)
-    wanted = article if any(in_article(slot) for slot, _ in blocks) else data
-    return "\n".join(text for slot, text in blocks if slot in wanted)
+    elements, constant = _left_out(stored)
+    main = main_blocks(page_blocks(page))
+    return "\n".join(
+        text
+        for slot, text in main
+        if elements.isdisjoint(hinted_elements(slot) or ()) and (in_article(slot) or slot not in constant)
+    )
 
 
 def url_host(url: Column) -> Column:
