@@ -261,7 +261,7 @@ def texts_of_host(pages):
     wrapper = wrappers.Wrapper()
     for page in pages:
         wrapper.add_page(page)
-    return [wrappers.main_text(page, wrapper.to_json()) for page in pages]
+    return [wrappers.main_text(page, wrapper.rules()) for page in pages]
 
 
 @pytest.mark.parametrize(
@@ -278,6 +278,14 @@ def test_names_around_the_main_text_do_not_reject_it(page):
     assert texts_of_host([page.format(i) for i in range(3)]) == [f"Long text {i}" for i in range(3)]
 
 
+@pytest.mark.parametrize("n", [2, 4, 5, 40])
+def test_template_text_is_what_different_pages_share(n):
+    page = "<body><div>Home</div><h1>Title {0}</h1><div><p>Text {0}</p></div><p>We use cookies</p>"
+    assert texts_of_host([page.format(i) for i in range(n)]) == [f"Title {i}\nText {i}" for i in range(n)]
+    copies = texts_of_host([page.format(1)] * n)
+    assert copies == ["Home\nTitle 1\nText 1\nWe use cookies"] * n
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     wrapper = wrappers.Wrapper()
     wrapper.add_page("<body><h2>a</h2><p>b</p><h2>c</h2><p>d</p><footer>e</footer>")

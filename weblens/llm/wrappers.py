@@ -3,15 +3,16 @@
 A page is read as a stream of slots: one for each block of text, named by the
 elements around it, such as ``html/body/article/p``. Streams of the same host are
 aligned one after the other. Slots that repeat become repeated groups, slots that
-one stream lacks become optional ones, and a slot whose text differs between
-pages holds data, while text that is the same on all pages belongs to the
-template. The result is one wrapper a host, without alternatives.
+one stream lacks become optional ones, and text that differs between pages is data,
+while text that stands at the same place beside different contents belongs to the
+template. Copies of a page count as one content. The result is one wrapper a host,
+without alternatives.
 
 Partial wrappers are inferred where the pages are and then aligned with each other
 in two rounds, so a host with most of the pages never meets in one task.
 
 The wrapper tells which slots hold the main text: those in an ``article`` or
-``main`` element, or, on a page without one, all slots in the body with data;
+``main`` element, or, on a page without one, all data in the body;
 never those in navigation, headers, footers, asides or forms. Class names only hint
 at notices, adverts and reader comments: an element named so is left out if it holds
 at most half of the text on the pages that have it.
@@ -24,6 +25,7 @@ parent or with the next element of their kind; repeated rows give equal answers.
 from __future__ import annotations
 
 import difflib
+import hashlib
 import html
 import itertools
 import json
@@ -66,8 +68,13 @@ OTHER_WORDS = frozenset(
 )
 #: First words of names that mark reader comments, which are often articles of their own.
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
-#: From so many pages on, equal text in a slot counts as part of the template.
-TEMPLATE_PAGES = 5
+#: Blocks by whose text copies of a page are recognised, the longest ones, so that a changed date does not matter.
+CONTENT_BLOCKS = 8
+#: Texts that a wrapper remembers for a place. One that stands there on more than a ninth of the pages is never lost.
+PLACE_TEXTS = 8
+#: Smallest digests of contents that are kept to count them; up to so many, the count is exact.
+CONTENT_DIGESTS = 16
+DIGEST_BITS = 48
 LONGEST_GROUP = 12
 MERGE_PARTS = 256
 
@@ -118,6 +125,31 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=DIGEST_BITS // 8).digest())
+
+
+def _distinct(smallest: list[int]) -> float:
+    """Number of distinct contents, estimated from the smallest digests."""
+    if len(smallest) < CONTENT_DIGESTS:
+        return len(smallest)
+    return (CONTENT_DIGESTS - 1) * 2**DIGEST_BITS / (smallest[-1] + 1)
+
+
+def _joined(a: list[int], b: list[int]) -> list[int]:
+    return a if a == b else sorted({*a, *b})[:CONTENT_DIGESTS]
+
+
+def placed(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """``(place, text)`` of each block: its slot and its number there, from the start or, if nearer, from the end."""
+    totals, seen, places = Counter(slot for slot, _ in blocks), Counter(), []
+    for slot, text in blocks:
+        before, after = seen[slot], totals[slot] - seen[slot] - 1
+        places.append((f"{slot} {before if before < after else -1 - after}", text))
+        seen[slot] += 1
+    return places
+
+
 def _shape(item: Item) -> object:
     return item[0] if isinstance(item[0], str) else tuple(map(_shape, item[0]))
 
@@ -179,21 +211,20 @@ def align(wrapper: list[Item], other: list[Item]) -> list[Item]:
 
 
 class Wrapper:
-    """The wrapper of the pages seen so far, with the pages and the constant text of each slot."""
+    """The wrapper of the pages seen so far, with the texts at each place."""
 
     def __init__(self) -> None:
         self.items: list[Item] | None = None
-        self.slots: dict[str, list] = {}  # slot: [pages, text if it is the same on all]
+        self.places: dict[str, list] = {}  # place: [contents, {digest of a text: [weight, contents]}]
         self.hinted: dict[str, list[int]] = {}  # element: [characters in it, characters of the pages that have it]
         self._seen: set[tuple[str, ...]] = set()
 
     def add_page(self, page: str | None) -> None:
         blocks = page_blocks(page)
-        texts: dict[str, str | None] = {}
-        for slot, text in blocks:
-            texts[slot] = text if slot not in texts else None
-        self._add_slots((slot, 1, text) for slot, text in texts.items())
         main = main_blocks(blocks)
+        longest = sorted({text for _, text in main}, key=lambda text: (-len(text), text))[:CONTENT_BLOCKS]
+        content = [_digest("\n".join(longest))]
+        self._add_places((place, content, [(_digest(text), 1, content)]) for place, text in placed(main))
         inside: Counter[str] = Counter()
         for slot, text in main:
             for element in hinted_elements(slot) or ():
@@ -206,11 +237,17 @@ class Wrapper:
             counts = [(slot, len(list(run))) for slot, run in itertools.groupby(slot for slot, _ in blocks)]
             self._align(fold_repeats([(slot, False, n > 1) for slot, n in counts]))
 
-    def _add_slots(self, slots: Iterable[tuple[str, int, str | None]]) -> None:
-        for slot, pages, text in slots:
-            known = self.slots.setdefault(slot, [0, text])
-            known[0] += pages
-            known[1] = known[1] if known[1] == text else None
+    def _add_places(self, places: Iterable[tuple[str, list[int], Iterable[tuple[int, int, list[int]]]]]) -> None:
+        for place, contents, texts in places:
+            known = self.places.setdefault(place, [[], {}])
+            known[0] = _joined(known[0], contents)
+            for text, weight, found in texts:
+                old = known[1].get(text, (0, []))
+                known[1][text] = (old[0] + weight, _joined(old[1], found))
+            if len(known[1]) > PLACE_TEXTS:
+                # Frequent texts outlast the others if all lose the weight of the first one too many.
+                less = sorted((weight for weight, _ in known[1].values()), reverse=True)[PLACE_TEXTS]
+                known[1] = {text: (w - less, found) for text, (w, found) in known[1].items() if w > less}
 
     def _add_hinted(self, elements: Iterable[tuple[str, int, int]]) -> None:
         for element, size, total in elements:
@@ -222,15 +259,32 @@ class Wrapper:
         self.items = items if self.items is None else align(self.items, items)
 
     def to_json(self) -> str:
-        slots, hinted = ([[name, *facts] for name, facts in sorted(known.items())] for known in (self.slots, self.hinted))
-        return json.dumps([self.items, slots, hinted])
+        places = [
+            [place, contents, [[text, *facts] for text, facts in sorted(texts.items())]]
+            for place, (contents, texts) in sorted(self.places.items())
+        ]
+        return json.dumps([self.items, places, [[name, *sizes] for name, sizes in sorted(self.hinted.items())]])
+
+    def template(self) -> dict[str, list[int]]:
+        """Digests of the texts of each slot that stand at one place on most of the different contents there."""
+        found: dict[str, set[int]] = {}
+        for place, (contents, texts) in self.places.items():
+            for text, (_, with_text) in texts.items():
+                if len(with_text) > 1 and 2 * _distinct(with_text) > _distinct(contents):
+                    found.setdefault(place.rsplit(" ", 1)[0], set()).add(text)
+        return {slot: sorted(texts) for slot, texts in sorted(found.items())}
+
+    def rules(self) -> str:
+        """What tells the main text of a page from the rest, in stored form."""
+        others = sorted(element for element, (size, total) in self.hinted.items() if 2 * size <= total)
+        return json.dumps([others, self.template()])
 
     def add_json(self, stored: str) -> None:
         def restored(item: list) -> Item:
             return (item[0] if isinstance(item[0], str) else tuple(map(restored, item[0])), item[1], item[2])
 
-        items, slots, hinted = json.loads(stored)
-        self._add_slots(slots)
+        items, places, hinted = json.loads(stored)
+        self._add_places(places)
         self._add_hinted(hinted)
         self._align([restored(item) for item in items])
 
@@ -283,21 +337,19 @@ def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
 
 
 @lru_cache(maxsize=256)
-def _left_out(stored: str) -> tuple[frozenset[str], frozenset[str]]:
-    """Elements of a stored wrapper that are not main text, and slots that hold the same text on all pages."""
-    _, slots, hinted = json.loads(stored)
-    constant = (slot for slot, pages, text in slots if text is not None and pages >= TEMPLATE_PAGES)
-    return frozenset(element for element, size, total in hinted if 2 * size <= total), frozenset(constant)
+def _left_out(rules: str) -> tuple[frozenset[str], dict[str, frozenset[int]]]:
+    others, template = json.loads(rules)
+    return frozenset(others), {slot: frozenset(texts) for slot, texts in template.items()}
 
 
-def main_text(page: str | None, stored: str) -> str:
-    """The main text of a page under the stored wrapper of its host, one line a block."""
-    elements, constant = _left_out(stored)
-    main = main_blocks(page_blocks(page))
+def main_text(page: str | None, rules: str) -> str:
+    """The main text of a page under the rules of its host's wrapper, one line a block."""
+    others, template = _left_out(rules)
     return "\n".join(
         text
-        for slot, text in main
-        if elements.isdisjoint(hinted_elements(slot) or ()) and (in_article(slot) or slot not in constant)
+        for slot, text in main_blocks(page_blocks(page))
+        if others.isdisjoint(hinted_elements(slot) or ())
+        and (in_article(slot) or slot not in template or _digest(text) not in template[slot])
     )
 
 
@@ -315,33 +367,41 @@ def _wrap_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(rows, columns=["host", "wrapper"])
 
 
-def _align_group(group: pd.DataFrame) -> pd.DataFrame:
+def _aligned(group: pd.DataFrame) -> Wrapper:
     wrapper = Wrapper()
     for stored in sorted(group["wrapper"]):
         wrapper.add_json(stored)
-    return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [wrapper.to_json()]})
+    return wrapper
+
+
+def _align_group(group: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [_aligned(group).to_json()]})
+
+
+def _rules_of_group(group: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"host": group["host"].iloc[:1], "rules": [_aligned(group).rules()]})
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (stored form) for all hosts of ``pages`` (url, html)."""
+def infer_rules(pages: DataFrame) -> DataFrame:
+    """``host`` and the ``rules`` of its wrapper for all hosts of ``pages`` (url, html)."""
     schema = "host string, wrapper string"
     partial = pages.select(url_host(F.col("url")).alias("host"), "html").mapInPandas(_wrap_pages, schema)
     part = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_PARTS))
     return (
         partial.groupBy("host", part).applyInPandas(_align_group, schema)
-        .groupBy("host").applyInPandas(_align_group, schema)
+        .groupBy("host").applyInPandas(_rules_of_group, "host string, rules string")
     )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html, others) as column ``row`` with its main ``text``."""
 
-    def texts(htmls: pd.Series, wrappers: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, w) for h, w in zip(htmls, wrappers, strict=True)], dtype=object)
+    def texts(htmls: pd.Series, rules: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, r) for h, r in zip(htmls, rules, strict=True)], dtype=object)
 
     rows = pages.select(F.struct("*").alias("row"), url_host(F.col("url")).alias("host"))
-    extracted = F.pandas_udf(texts, "string")(F.col("row.html"), F.col("wrapper"))
-    return rows.join(infer_wrappers(pages), "host").select("row", extracted.alias("text"))
+    extracted = F.pandas_udf(texts, "string")(F.col("row.html"), F.col("rules"))
+    return rows.join(infer_rules(pages), "host").select("row", extracted.alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
