@@ -286,6 +286,18 @@ def test_template_text_is_what_different_pages_share(n):
     assert copies == ["Home\nTitle 1\nText 1\nWe use cookies"] * n
 
 
+def test_lines_repeated_inside_articles_are_left_out():
+    # Made-up articles of different length, some with a notice in front.
+    pages, wanted = [], []
+    for i in range(12):
+        own = [f"Line {i} {k}" for k in range(1 + i % 4)]
+        notice = ["Sent in by a partner"] * (i % 3 == 0)
+        lines = notice + own + ["Share this story"]
+        pages.append("<body><article>" + "".join(f"<p>{line}</p>" for line in lines) + "</article>")
+        wanted.append("\n".join(own))
+    assert texts_of_host(pages) == wanted
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     wrapper = wrappers.Wrapper()
     wrapper.add_page("<body><h2>a</h2><p>b</p><h2>c</h2><p>d</p><footer>e</footer>")

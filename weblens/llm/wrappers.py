@@ -11,7 +11,7 @@ without alternatives.
 Partial wrappers are inferred where the pages are and then aligned with each other
 in two rounds, so a host with most of the pages never meets in one task.
 
-The wrapper tells which slots hold the main text: those in an ``article`` or
+The wrapper tells which blocks are the main text: the data in an ``article`` or
 ``main`` element, or, on a page without one, all data in the body;
 never those in navigation, headers, footers, asides or forms. Class names only hint
 at notices, adverts and reader comments: an element named so is left out if it holds
@@ -74,6 +74,8 @@ CONTENT_BLOCKS = 8
 PLACE_TEXTS = 8
 #: Smallest digests of contents that are kept to count them; up to so many, the count is exact.
 CONTENT_DIGESTS = 16
+#: A text belongs to the template if it stands at one place on this share of the different contents with its slot.
+TEMPLATE_SHARE = 0.25
 DIGEST_BITS = 48
 LONGEST_GROUP = 12
 MERGE_PARTS = 256
@@ -266,12 +268,14 @@ class Wrapper:
         return json.dumps([self.items, places, [[name, *sizes] for name, sizes in sorted(self.hinted.items())]])
 
     def template(self) -> dict[str, list[int]]:
-        """Digests of the texts of each slot that stand at one place on most of the different contents there."""
+        """Digests of the texts of each slot that stand at one place on many different contents."""
         found: dict[str, set[int]] = {}
-        for place, (contents, texts) in self.places.items():
-            for text, (_, with_text) in texts.items():
-                if len(with_text) > 1 and 2 * _distinct(with_text) > _distinct(contents):
-                    found.setdefault(place.rsplit(" ", 1)[0], set()).add(text)
+        for place, (_, texts) in self.places.items():
+            slot = place.rsplit(" ", 1)[0]
+            # Every page with the slot has a last block there.
+            least = max(2, TEMPLATE_SHARE * _distinct(self.places[f"{slot} -1"][0]))
+            if common := {text for text, (_, contents) in texts.items() if _distinct(contents) >= least}:
+                found.setdefault(slot, set()).update(common)
         return {slot: sorted(texts) for slot, texts in sorted(found.items())}
 
     def rules(self) -> str:
@@ -349,7 +353,7 @@ def main_text(page: str | None, rules: str) -> str:
         text
         for slot, text in main_blocks(page_blocks(page))
         if others.isdisjoint(hinted_elements(slot) or ())
-        and (in_article(slot) or slot not in template or _digest(text) not in template[slot])
+        and (slot not in template or _digest(text) not in template[slot])
     )
 
 
