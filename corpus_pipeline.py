@@ -36,8 +36,12 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their virtual slot and shard."""
-    return sharding.shard_documents(docs)
+    """All documents with their virtual slot, shard and ``mixed_order``, each shard saved in the mixed order.
+
+    A shard can fill several files; their names follow the order too.
+    """
+    placed = sharding.shard_documents(docs.select("*", mixing.stored_order().alias("mixed_order")))
+    return placed.repartitionByRange("shard", "mixed_order").sortWithinPartitions("shard", "mixed_order")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from weblens.llm import (
     decontaminate,
     licenses,
@@ -220,6 +221,20 @@ def test_mixing_keeps_all_rows(spark, rows, tables):
     assert Counter(r.doc_id for r in mixed) == Counter(r[0] for r in rows)
 
 
+def test_shards_keep_the_mixed_order(spark, tmp_path):
+    # The second of three files is by far the largest, so it is read first.
+    sizes = [1] * 40 + [3000] * 40 + [1] * 40
+    rows = [(i, prose(i, n), None, "s", None, "r", 1) for i, n in enumerate(sizes)]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), DOCUMENTS).write.parquet(f"{tmp_path}/mixed")
+    docs = spark.read.parquet(f"{tmp_path}/mixed")
+    assert [r.doc_id for r in docs.select("doc_id").collect()] != list(range(120))
+    corpus_pipeline.sharded(spark, docs, "").write.parquet(f"{tmp_path}/shards")
+    stored = spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "shard", "mixed_order", mixing.stored_order().alias("at"))
+    found = stored.collect()
+    assert [r.doc_id for r in sorted(found, key=lambda r: r.mixed_order)] == list(range(120))
+    assert [(r.shard, r.doc_id) for r in sorted(found, key=lambda r: r["at"])] == sorted((r.shard, r.doc_id) for r in found)
+
+
 def test_archive_round_trip(spark, tmp_path):
     # Made-up pages; two share a payload, one has no html, one row stands twice.
     pages = [(1, "http://a/", "<p>é</p>"), (5, "http://b/", "<p>é</p>"), (2, None, None), (3, "u", "x"), (3, "u", "x")]

@@ -159,6 +159,21 @@ def in_mixed_order(documents: DataFrame, weights: Mapping[str | None, float]) ->
     return mixed.repartitionByRange("mix_slot", "key").sortWithinPartitions("mix_slot", "key").select("row.*")
 
 
+def stored_order() -> Column:
+    """Place of a row in the order in which its Parquet table was saved.
+
+    Spark reads large files first, so rows come back in another order. The
+    column can be taken only from a table as ``spark.read.parquet`` returns it.
+    """
+    name = F.col("_metadata.file_name")
+    return F.struct(
+        F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("part"),
+        # A task that writes several files numbers them.
+        F.regexp_extract(name, r"-c(\d+)\.", 1).try_cast("int").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mix of all sources, weighted by the square root of their sizes."""
     documents = read_table(spark, tables_dir, "documents")
