@@ -339,6 +339,21 @@ def test_license_families_on_unseen_sentences(spark):
     assert key_words.where(~key_words["text"].rlike(licenses.KEY_WORDS)).count() == 0
 
 
+def test_short_license_notices_are_found(spark):
+    # Made-up notices around real licence names; none is among the known notices.
+    texts = {
+        "Content is available under CC BY-SA 4.0.": "CC-BY-SA",
+        "Creative Commons Attribution 4.0 International": "CC-BY",
+        "Released under Apache 2.0.": "Apache-2.0",
+        "Source code: MIT": "MIT",
+        "Files are covered by the Mozilla Public License 2.0": "MPL-2.0",
+        "This text is in the public domain": "public-domain",
+    }
+    assert not set(texts) & {notice for notices in licenses.NOTICES.values() for notice in notices}
+    frame = spark.createDataFrame([*enumerate(texts), (9, "Er kam mit dem Zug.")], "doc_id bigint, text string")
+    assert {r.text: r.family for r in licenses.find_licenses(frame).collect()} == texts
+
+
 def test_edited_trees_count_like_a_new_text():
     ranks = {bytes([b]): b for b in range(256)} | {b"th": 256, b"the": 257, b" the": 258, b"er": 259}
     trees = token_counts.TokenTrees(ranks)

@@ -9,8 +9,7 @@ on notices in surroundings that the first has not seen, many of them cut off aft
 a few words, so that some can't be told apart. A prediction is confirmed if most of the
 word pairs of one notice of the family stand in the paragraph.
 
-Every notice contains one of a few key words, so only paragraphs with one of them
-are scored. Scoring and training use DataFrame functions and Spark ML alone. The
+Only paragraphs with the name of a licence family or a customary phrase are scored. Scoring and training use DataFrame functions and Spark ML alone. The
 training sentences are built from the notices below and do not depend on the
 documents.
 
@@ -34,20 +33,35 @@ UNKNOWN = "unknown"
 
 #: Names of each licence family.
 NAMES = {
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license"],
-    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 license", "Apache 2.0"],
+    "MIT": ["MIT License", "MIT"],
     "GPL": ["GNU General Public License, version 3", "GPL version 3 license", "GNU GPL v2 license"],
     "LGPL": ["GNU Lesser General Public License, version 2.1", "LGPL version 3 license"],
     "AGPL": ["GNU Affero General Public License, version 3", "AGPL version 3 license"],
     "BSD": ["BSD 3-Clause License", "BSD license"],
-    "MPL-2.0": ["Mozilla Public License, v. 2.0", "MPL 2.0 license"],
-    "CC-BY": ["CC BY 4.0 license", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0 license", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC": ["CC BY-NC 4.0 license", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "MPL 2.0 license", "MPL 2.0"],
+    "CC-BY": ["CC BY 4.0 license", "CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA": [
+        "CC BY-SA 4.0 license",
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-NC": [
+        "CC BY-NC 4.0 license",
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International License",
+    ],
     "CC0": ["CC0 1.0 license"],
 }
 #: Phrases that put a work under a licence.
-GRANTS = ["Licensed under {}.", "Released under the {}.", "Distributed under the {}.", "This work is licensed under a {}."]
+GRANTS = [
+    "Licensed under {}.",
+    "Released under the {}.",
+    "Distributed under the {}.",
+    "This work is licensed under a {}.",
+    "Covered by the {}.",
+    "Code: {}",
+]
 
 #: Customary notices that do not follow these phrases.
 OWN_NOTICES = {
@@ -58,11 +72,12 @@ OWN_NOTICES = {
     ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "CC0": ["The author has waived all copyright and related rights to this work."],
+    "public-domain": ["This work is in the public domain.", "Dedicated to the public domain.", "Public domain."],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved."],
 }
 NOTICES = {
     family: [grant.format(name) for name in NAMES.get(family, []) for grant in GRANTS] + OWN_NOTICES.get(family, [])
-    for family in [*NAMES, "proprietary"]
+    for family in [*NAMES, "public-domain", "proprietary"]
 }
 
 #: Sentences with key words that grant nothing.
@@ -83,10 +98,11 @@ NO_NOTICES = [
     "The new license terms were criticised by users.",
 ]
 
-#: Each notice contains at least one of these.
+#: Names of all families and customary phrases. MIT counts in capitals only, as "mit" is a common German word.
 KEY_WORDS = (
-    r"(?i)licen[cs]|copyright|all rights reserved|\b[al]?gpl|\bcc0|permission is hereby granted|"
-    r"redistribut"
+    r"\bMIT\b|(?i:licen[cs]|copyright|copyleft|\(c\)|©|rights reserved|\b[al]?gpl|\bgnu\b|general public|free software|"
+    r"\bapache\b|\bbsd\b|\bmpl\b|mozilla public|creative[ -]commons|\bcc[ -]?(?:0|zero|by)\b|public[ -]domain|"
+    r"waived all|permission is hereby granted|redistribut)"
 )
 
 #: Surroundings of training sentences. The second half is left for calibration.
