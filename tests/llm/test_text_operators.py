@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from weblens.llm import (
@@ -246,6 +247,28 @@ def test_archive_round_trip(spark, tmp_path):
     assert "WARC-Refers-To: <urn:page:5>" in headers["1"] and set(headers) == {"1", "3"}
 
 
+def test_records_can_be_read_in_a_row(spark, tmp_path):
+    # Made-up pages; three share a payload, which holds an empty line as between headers and block.
+    same = "<p>é</p>\r\n\r\nWARC/1.1"
+    pages = [(1, "http://a/", same), (2, "http://b/", same), (3, "http://c/", same), (4, None, None), (None, "d", "x")]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    frame.write.parquet(f"{tmp_path}/pages.parquet")
+    warc.write_archive(frame, f"{tmp_path}/archive")
+    rebuilt = warc.read_records(spark, f"{tmp_path}/archive").select(warc.record_bytes(F.col("header"), F.col("payload")))
+    file, blocks = b"".join(bytes(r[0]) for r in rebuilt.collect()), []
+    while file:
+        head, file = file.split(b"\r\n\r\n", 1)
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        size = int(fields["Content-Length"])
+        blocks.append((fields["WARC-Type"], file[:size].decode()))
+        assert head.startswith(b"WARC/1.1") and file[size : size + 4] == b"\r\n\r\n"
+        file = file[size + 4 :]
+    assert Counter(blocks) == Counter([("response", same), ("revisit", ""), ("revisit", ""), ("response", ""), ("response", "x")])
+    told = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    size = len(same.encode())
+    assert told[3] == (size, "response", None) and told[1] == told[2] == (size, "revisit", 3) and told[4][0] == 0
+
+
 def test_quality_rules_find_junk_and_keep_prose(spark):
     # Made-up junk: shouting, and words with symbols attached.
     good = [(i, prose(i, 120)) for i in range(60)]

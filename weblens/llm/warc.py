@@ -52,7 +52,8 @@ def _header(page_id: Column, url: Column, kind: Column, refers_to: Column, sha1:
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(sha1))),
         F.when(kind == "revisit", line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), refers_to, F.lit(">"))))
         .otherwise(F.lit("")),
-        line("Content-Length", n_bytes),
+        # A revisit has no block of its own.
+        line("Content-Length", F.when(kind == "revisit", 0).otherwise(n_bytes)),
     )
 
 
@@ -99,38 +100,52 @@ def _record_id(name: str) -> Column:
     return F.regexp_extract(_header_value(name), "^<urn:page:(.*)>$", 1).try_cast("long")
 
 
-def read_records(spark: SparkSession, path: str, payload: Column | None = None) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``header`` and ``payload`` of every record stored under ``path``.
 
-    A stored payload that does not match its digest raises an error. Where
-    ``payload`` is given, this expression of the payload takes its place, so
-    that checks of an archive need not copy the bytes to every record.
+    A stored payload that does not match its digest raises an error.
     """
     checked = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "digest"))
     )
     payloads = spark.read.parquet(f"{path}/payloads").select("digest", checked.alias("payload"))
-    if payload is not None:
-        payloads = payloads.select("digest", payload.alias("payload"))
     return spark.read.parquet(f"{path}/records").join(payloads, "digest").select("header", "payload")
 
 
 def record_bytes(header: Column, payload: Column) -> Column:
     """A record as it stands in a WARC file; a revisit has no block of its own."""
-    block = F.when(F.contains(header, F.lit("WARC-Type: revisit" + CRLF)), F.lit(b"")).otherwise(payload)
+    revisit = F.startswith(header, F.lit(f"WARC/1.1{CRLF}WARC-Type: revisit{CRLF}"))
+    block = F.when(revisit, F.lit(b"")).otherwise(payload)
     return F.concat(F.encode(F.concat(header, F.lit(CRLF)), "UTF-8"), block, F.lit(b"\r\n\r\n"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, read the archive back, and tell for each page what its record holds."""
+    """Archive all pages, rebuild every record from the archive, and tell for each page what its record holds.
+
+    A revisit has the size of the payload that it refers to.
+    """
     path = fresh_folder(spark, "web-archive")
     write_archive(read_table(spark, tables_dir, "pages"), path)
-    payload = F.col("payload")
-    facts = F.struct(F.octet_length(payload).cast("long").alias("n_bytes"), base32(F.sha1(payload)).alias("digest"))
-    return read_records(spark, path, facts).select(
+    rebuilt = read_records(spark, path).select(
+        record_bytes(F.col("header"), F.col("payload")).alias("record"),
+        F.octet_length("payload").cast("long").alias("n_bytes"),
+    )
+    head = F.substring_index(F.col("record").cast("string"), CRLF * 2, 1)
+    parts = rebuilt.select("record", "n_bytes", F.concat(head, F.lit(CRLF)).alias("header"))
+    length = _header_value("Content-Length").cast("int")
+    start = F.octet_length("header") + 3
+    block = F.substring("record", start, length)
+    is_revisit = _header_value("WARC-Type") == "revisit"
+    own_digest = F.concat(F.lit("sha1:"), base32(F.sha1(block)))
+    stated_digest = _header_value("WARC-Payload-Digest")
+    whole = (F.octet_length("record") == start - 1 + length + 4) & (is_revisit | (own_digest == stated_digest))
+    digest = F.when(whole, F.substring_index(stated_digest, ":", -1)).otherwise(
+        F.raise_error(F.concat_ws(" ", F.lit("damaged record"), _header_value("WARC-Record-ID")))
+    )
+    return parts.select(
         _record_id("WARC-Record-ID").alias("page_id"),
-        F.col("payload.n_bytes").alias("payload_bytes"),
-        F.col("payload.digest").alias("payload_digest"),
+        F.when(is_revisit, F.col("n_bytes")).otherwise(F.octet_length(block).cast("long")).alias("payload_bytes"),
+        digest.alias("payload_digest"),
         _header_value("WARC-Type").alias("record_type"),
         _record_id("WARC-Refers-To").alias("refers_to"),
         _header_value("WARC-Target-URI").alias("target_uri"),
