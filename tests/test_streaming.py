@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from tests.conftest import pages_frame
 from tests.fixtures import BAD, EDGE, SAMPLE
@@ -12,60 +15,84 @@ from weblens.operators import reports as rep
 from weblens.plans import ingest, store
 from weblens.streaming import ingest as singest
 from weblens.streaming import reports as sreports
-from weblens.streaming import sinks
+from weblens.streaming import sinks, visits
+from weblens.streaming.lines import ChosenLines
 from weblens.streaming.sources import LOG_SCHEMA, read_log_stream
 
 LINES = EDGE + [SAMPLE] + BAD
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def deliveries(spark):
-    """Rows in three deliveries; lines 1-4 arrive again in the third, and one line arrives twice in the first."""
+    """Rows in four deliveries, made up so that every way of replacing a copy occurs.
+
+    Lines 1-4 arrive again later, and one line twice in the first delivery. In the third,
+    copies with other texts have the same arrival time as those counted before and win or
+    lose by their text; the fourth brings copies with an earlier arrival time.
+    """
     t0 = dt.datetime(2024, 5, 1, 10)
     rows = [("t/access.log-2021040706", i + 1, v, t0 + dt.timedelta(minutes=i)) for i, v in enumerate(LINES)]
+    unstamped = [("t/access.log", 1, EDGE[1], None), ("t/access.log", 2, "cut off", None)]
     first, second = rows[:8], rows[8:]
     third = [(f, n, v, t + dt.timedelta(hours=1)) for f, n, v, t in rows[:4]]
-    return [first + [first[0]], second, third]
-
-
-def run_stream(spark, tmp_path, build, start_fn):
-    landing = str(tmp_path / "landing")
-    batches = deliveries(spark)
-    queries_run = 0
-    for part in ([0, 1], [2]):
+    third += [(f, n, "!" + v.replace("/brewing", "/green-tea/"), t) for f, n, v, t in rows[4:9]]
+    third += [(f, n, "~" + v, t) for f, n, v, t in rows[9:11]]
+    early = dt.timedelta(minutes=30)
+    fourth = [(*rows[0][:2], "too short", t0 - early), (*rows[10][:2], EDGE[0], t0 - early)]
+    fourth += [("t/access.log", 1, EDGE[4], t0), ("t/access.log", 2, EDGE[3], t0)]
+    return [first + [first[0]] + unstamped, second, third, fourth]
+
+
+def run_stream(spark, tmp_path, start):
+    """Two micro-batches in one run of the query, then one in each of two more."""
+    landing, batches = str(tmp_path / "landing"), deliveries(spark)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for part in ([0, 1], [2], [3]):
         for b in part:
             spark.createDataFrame(batches[b], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        q = start_fn(build(read_log_stream(spark, landing, max_files_per_trigger=1)))
-        q.awaitTermination()
-        q.stop()
-        queries_run += 1
-    return queries_run
+        query = start(read_log_stream(spark, landing, max_files_per_trigger=1), out, checkpoint, AVAILABLE_NOW)
+        query.awaitTermination()
+        query.stop()
+    return out
 
 
 def batch_log(spark):
     return spark.createDataFrame([r for b in deliveries(spark) for r in b], LOG_SCHEMA)
 
 
+def rows_of(frame):
+    return sorted((tuple(r) for r in frame.collect()), key=repr)
+
+
 def test_streaming_reports_equal_batch_reports(spark, tmp_path):
-    log = batch_log(spark)
-    recs = rec.records(log)
-    pages = pages_frame(spark)
+    recs, pages = rec.records(batch_log(spark)), pages_frame(spark)
     cases = [
-        (sreports.hourly_requests, rep.hourly_requests(recs), ["hour_key"]),
-        (lambda s: sreports.page_views(s, pages), rep.page_views(recs, pages), ["request"]),
-        (lambda s: sreports.unique_ips_per_page(s, pages), rep.unique_ips(recs, pages), ["request"]),
-        (sreports.referer_domains, rep.referer_domains(recs), ["referer_domain"]),
-        (sreports.user_agents, rep.user_agents(recs), ["http_user_agent"]),
+        (sreports.hourly_requests(), rep.hourly_requests(recs)),
+        (sreports.page_views(pages), rep.page_views(recs, pages)),
+        (sreports.unique_ips_per_page(pages), rep.unique_ips(recs, pages)),
+        (sreports.referer_domains(), rep.referer_domains(recs)),
+        (sreports.user_agents(), rep.user_agents(recs)),
     ]
-    for i, (build, expected, keys) in enumerate(cases):
-        out, ck = str(tmp_path / f"out{i}"), str(tmp_path / f"ck{i}")
-        run_stream(spark, tmp_path / f"s{i}", build,
-                   lambda df: sinks.start_updates(df, out, ck, {"availableNow": True}))
-        got = sorted(tuple(r) for r in sinks.latest(spark, out, keys).collect())
-        assert got == sorted(tuple(r) for r in expected.collect())
+    for i, (report, expected) in enumerate(cases):
+        out = run_stream(spark, tmp_path / f"s{i}", lambda s, *to, report=report: sreports.start_report(s, report, *to))
+        assert rows_of(sreports.current(spark, report, out)) == rows_of(expected)
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    lines = ChosenLines(str(tmp_path / "lines"))
+    parts = [spark.createDataFrame(rows, LOG_SCHEMA) for rows in deliveries(spark)]
+    before = [rows_of(lines.changes(part, i)) for i, part in enumerate(parts)]
+    assert [rows_of(lines.changes(part, i)) for i, part in enumerate(parts)] == before
+    net = Counter()
+    for rows in before:
+        for *line, sign in rows:
+            net[tuple(line)] += sign
+    assert sorted((line for line, n in net.items() if n), key=repr) == rows_of(rec.distinct_lines(batch_log(spark)))
+    assert set(net.values()) == {0, 1}
 
 
 def test_error_alerts_are_withdrawn(spark, tmp_path):
-    # Hour 06 on 18 Sep starts with errors only, then successes bring its rate down.
+    # One hour starts with errors only, then successes bring its rate down.
     rows = []
     for i in range(4):
         rows.append(("t/f", i + 1, f'1.1.1.{i} - - [07/Apr/2021:06:00:0{i} +0000] "GET / HTTP/1.1" 500 1 "-" "x"',
@@ -73,63 +100,52 @@ def test_error_alerts_are_withdrawn(spark, tmp_path):
     later = [("t/f", 10 + i, f'2.2.2.{i} - - [07/Apr/2021:06:10:00 +0000] "GET / HTTP/1.1" 200 1 "-" "x"',
               dt.datetime(2024, 5, 1, 11)) for i in range(100)]
     landing, out, ck = str(tmp_path / "l"), str(tmp_path / "o"), str(tmp_path / "c")
+    report = sreports.error_alerts(rate=0.05, minimum=3)
     for chunk in (rows, later):
         spark.createDataFrame(chunk, LOG_SCHEMA).write.mode("append").parquet(landing)
-        q = sinks.start_updates(sreports.error_alerts(read_log_stream(spark, landing), rate=0.05, minimum=3),
-                                out, ck, {"availableNow": True})
-        q.awaitTermination()
-        first = sinks.latest(spark, out, ["hour_key"]).collect()
-        if chunk is rows:
-            assert first[0].alert is True
-    final = sinks.latest(spark, out, ["hour_key"]).collect()
-    assert final[0].requests == 104 and final[0].alert is False
+        sreports.start_report(read_log_stream(spark, landing), report, out, ck, AVAILABLE_NOW).awaitTermination()
+        alerts = rows_of(sreports.current(spark, report, out))
+        assert alerts == ([("2021040706", 4, 1.0)] if chunk is rows else [])
 
 
 def test_quarantine_stream_equals_batch_quarantine(spark, tmp_path):
-    out, ck = str(tmp_path / "q"), str(tmp_path / "qc")
-
-    def start(df):
-        return (sreports.quarantine(df).writeStream.format("parquet").option("path", out)
-                .option("checkpointLocation", ck).trigger(availableNow=True).start())
-
-    run_stream(spark, tmp_path, lambda s: s, start)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    want = sorted(tuple(r) for r in quality.quarantine(batch_log(spark)).collect())
-    assert got == want and len(got) == 6
+    out = run_stream(spark, tmp_path, sreports.start_quarantine)
+    got = rows_of(sinks.standing_rows(spark, out + "/quarantine"))
+    assert got == rows_of(quality.quarantine(batch_log(spark))) and len(got) > 4
 
 
 def test_incremental_ingest_equals_full_load(spark, tmp_path):
-    recs_path, q_path, ck = str(tmp_path / "r"), str(tmp_path / "q"), str(tmp_path / "c")
-    run_stream(spark, tmp_path, lambda s: s,
-               lambda df: singest.start_incremental_ingest(df, recs_path, q_path, ck, {"availableNow": True}))
+    out = run_stream(spark, tmp_path, singest.start_incremental_ingest)
     full_r, full_q = str(tmp_path / "fr"), str(tmp_path / "fq")
     ingest.ingest_access_log(batch_log(spark), full_r, full_q)
-    for inc, full in ((recs_path, full_r), (q_path, full_q)):
-        got = sorted(tuple(r) for r in singest.read_table(spark, inc).collect())
-        want = sorted(tuple(r) for r in spark.read.parquet(full).collect())
-        assert got == want
+    for name, full in (("records", full_r), ("quarantine", full_q)):
+        assert rows_of(sinks.standing_rows(spark, f"{out}/{name}")) == rows_of(spark.read.parquet(full))
     # Loading again leaves the tables unchanged.
-    before = sorted(tuple(r) for r in spark.read.parquet(full_r).collect())
+    before = rows_of(spark.read.parquet(full_r))
     ingest.ingest_access_log(batch_log(spark), full_r, full_q)
-    assert sorted(tuple(r) for r in spark.read.parquet(full_r).collect()) == before
-    assert spark.read.parquet(full_q).count() == 6
+    assert rows_of(spark.read.parquet(full_r)) == before
 
 
-def test_closed_sessions_are_emitted_once(spark, tmp_path):
-    out, ck = str(tmp_path / "s"), str(tmp_path / "sc")
-
-    def start(df):
-        return (sreports.closed_sessions(df, lateness="1 hour").writeStream.format("parquet")
-                .outputMode("append").option("path", out).option("checkpointLocation", ck)
-                .trigger(availableNow=True).start())
-
-    run_stream(spark, tmp_path, lambda s: s, start)
-    rows = [tuple(r) for r in spark.read.parquet(out).collect()]
-    keys = [(r[0], r[1]) for r in rows]
-    assert len(keys) == len(set(keys)) and rows
-    # Every emitted visit is exactly a visit of the batch job.
-    batch = {tuple(r) for r in sessions.sessions(rec.records(batch_log(spark))).collect()}
-    assert set(rows) <= batch
+def test_every_dated_record_is_in_a_visit_or_late(spark, tmp_path):
+    out = run_stream(
+        spark, tmp_path, lambda s, *to: visits.start_visits(s, *to, lateness=dt.timedelta(hours=1))
+    )
+    closed, still_open = rows_of(visits.closed_visits(spark, out)), rows_of(visits.open_visits(spark, out))
+    late = visits.late_records(spark, out)
+    assert closed and still_open and late.count()
+    keys = [r[:2] for r in closed + still_open]
+    assert len(keys) == len(set(keys))
+    dated = sessions.page_records(rec.records(batch_log(spark))).count()
+    # A copy that was counted in a closed visit and replaced later is in the late table with sign -1.
+    assert sum(r[3] for r in closed + still_open) + late.agg(F.sum("sign")).first()[0] == dated
+
+
+def test_visits_without_late_lines_equal_the_batch_job(spark, tmp_path):
+    out = run_stream(
+        spark, tmp_path, lambda s, *to: visits.start_visits(s, *to, lateness=dt.timedelta(days=30))
+    )
+    assert visits.late_records(spark, out).isEmpty() and visits.closed_visits(spark, out).isEmpty()
+    assert rows_of(visits.open_visits(spark, out)) == rows_of(sessions.sessions(rec.records(batch_log(spark))))
 
 
 def test_reports_of_one_run_do_not_replace_each_other(spark):
@@ -192,5 +208,5 @@ def test_streaming_command_line_once(spark, tmp_path):
         stderr=subprocess.DEVNULL,
     )
     assert code == 0
-    got = sorted(tuple(r) for r in sinks.latest(spark, out, ["hour_key"]).collect())
-    assert got == sorted(tuple(r) for r in rep.hourly_requests(rec.records(batch_log(spark))).collect())
+    got = rows_of(sreports.current(spark, sreports.hourly_requests(), out))
+    assert got == rows_of(rep.hourly_requests(rec.records(batch_log(spark))))

@@ -28,8 +28,8 @@ GAP_SECONDS = 1800
 EXIT = "(exit)"
 
 
-def page_records(recs: DataFrame) -> DataFrame:
-    """Dated records narrowed to what visits need, with ``_page``: a successful non-asset request."""
+def page_records(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dated records narrowed to what visits need and ``keep``, with ``_page``: a successful non-asset request."""
     out = rec.with_event_time(recs).where(F.col("event_time").isNotNull())
     return out.select(
         "remote_addr",
@@ -38,9 +38,25 @@ def page_records(recs: DataFrame) -> DataFrame:
         "line_no",
         "request",
         lf.is_page_request(F.col("is_valid"), F.col("request")).alias("_page"),
+        *keep,
     )
 
 
+def with_session_start(seconds: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Add ``session_start`` to rows of one address and second each."""
+    order = Window.partitionBy("remote_addr").orderBy("event_time")
+    gap = F.timestamp_diff("SECOND", F.lag("event_time").over(order), F.col("event_time"))
+    starts = seconds.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), F.col("event_time")))
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.withColumn("session_start", F.max("_start").over(running)).drop("_start")
+
+
+def with_session_end(seconds: DataFrame) -> DataFrame:
+    """Add ``session_end``, the last second of each row's visit."""
+    visit = Window.partitionBy("remote_addr", "session_start")
+    return seconds.withColumn("session_end", F.max("event_time").over(visit))
+
+
 def timeline(recs: DataFrame, gap_seconds: int = GAP_SECONDS, pages: DataFrame | None = None) -> DataFrame:
     """One row per (remote_addr, event_time second) with its session; read by every visit view.
 
@@ -61,11 +77,7 @@ def timeline(recs: DataFrame, gap_seconds: int = GAP_SECONDS, pages: DataFrame |
         F.min(page_key).alias("first_page"),
         F.max(page_key).alias("last_page"),
     )
-    order = Window.partitionBy("remote_addr").orderBy("event_time")
-    gap = F.timestamp_diff("SECOND", F.lag("event_time").over(order), F.col("event_time"))
-    starts = seconds.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), F.col("event_time")))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return reused(starts.withColumn("session_start", F.max("_start").over(running)).drop("_start"))
+    return reused(with_session_start(seconds, gap_seconds))
 
 
 def session_table(tl: DataFrame) -> DataFrame:

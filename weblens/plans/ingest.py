@@ -62,10 +62,10 @@ def typed_records(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
+def quarantined(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rejected rows of ``records.parse_lines(..., keep=('value',))`` output with their reason."""
     return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "source_file", "line_no", "value", F.col("reject_reason").alias("reason")
+        "source_file", "line_no", "value", F.col("reject_reason").alias("reason"), *extra
     )
 
 

@@ -1,51 +1,28 @@
-"""Incremental ingest: append newly arrived lines to the record and quarantine tables.
+"""Incremental ingest: add newly arrived lines to the record and quarantine tables.
 
-The stream deduplicates repeated deliveries (also across batches and
-restarts) and, per micro-batch, writes the batch's accepted records and
-rejected lines as folder ``batch=<id>`` of the two tables. A batch replayed
-after a failure rewrites its own folders, so the tables hold every distinct
-line exactly once whatever the batch boundaries, stops and restarts.
+Each micro-batch adds its accepted records and rejected lines to one table each. Where an
+earlier copy of a stored line arrives later, the stored row is taken back and the new
+one added, possibly in the other table. So both tables equal those of a full load
+whatever the batch boundaries, stops and restarts; read them with ``sinks.standing_rows``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from weblens.operators import records as rec
 from weblens.plans.ingest import STORED_EXTRA_COLUMNS, quarantined, typed_records
-from weblens.streaming.sources import first_deliveries
-
-
-class IngestBatch:
-    """``foreachBatch`` function writing one batch to both tables."""
-
-    def __init__(self, records_path: str, quarantine_path: str):
-        self.records_path = records_path.rstrip("/")
-        self.quarantine_path = quarantine_path.rstrip("/")
-
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = rec.parse_lines(lines, keep=("value",)).persist()
-        try:
-            typed = typed_records(parsed, tuple(STORED_EXTRA_COLUMNS))
-            typed.write.mode("overwrite").parquet(f"{self.records_path}/batch={batch_id}")
-            quarantined(parsed).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
-
-
-def start_incremental_ingest(
-    stream: DataFrame, records_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
-):
-    """Start the ingest query; returns the ``StreamingQuery``."""
-    return (
-        first_deliveries(stream)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(IngestBatch(records_path, quarantine_path))
-        .trigger(**(trigger or {"processingTime": "1 minute"}))
-        .start()
-    )
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """An ingested table (all batches) without the batch column."""
-    return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/batch=*").drop("batch")
+from weblens.streaming import sinks
+from weblens.streaming.lines import ChosenLines
+
+
+def start_incremental_ingest(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start the ingest into ``path``/records and ``path``/quarantine; returns the ``StreamingQuery``."""
+    lines = ChosenLines(f"{path}/lines")
+
+    def ingest(rows: DataFrame, batch_id: int) -> None:
+        parsed = rec.parse_lines(lines.changes(rows, batch_id), keep=("value", "sign"))
+        sinks.write_batch(typed_records(parsed, (*STORED_EXTRA_COLUMNS, "sign")), f"{path}/records", batch_id)
+        sinks.write_batch(quarantined(parsed, ("sign",)), f"{path}/quarantine", batch_id)
+
+    return sinks.start_batches(stream, ingest, checkpoint, trigger)

@@ -1,140 +1,128 @@
-"""Continuously maintained KPI reports from the arriving log.
-
-Each function turns the raw log stream into a streaming aggregation whose
-final state, once every row has arrived, equals the batch report; start it
-with ``sinks.start_updates``. Late lines (even days late) still count, since
-the reports are keyed by the time written in the line and keep no
-event-time watermark; intermediate results only grow towards the final ones,
-except the alerts, which are re-evaluated as counts change.
+"""Continuously maintained KPI reports and quarantine of the arriving log.
+
+Each report adds up, for every micro-batch, what the batch changes: its new lines count
+1, copies that gave way to an earlier one count -1. The sum over all batches is the report,
+and once every row has arrived it equals the batch job. Late lines count like all
+others, however late: the reports are keyed by what is written in the line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
 from weblens.operators import records as rec
-from weblens.streaming.sources import first_deliveries
+from weblens.plans.ingest import quarantined
+from weblens.streaming import sinks
+from weblens.streaming.lines import ChosenLines
+
+ERROR_RATE = 0.05
+LEAST_REQUESTS = 100
+
 
-COUNT_NAME = "requests"
+def _same(rows: DataFrame) -> DataFrame:
+    return rows
 
 
-def stream_records(stream: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted records of the first delivery of each line."""
-    parsed = rec.parse_lines(first_deliveries(stream), keep=keep)
-    return parsed.where(F.col("reject_reason").isNull())
+@dataclass(frozen=True)
+class StreamReport:
+    """A report as signed counts: what a record counts for, and what follows from the sums."""
 
+    #: From accepted records with their ``sign`` to the rows that are added up.
+    counted: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    #: Names of the sums and what each row adds; a key is listed while the first one is positive.
+    sums: dict[str, Column]
+    result: Callable[[DataFrame], DataFrame] = _same
 
-def _tracked(recs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Tracked-page filter against a static page table (IN-list or stream-static semi-join)."""
-    return rec.on_tracked_pages(recs, pages)
 
+def _with_hours(recs: DataFrame) -> DataFrame:
+    return rec.with_hour_key(recs).where(F.col("hour_key").isNotNull())
 
-def hourly_requests(stream: DataFrame) -> DataFrame:
-    """Requests per calendar hour (``hour_key, requests``)."""
-    timed = stream_records(stream).select(lf.event_time(F.col("time_local")).alias("event_time"))
-    hours = timed.where(F.col("event_time").isNotNull()).select(lf.hour_key(F.col("event_time")).alias("hour_key"))
-    return hours.groupBy("hour_key").agg(F.count(F.lit(1)).alias("requests"))
 
+def hourly_requests() -> StreamReport:
+    """Requests per calendar hour."""
+    return StreamReport(_with_hours, ("hour_key",), {"requests": F.col("sign")})
 
-def page_views(stream: DataFrame, pages: DataFrame) -> DataFrame:
-    """Successful views per tracked page (``request, views``)."""
-    visits = _tracked(rec.successful(stream_records(stream)), pages)
-    return visits.groupBy("request").agg(F.count(F.lit(1)).alias("views"))
+
+def page_views(pages: DataFrame) -> StreamReport:
+    """Successful views per tracked page."""
+    return StreamReport(
+        lambda recs: rec.on_tracked_pages(rec.successful(recs), pages), ("request",), {"views": F.col("sign")}
+    )
 
 
-def unique_ips_per_page(stream: DataFrame, pages: DataFrame) -> DataFrame:
-    """Distinct addresses per tracked page (``request, unique_ips``).
+def unique_ips_per_page(pages: DataFrame) -> StreamReport:
+    """Distinct addresses per tracked page.
 
-    A second stateful de-duplication keeps each (page, address) pair once, so
-    an address seen again on the same page in any later batch adds nothing.
+    The sums are views per page and address. So an address leaves a page's number
+    when its last view there is taken back.
     """
-    visits = _tracked(rec.successful(stream_records(stream)), pages).select("request", "remote_addr")
-    return visits.dropDuplicates(["request", "remote_addr"]).groupBy("request").agg(
-        F.count(F.lit(1)).alias("unique_ips")
+    return StreamReport(
+        lambda recs: rec.on_tracked_pages(rec.successful(recs), pages),
+        ("request", "remote_addr"),
+        {"views": F.col("sign")},
+        lambda pairs: pairs.groupBy("request").agg(F.count("*").alias("unique_ips")),
     )
 
 
-def referer_domains(stream: DataFrame) -> DataFrame:
-    """Requests per referrer domain (``referer_domain, requests``)."""
-    domains = stream_records(stream).select(lf.referer_domain(F.col("http_referer")).alias("referer_domain"))
-    return domains.groupBy("referer_domain").agg(F.count(F.lit(1)).alias("requests"))
+def referer_domains() -> StreamReport:
+    """Requests per referrer domain."""
+    return StreamReport(rec.with_referer_domain, ("referer_domain",), {"requests": F.col("sign")})
 
 
-def user_agents(stream: DataFrame) -> DataFrame:
-    """Requests per first user-agent token (``http_user_agent, requests``)."""
-    return stream_records(stream).groupBy("http_user_agent").agg(F.count(F.lit(1)).alias("requests"))
+def user_agents() -> StreamReport:
+    """Requests per first user-agent token."""
+    return StreamReport(_same, ("http_user_agent",), {"requests": F.col("sign")})
 
 
-def error_alerts(stream: DataFrame, rate: float = 0.05, minimum: int = 100) -> DataFrame:
-    """Per hour: requests, error rate and whether it is alerting (``alert``).
+def error_alerts(rate: float = ERROR_RATE, minimum: int = LEAST_REQUESTS) -> StreamReport:
+    """Hours of at least ``minimum`` requests of which more than ``rate`` fail.
 
-    Every update re-evaluates the hour, so an alert raised early is withdrawn
-    (``alert = false``) when later rows bring the rate under ``rate`` or the
-    hour's requests stay below ``minimum``.
+    The limits are applied to the sums of the moment, so an alert that was raised early
+    goes when later lines bring its hour under them.
     """
-    timed = stream_records(stream).select(lf.event_time(F.col("time_local")).alias("event_time"), "status")
-    agg = (
-        timed.where(F.col("event_time").isNotNull())
-        .groupBy(lf.hour_key(F.col("event_time")).alias("hour_key"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count(F.when(F.col("status").between(400, 599), 1)).alias("_errors"),
-        )
-    )
-    error_rate = F.col("_errors") / F.col("requests")
-    return agg.select(
-        "hour_key",
-        "requests",
-        error_rate.alias("error_rate"),
-        ((F.col("requests") >= minimum) & (error_rate > rate)).alias("alert"),
+    error_rate = F.col("errors") / F.col("requests")
+    return StreamReport(
+        _with_hours,
+        ("hour_key",),
+        {"requests": F.col("sign"), "errors": F.when(F.col("status").between(400, 599), F.col("sign")).otherwise(0)},
+        lambda hours: hours.where((F.col("requests") >= minimum) & (error_rate > rate)).select(
+            "hour_key", "requests", error_rate.alias("error_rate")
+        ),
     )
 
 
-def quarantine(stream: DataFrame) -> DataFrame:
-    """Rejected distinct lines with their reason (``source_file, line_no, value, reason``), append-only."""
-    parsed = rec.parse_lines(first_deliveries(stream), keep=("value",))
-    return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "source_file", "line_no", "value", F.col("reject_reason").alias("reason")
-    )
+def start_report(stream: DataFrame, report: StreamReport, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start keeping ``report`` up to date under ``path``; read it with ``current``."""
+    lines = ChosenLines(f"{path}/lines")
 
+    def count(rows: DataFrame, batch_id: int) -> None:
+        parsed = rec.parse_lines(lines.changes(rows, batch_id), keep=("sign",))
+        counted = report.counted(parsed.where(F.col("reject_reason").isNull()))
+        sums = counted.groupBy(*report.keys).agg(*[F.sum(column).alias(name) for name, column in report.sums.items()])
+        sinks.write_batch(sums, f"{path}/sums", batch_id)
 
-def closed_sessions(stream: DataFrame, gap_seconds: int = 1800, lateness: str = "2 days") -> DataFrame:
-    """Visits per address, each emitted once when the stream has moved past it.
+    return sinks.start_batches(stream, count, checkpoint, trigger)
 
-    Spark's ``session_window`` runs on the time written in the line with an
-    event-time watermark of ``lateness``; a visit is final, and emitted in
-    append mode, once the watermark passes its end. A window of
-    ``gap_seconds + 1`` seconds reproduces the batch rule for whole-second
-    times (a silence of exactly ``gap_seconds`` continues the visit), so an
-    emitted visit equals the batch ``sessions`` row for it unless one of its
-    lines arrived more than ``lateness`` behind the stream, which the
-    watermark drops (a visit is emitted once and never revised). Output:
-    ``remote_addr, session_start, session_end, requests, pages,
-    duration_seconds``.
-    """
-    recs = stream_records(stream).select(
-        "remote_addr",
-        lf.event_time(F.col("time_local")).alias("event_time"),
-        lf.is_page_request(F.col("is_valid"), F.col("request")).alias("_page"),
-    )
-    timed = recs.where(F.col("event_time").isNotNull()).withColumn("_at", lf.as_utc_instant(F.col("event_time")))
-    return (
-        timed.withWatermark("_at", lateness)
-        .groupBy("remote_addr", F.session_window("_at", f"{gap_seconds + 1} seconds"))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count(F.lit(1)).alias("requests"),
-            F.count(F.when(F.col("_page"), 1)).alias("pages"),
-        )
-        .select(
-            "remote_addr",
-            "session_start",
-            "session_end",
-            "requests",
-            "pages",
-            F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration_seconds"),
-        )
-    )
+
+def current(spark: SparkSession, report: StreamReport, path: str) -> DataFrame:
+    """The report as of the last micro-batch."""
+    sums = sinks.read_batches(spark, f"{path}/sums").groupBy(*report.keys)
+    total = sums.agg(*[F.sum(name).alias(name) for name in report.sums])
+    return report.result(total.where(F.col(next(iter(report.sums))) > 0))
+
+
+def start_quarantine(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start adding rejected lines with their reason to the table ``path``/quarantine."""
+    lines = ChosenLines(f"{path}/lines")
+
+    def reject(rows: DataFrame, batch_id: int) -> None:
+        parsed = rec.parse_lines(lines.changes(rows, batch_id), keep=("value", "sign"))
+        sinks.write_batch(quarantined(parsed, ("sign",)), f"{path}/quarantine", batch_id)
+
+    return sinks.start_batches(stream, reject, checkpoint, trigger)

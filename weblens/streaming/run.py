@@ -4,9 +4,9 @@
         --landing hdfs:///logs/landing --out hdfs:///kpi/hourly --checkpoint hdfs:///ck/hourly
 
 Jobs: ``hourly_requests``, ``page_views`` and ``unique_ips_per_page`` (with
-``--pages``), ``referer_domains``, ``user_agents``, ``error_alerts`` (upsert
-logs read with ``sinks.latest``), ``quarantine`` and ``sessions`` (append-only
-parquet tables) and ``ingest`` (record and quarantine tables under ``--out``).
+``--pages``), ``referer_domains``, ``user_agents``, ``error_alerts`` (reports read with
+``reports.current``), ``quarantine`` and ``ingest`` (tables read with
+``sinks.standing_rows``) and ``visits`` (read with the functions of ``visits``).
 ``--once`` processes what has landed and stops; otherwise the query runs
 until stopped.
 """
@@ -18,50 +18,38 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from weblens.streaming import ingest as singest
 from weblens.streaming import reports as sreports
-from weblens.streaming import sinks
+from weblens.streaming.ingest import start_incremental_ingest
 from weblens.streaming.sources import read_log_stream
+from weblens.streaming.visits import start_visits
 
-UPSERT_JOBS = {
-    "hourly_requests": lambda s, pages: sreports.hourly_requests(s),
-    "page_views": lambda s, pages: sreports.page_views(s, pages),
-    "unique_ips_per_page": lambda s, pages: sreports.unique_ips_per_page(s, pages),
-    "referer_domains": lambda s, pages: sreports.referer_domains(s),
-    "user_agents": lambda s, pages: sreports.user_agents(s),
-    "error_alerts": lambda s, pages: sreports.error_alerts(s),
+REPORTS = {
+    "hourly_requests": sreports.hourly_requests,
+    "referer_domains": sreports.referer_domains,
+    "user_agents": sreports.user_agents,
+    "error_alerts": sreports.error_alerts,
 }
-APPEND_JOBS = {"quarantine": sreports.quarantine, "sessions": sreports.closed_sessions}
+PAGE_REPORTS = {"page_views": sreports.page_views, "unique_ips_per_page": sreports.unique_ips_per_page}
+TABLES = {"quarantine": sreports.start_quarantine, "ingest": start_incremental_ingest, "visits": start_visits}
 
 
 def start(spark: SparkSession, args: argparse.Namespace):
     stream = read_log_stream(spark, args.landing, args.max_files)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    if args.job in UPSERT_JOBS:
-        pages = spark.read.parquet(args.pages) if args.pages else None
-        if pages is None and args.job in ("page_views", "unique_ips_per_page"):
+    if args.job in TABLES:
+        return TABLES[args.job](stream, args.out, args.checkpoint, trigger)
+    if args.job in PAGE_REPORTS:
+        if not args.pages:
             raise SystemExit("--pages is required for " + args.job)
-        return sinks.start_updates(UPSERT_JOBS[args.job](stream, pages), args.out, args.checkpoint, trigger, args.job)
-    if args.job in APPEND_JOBS:
-        return (
-            APPEND_JOBS[args.job](stream)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", args.out)
-            .option("checkpointLocation", args.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
-    if args.job == "ingest":
-        return singest.start_incremental_ingest(
-            stream, args.out + "/records", args.out + "/quarantine", args.checkpoint, trigger
-        )
-    raise SystemExit("unknown job " + args.job)
+        report = PAGE_REPORTS[args.job](spark.read.parquet(args.pages))
+    else:
+        report = REPORTS[args.job]()
+    return sreports.start_report(stream, report, args.out, args.checkpoint, trigger)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run a weblens streaming job over a landing folder.")
-    parser.add_argument("--job", required=True, choices=sorted([*UPSERT_JOBS, *APPEND_JOBS, "ingest"]))
+    parser.add_argument("--job", required=True, choices=sorted([*REPORTS, *PAGE_REPORTS, *TABLES]))
     parser.add_argument("--landing", required=True, help="folder where log rows land as parquet files")
     parser.add_argument("--out", required=True, help="result folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")

@@ -1,44 +1,43 @@
-"""Exactly-once result tables for streaming aggregates.
-
-A streaming aggregation in update mode emits, per micro-batch, the new value
-of every key that changed. ``UpsertLog`` stores each batch's emissions as its
-own folder ``batch=<id>``; replaying a batch after a failure rewrites the same
-folder, so the table never double-counts. The current result is the latest
-emission per key, which ``latest`` computes.
-"""
+"""Tables that micro-batches add to and take back from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class UpsertLog:
-    """``foreachBatch`` writer of per-batch updates under ``path``."""
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a micro-batch adds to the table at ``path``, replacing an earlier try of the same batch."""
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table of micro-batches, with their ``batch``."""
+    return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/batch=*")
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+def standing_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a signed table that no later micro-batch has taken back.
 
-def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value per key: the row from the highest batch that emitted the key."""
-    log = spark.read.option("basePath", path).parquet(path + "/batch=*")
-    pick = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return log.withColumn("_pick", F.row_number().over(pick)).where(F.col("_pick") == 1).drop("_pick", "batch")
+    The table has the columns ``source_file``, ``line_no`` and ``sign``. Lines taken
+    back are few, so Spark can compare each row with all of them.
+    """
+    rows = read_batches(spark, path)
+    gone = rows.where("sign < 0").select("source_file", "line_no", F.col("batch").alias("gone_in")).alias("gone")
+    kept = rows.where("sign > 0").alias("kept")
+    same = F.expr("kept.source_file = gone.source_file and kept.line_no = gone.line_no and gone_in > kept.batch")
+    return kept.join(gone, same, "left_anti").drop("sign", "batch")
 
 
-def start_updates(
-    updates: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None
 ):
-    """Start a query that keeps ``updates`` (a streaming aggregation) in an upsert log at ``path``."""
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(UpsertLog(path))
+    """Start a query that calls ``apply(rows, batch_id)`` for each micro-batch; returns the ``StreamingQuery``."""
+    return (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(apply)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
+        .start()
     )
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
