@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
@@ -48,6 +48,26 @@ def high_rate_ips(recs: DataFrame, limit: int = 30) -> DataFrame:
     )
 
 
+def visitor_retention_daily(recs: DataFrame) -> DataFrame:
+    """Of the addresses first seen on a day, how many have a record so many days later.
+
+    Columns: ``first_day, days_later, cohort_ips, active_ips, retention``. The log is
+    reduced to one row per address and day before addresses are followed over time.
+    """
+    days = dated(recs).select("remote_addr", "day").distinct()
+    first_day = F.min("day").over(Window.partitionBy("remote_addr"))
+    active = days.select(first_day.alias("first_day"), "day").groupBy("first_day", "day").agg(count_rows().alias("active_ips"))
+    # On its first day every address of the cohort is active.
+    cohort = F.max(F.when(F.col("day") == F.col("first_day"), F.col("active_ips"))).over(Window.partitionBy("first_day"))
+    return active.withColumn("cohort_ips", cohort).select(
+        "first_day",
+        F.date_diff("day", "first_day").alias("days_later"),
+        "cohort_ips",
+        "active_ips",
+        (F.col("active_ips") / F.col("cohort_ips")).alias("retention"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the log tables, stated independently of
 # the DataFrame code above.
 _WITH = "WITH " + rec.RECORDS_CTE
@@ -66,3 +86,11 @@ SELECT rank, remote_addr, requests, requests / (SELECT count(*) FROM rec) AS sha
 HIGH_RATE_IPS_SQL = _WITH + """
 SELECT remote_addr, date_trunc('minute', event_time) AS minute, count(*) AS requests
 FROM rec WHERE event_time IS NOT NULL GROUP BY ALL HAVING count(*) > 30"""
+
+VISITOR_RETENTION_DAILY_SQL = "WITH " + rec.RECORDS_CTE + """,
+d AS (SELECT DISTINCT remote_addr, CAST(event_time AS DATE) AS day FROM rec WHERE event_time IS NOT NULL),
+f AS (SELECT remote_addr, min(day) AS first_day FROM d GROUP BY 1),
+c AS (SELECT first_day, count(*) AS cohort_ips FROM f GROUP BY 1)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, cohort_ips, count(*) AS active_ips,
+       count(*) / cohort_ips AS retention
+FROM d JOIN f USING (remote_addr) JOIN c USING (first_day) GROUP BY first_day, day, cohort_ips"""

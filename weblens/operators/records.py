@@ -291,6 +291,11 @@ SELECT p.source_file, p.line_no, r.remote_addr, r.remote_user, r.time_local, r.r
        r.body_bytes_sent, r.http_referer, r.http_user_agent, coalesce(r.is_valid, false) AS is_valid
 FROM parsed p LEFT JOIN rec r USING (source_file, line_no)"""
 
+# The same records of the origin server's log, which has no line that a strict reader fails on.
+STRICT_PARSE_SQL = (_WITH + """
+SELECT p.source_file, p.line_no, r.remote_addr, r.request, r.status, coalesce(r.is_valid, false) AS is_valid
+FROM parsed p LEFT JOIN rec r USING (source_file, line_no)""").replace("FROM access_log", "FROM origin_log")
+
 WELL_FORMED_LINES_SQL = _WITH + """
 SELECT source_file, line_no, value, CAST(n_tokens AS INTEGER) AS n_tokens FROM parsed WHERE n_tokens >= 12"""
 

@@ -145,6 +145,29 @@ def bounce_rate_by_entry_page(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -
     )
 
 
+def visit_sources(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Per referrer domain of a visit's first record: visits, distinct addresses, mean pages, bounces and their share."""
+    dated = rec.with_referer_domain(rec.with_event_time(recs)).where(F.col("event_time").isNotNull())
+    page = lf.is_page_request(F.col("is_valid"), F.col("request"))
+    seconds = dated.groupBy("remote_addr", "event_time").agg(
+        F.count(F.when(page, 1)).alias("pages"), F.min(F.struct("source_file", "line_no", "referer_domain")).alias("first")
+    )
+    visits = with_session_start(seconds, gap_seconds).groupBy("remote_addr", "session_start").agg(
+        F.sum("pages").alias("pages"), F.min_by("first", "event_time")["referer_domain"].alias("source")
+    )
+    # Summed per address first, so that each address of a source is one row.
+    by_address = visits.groupBy("source", "remote_addr").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("pages").alias("pages"), F.count_if(F.col("pages") <= 1).alias("bounces")
+    )
+    return by_address.groupBy("source").agg(
+        F.sum("sessions").alias("sessions"),
+        F.count(F.lit(1)).alias("unique_ips"),
+        (F.sum("pages") / F.sum("sessions")).alias("avg_pages"),
+        F.sum("bounces").alias("bounces"),
+        (F.sum("bounces") / F.sum("sessions")).alias("bounce_rate"),
+    )
+
+
 def transition_pairs(page_rows: DataFrame, tl: DataFrame) -> DataFrame:
     """One row per move between consecutive page requests of a session: ``from_path, to_path``.
 
@@ -205,7 +228,7 @@ def next_page_probabilities(recs: DataFrame, gap_seconds: int = GAP_SECONDS) ->
 
 # Reference SQL (DuckDB dialect): sessions numbered with a record-level window
 # per address, a formulation independent of the per-second timeline above.
-_SESSIONS = "WITH " + rec.RECORDS_CTE + r""",
+SESSIONS_CTE = "WITH " + rec.RECORDS_CTE + r""",
 d AS (SELECT *, is_valid AND NOT regexp_matches(split_part(request, '?', 1),
                 '\.(css|js|ico|png|jpg|gif|svg|webp|woff2)$') AS is_page
       FROM rec WHERE event_time IS NOT NULL),
@@ -224,32 +247,39 @@ moves AS (SELECT lag(request) OVER (PARTITION BY remote_addr, sid ORDER BY event
                    AS from_path, request AS to_path
           FROM s WHERE is_page)"""
 
-SESSIONS_SQL = _SESSIONS + """
+SESSIONS_SQL = SESSIONS_CTE + """
 SELECT remote_addr, session_start, session_end, requests, pages,
        date_diff('second', session_start, session_end) AS duration_seconds FROM sess"""
 
-SESSION_DAILY_SUMMARY_SQL = _SESSIONS + """
+SESSION_DAILY_SUMMARY_SQL = SESSIONS_CTE + """
 SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
        avg(date_diff('second', session_start, session_end)) AS avg_duration_seconds, avg(requests) AS avg_requests,
        count(*) FILTER (WHERE pages <= 1) AS bounces, count(*) FILTER (WHERE pages <= 1) / count(*) AS bounce_rate
 FROM sess GROUP BY 1"""
 
-ENTRY_PAGES_SQL = _SESSIONS + """
+ENTRY_PAGES_SQL = SESSIONS_CTE + """
 SELECT entry_page AS request, count(*) AS entries FROM sess WHERE entry_page IS NOT NULL GROUP BY 1"""
 
-EXIT_PAGES_SQL = _SESSIONS + """
+EXIT_PAGES_SQL = SESSIONS_CTE + """
 SELECT exit_page AS request, count(*) AS exits FROM sess WHERE exit_page IS NOT NULL GROUP BY 1"""
 
-BOUNCE_RATE_BY_ENTRY_PAGE_SQL = _SESSIONS + """
+BOUNCE_RATE_BY_ENTRY_PAGE_SQL = SESSIONS_CTE + """
 SELECT entry_page AS request, count(*) AS sessions, count(*) FILTER (WHERE pages = 1) AS bounces,
        count(*) FILTER (WHERE pages = 1) / count(*) AS bounce_rate
 FROM sess WHERE entry_page IS NOT NULL GROUP BY 1"""
 
-PAGE_TRANSITIONS_SQL = _SESSIONS + """
+PAGE_TRANSITIONS_SQL = SESSIONS_CTE + """
 SELECT from_path, to_path, count(*) AS transitions FROM moves WHERE from_path IS NOT NULL GROUP BY ALL"""
 
-NEXT_PAGE_PROBABILITIES_SQL = _SESSIONS + """,
+NEXT_PAGE_PROBABILITIES_SQL = SESSIONS_CTE + """,
 allm AS (SELECT from_path, to_path FROM moves WHERE from_path IS NOT NULL
          UNION ALL SELECT exit_page, '(exit)' FROM sess WHERE exit_page IS NOT NULL),
 c AS (SELECT from_path, to_path, count(*) AS n FROM allm GROUP BY ALL)
 SELECT from_path, to_path, n / sum(n) OVER (PARTITION BY from_path) AS probability FROM c"""
+
+VISIT_SOURCES_SQL = SESSIONS_CTE + """,
+v AS (SELECT remote_addr, sid, first(referer_domain ORDER BY event_time, source_file, line_no) AS source,
+             count(*) FILTER (WHERE is_page) AS pages FROM s GROUP BY ALL)
+SELECT source, count(*) AS sessions, count(DISTINCT remote_addr) AS unique_ips, avg(pages) AS avg_pages,
+       count(*) FILTER (WHERE pages <= 1) AS bounces, count(*) FILTER (WHERE pages <= 1) / count(*) AS bounce_rate
+FROM v GROUP BY source"""

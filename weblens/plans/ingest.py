@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
+from weblens.functions.addresses import network
 from weblens.operators import records as rec
 
 INGEST_COLUMNS = [
@@ -69,6 +70,21 @@ def quarantined(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def anonymized(recs: DataFrame) -> DataFrame:
+    """Accepted records without user names, query strings and the last part of the client's address."""
+    return rec.with_referer_domain(rec.with_event_time(recs)).select(
+        "source_file",
+        "line_no",
+        network(F.col("remote_addr")).alias("network"),
+        "event_time",
+        F.substring_index("request", "?", 1).alias("path"),
+        "status",
+        "body_bytes_sent",
+        F.substring_index("referer_domain", "?", 1).alias("referer_domain"),
+        "http_user_agent",
+    )
+
+
 def ingest_access_log(
     log: DataFrame, records_path: str, quarantine_path: str, partition_by_day: bool = False
 ) -> None:

@@ -15,13 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import approx, clients, graph, models, pages, quality, traffic
+from weblens.operators import approx, clients, graph, models, pages, quality, related, traffic
 from weblens.operators import sessions as visits
 from weblens.operators import records as rec
 from weblens.operators import reports as rep
 from weblens.plans import ingest, store
-from weblens.plans.report_job import read_reports, run_reports
-from weblens.session import ensure_checkpoint_dir, output_root
+from weblens.plans.report_job import read_reports, run_reports, run_text_reports
+from weblens.session import ensure_checkpoint_dir, fresh_folder, output_root
 from weblens.sources import tables
 from weblens.sources.report_files import read_report, write_report
 
@@ -58,15 +58,20 @@ def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.parse_log(rec.distinct_lines(_log(spark, tables_dir)))
 
 
-def strict_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Like ``log_parse``, but the job fails on the first line of 12+ tokens it cannot read."""
-    parsed = rec.parse_log(rec.distinct_lines(_log(spark, tables_dir)), on_error="fail")
+def strict_parse(spark: SparkSession, tables_dir: str, table: str = "origin_log") -> DataFrame:
+    """Like ``log_parse``, but the job fails on the first line of 12+ tokens it cannot read.
+
+    Meant for the origin server's log, which checks its records before it writes them.
+    """
+    log = tables.read_table(spark, tables_dir, table)
+    parsed = rec.parse_log(rec.distinct_lines(log), on_error="fail")
     return parsed.select("source_file", "line_no", "remote_addr", "request", "status", "is_valid")
 
 
-def strict_hourly_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def strict_hourly_parse(spark: SparkSession, tables_dir: str, table: str = "origin_log") -> DataFrame:
     """Strict hourly mode: also fails when an accepted record's time does not parse."""
-    parsed = rec.parse_log(rec.distinct_lines(_log(spark, tables_dir)), on_error="fail")
+    log = tables.read_table(spark, tables_dir, table)
+    parsed = rec.parse_log(rec.distinct_lines(log), on_error="fail")
     timed = rec.with_event_time(parsed)
     checked = rec.fail_on(
         timed, F.col("status").isNotNull() & F.col("event_time").isNull(), "unparseable time in log line"
@@ -175,6 +180,35 @@ def all_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_reports(spark, root)
 
 
+def text_log_reports_run(spark: SparkSession, log_folder: str, pages: DataFrame) -> DataFrame:
+    """All six reports of a folder of text log files, written under ``<output>/text_log_reports``."""
+    root = f"{output_root(spark)}/text_log_reports"
+    run_text_reports(spark, log_folder, pages, root)
+    return read_reports(spark, root)
+
+
+def _storable_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fresh values of the reports that the report store keeps."""
+    values = rep.all_reports(_records(spark, tables_dir), _pages(spark, tables_dir))
+    return values.where(F.col("report") != "ip_per_page").select("report", "report_key", "value")
+
+
+def stored_reports_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored report values against those the log gives now."""
+    return store.audit(tables.read_report_store(spark, tables_dir), _storable_reports(spark, tables_dir))
+
+
+def report_store_versions(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the fresh reports as a new version of the report store; returns the values of all versions.
+
+    Versions after those of the stored table are kept in folder ``path``, by default a new one.
+    """
+    path = path or fresh_folder(spark, "report-versions")
+    versioned = store.VersionedStore(tables.read_report_store(spark, tables_dir), path)
+    versioned.publish(_storable_reports(spark, tables_dir))
+    return versioned.versions()
+
+
 # Loading and data quality -------------------------------------------------------
 
 
@@ -185,6 +219,13 @@ def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/records").select(*ingest.INGEST_COLUMNS)
 
 
+def anonymized_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the log to keep or share, under ``<output>/anonymized_access_log``: no users, whole addresses or queries."""
+    path = f"{output_root(spark)}/anonymized_access_log"
+    ingest.anonymized(_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected distinct lines with the reason they were rejected."""
     return quality.quarantine(_log(spark, tables_dir))
@@ -366,6 +407,16 @@ def user_agents_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.user_agents_daily(_records(spark, tables_dir))
 
 
+def referrer_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search terms that brought visitors, per day."""
+    return pages.referrer_search_terms(_records(spark, tables_dir), SITE_HOST)
+
+
+def status_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status classes per agent token."""
+    return pages.status_by_agent(_records(spark, tables_dir))
+
+
 # Client addresses ---------------------------------------------------------------------
 
 
@@ -389,6 +440,11 @@ def ip_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.ip_behavior_clusters(_records(spark, tables_dir))
 
 
+def visitor_retention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the addresses first seen on a day come back so many days later."""
+    return clients.visitor_retention_daily(_records(spark, tables_dir))
+
+
 # Visits -------------------------------------------------------------------------------
 
 
@@ -427,6 +483,16 @@ def next_page_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.next_page_probabilities(_records(spark, tables_dir))
 
 
+def visit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, visitors and bounces per referrer domain that a visit came from."""
+    return visits.visit_sources(_records(spark, tables_dir))
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page the five pages most often read in the same visit."""
+    return related.related_pages(_records(spark, tables_dir))
+
+
 # Approximate summaries, sampling, graph ------------------------------------------------
 
 

@@ -63,6 +63,17 @@ def _path_part(uri: str) -> str:
     return re.sub(r"/+", "/", path).rstrip("/")
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files below ``folder``: ``source_file`` (as listed), ``line_no`` (NULL) and ``value``.
+
+    Only a line feed ends a line.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return lines.select(
+        F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("bigint").alias("line_no"), "value"
+    )
+
+
 def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of plain-text log files as log rows.
 
@@ -78,7 +89,9 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     file depends on settings and on the cores at hand, so a second scan could
     be split differently.
     """
-    root = _path_part(folder)
+    # Files are listed by their whole path, so a relative folder has to be resolved.
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = _path_part(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
     ensure_checkpoint_dir(spark)
     raw = (
         spark.read.option("recursiveFileLookup", "true")
