@@ -19,7 +19,7 @@ from weblens.functions.referrers import search_term
 from weblens.operators import clients, related, sessions
 from weblens.operators import records as rec
 from weblens.operators import reports as rep
-from weblens.plans import ingest, store
+from weblens.plans import ingest, jobs, store
 from weblens.plans.report_job import read_reports, run_text_reports
 from weblens.sources.tables import read_text_log
 
@@ -146,6 +146,12 @@ def test_a_crawler_visit_does_not_make_all_pairs(spark):
     ]
 
 
+def test_strict_jobs_fail_on_the_edge_log_and_name_the_line(spark, data_root):
+    for job in (jobs.strict_parse, jobs.strict_hourly_parse):
+        with pytest.raises(Exception, match=r"unparseable (time in )?log line \S+:\d+"):
+            job(spark, str(data_root / "sf0.001"), "access_log").collect()
+
+
 def test_retention_starts_at_one_and_counts_new_addresses(spark, data_root):
     log = spark.read.parquet(str(data_root / "sf0.001" / "access_log.parquet"))
     rows = clients.visitor_retention_daily(rec.records(log))
