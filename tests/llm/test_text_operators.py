@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -206,15 +208,33 @@ def test_rebalancing_moves_few_slots(spark):
     assert max(loads) - min(loads) <= 30 and 0 < moved <= 32
 
 
-def test_no_source_strays_a_block_from_its_weight():
-    weights = {"a": 5.0, "b": 3.0, None: 1.0, "c": 0.5}
-    blocks = mixing.blocks_per_cycle(weights, 100)
-    cycle = mixing.pfair_cycle(blocks)
-    assert Counter(source for source, _ in cycle) == blocks
-    for now in range(1, len(cycle) + 1):
-        for source, n in blocks.items():
-            placed = sum(s == source for s, _ in cycle[:now])
-            assert abs(placed - now * n / len(cycle)) < 1
+@pytest.mark.parametrize(
+    "weights",
+    [{"a": 5.0, "b": 3.0, None: 1.0, "c": 0.5}, {"a": 0.7183, "b": 0.2814, "c": 0.0003}, {f"s{i}": 1 / (i + 1) for i in range(9)}],
+)
+def test_no_source_strays_a_block_from_its_weight(weights):
+    slots, total = 1_000_000, sum(map(Fraction, weights.values()))
+    placed = mixing.pfair_schedule(weights, slots)
+    assert sorted(slot for own in placed.values() for slot in own) == list(range(slots))
+    for source, own in placed.items():
+        share = float(Fraction(weights[source]) / total)
+        count, due = np.arange(1, len(own) + 1), np.array(own) * share
+        # Just before and just after each slot of the source; in between it only falls behind.
+        assert (np.abs(count - 1 - due) < 1).all() and (np.abs(count - due - share) < 1).all()
+
+
+def test_blocks_follow_the_weights_until_a_source_is_used_up(spark):
+    weights = {"a": 3.0, "b": 1.0}
+    rows = spark.createDataFrame([("a" if i % 3 else "b", i) for i in range(300)], "source string, n long")
+    mixed = mixing.mix_sources(rows, weights, F.lit(1), F.xxhash64("n"), block_bytes=10).collect()
+    blocks = {(r.source, r.block): r.mix_slot for r in mixed}
+    assert Counter(r.mix_slot for r in mixed) == dict.fromkeys(blocks.values(), 10)
+    # 20 blocks of a and 10 of b; a is used up after 27 slots at most.
+    for now in range(1, 26):
+        assert abs(sum(s == "a" and slot < now for (s, _), slot in blocks.items()) - 0.75 * now) < 1
+    block_bytes, on_target = mixing.mix_plan({"a": 20 * mixing.BLOCK_BYTES, "b": 1 << 40}, weights)
+    assert block_bytes == mixing.BLOCK_BYTES and 26 <= on_target <= 27
+    assert mixing.mix_plan({"a": 1 << 50, "b": 1 << 50}, weights)[0] >= (1 << 50) // mixing.MOST_SLOTS
 
 
 def test_mixing_keeps_all_rows(spark, rows, tables):
@@ -225,8 +245,9 @@ def test_mixing_keeps_all_rows(spark, rows, tables):
 def test_shards_keep_the_mixed_order(spark, tmp_path):
     # The second of three files is by far the largest, so it is read first.
     sizes = [1] * 40 + [3000] * 40 + [1] * 40
-    rows = [(i, prose(i, n), None, "s", None, "r", 1) for i, n in enumerate(sizes)]
-    spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), DOCUMENTS).write.parquet(f"{tmp_path}/mixed")
+    rows = [(i, prose(i, n), None, "s", None, "r", 1, 7) for i, n in enumerate(sizes)]
+    columns = DOCUMENTS + ", mixed_order int"
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), columns).write.parquet(f"{tmp_path}/mixed")
     docs = spark.read.parquet(f"{tmp_path}/mixed")
     assert [r.doc_id for r in docs.select("doc_id").collect()] != list(range(120))
     corpus_pipeline.sharded(spark, docs, "").write.parquet(f"{tmp_path}/shards")
@@ -261,9 +282,14 @@ def test_records_can_be_read_in_a_row(spark, tmp_path):
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         size = int(fields["Content-Length"])
         blocks.append((fields["WARC-Type"], file[:size].decode()))
+        assert {"WARC-Record-ID", "WARC-Date"} <= set(fields)
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
         assert head.startswith(b"WARC/1.1") and file[size : size + 4] == b"\r\n\r\n"
         file = file[size + 4 :]
     assert Counter(blocks) == Counter([("response", same), ("revisit", ""), ("revisit", ""), ("response", ""), ("response", "x")])
+    for r in warc.archived_pages(spark, str(tmp_path)).where("page_id is not null").collect():
+        payload = (pages[r.page_id - 1][2] or "").encode()
+        assert r.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
     told = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
     size = len(same.encode())
     assert told[3] == (size, "response", None) and told[1] == told[2] == (size, "revisit", 3) and told[4][0] == 0

@@ -6,10 +6,9 @@ deadline ``i/w``; in each time slot the released block with the earliest
 deadline goes next. A source then never runs ahead of its weight, nor behind
 it, by a whole block.
 
-Weights are rounded to a whole number of blocks in a cycle. The schedule of one
-cycle is worked out once and repeats, so its size depends on the number of
-sources and not on the data; Spark places all blocks by arithmetic on their
-number.
+Releases and deadlines are computed from the exact weights, so nothing adds up over
+a long run. The schedule covers up to ``MOST_SLOTS`` slots, and blocks grow with the data so
+that a whole mix needs no more; Spark places all blocks by looking up their number.
 
 No document is left out or repeated. When a source has used up its blocks, the
 others go on in their own slots; ``on_target`` is false from the first slot that
@@ -21,7 +20,9 @@ have size 1. An empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,44 +31,38 @@ from weblens.llm.sharding import record_size
 from weblens.sources.tables import read_table
 
 BLOCK_BYTES = 256 * 1024
-CYCLE_BLOCKS = 1000
+MOST_SLOTS = 1 << 20
 NUMBERING_BUCKETS = 1024
 
 
-def blocks_per_cycle(weights: Mapping[str | None, float], cycle: int = CYCLE_BLOCKS) -> dict[str | None, int]:
-    """Whole blocks of each source in a cycle, at least one each, by largest remainder.
+def pfair_schedule(weights: Mapping[str | None, float], slots: int) -> dict[str | None, list[int]]:
+    """The slots of each source among the first ``slots``, earliest deadline first among released blocks.
 
-    The cycle grows to ten blocks a source where there are many sources.
+    After any number of slots a source has had its weight's share of them, give or take less than
+    one block. A source whose first block is due only later gets a slot after the last one.
     """
     if any(not w > 0 for w in weights.values()):
         raise ValueError("weights must be positive")
-    cycle, total = max(cycle, 10 * len(weights)), sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    blocks = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for source in by_remainder[: cycle - sum(blocks.values())]:
-        blocks[source] += 1
-    return blocks
-
-
-def pfair_cycle(blocks: Mapping[str | None, int]) -> list[tuple[str | None, int]]:
-    """Source and number of the block in each slot of one cycle, earliest deadline first among released blocks."""
-    cycle = sum(blocks.values())
-    waiting = [(0, -(-cycle // n), str(s), 0, s) for s, n in blocks.items()]
+    exact = {source: Fraction(w) for source, w in weights.items()}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {source: int(w * unit) for source, w in exact.items()}
+    total = sum(parts.values())
+    placed: dict[str | None, list[int]] = {source: [] for source in weights}
+    waiting = [(0, -(-total // n), str(s), s) for s, n in parts.items()]
     heapq.heapify(waiting)
     ready: list[tuple] = []
-    slots = []
-    for now in range(cycle):
+    for now in range(slots if parts else 0):
         while waiting and waiting[0][0] <= now:
-            _, deadline, name, i, source = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, name, i, source))
-        _, name, i, source = heapq.heappop(ready)
-        slots.append((source, i))
-        n = blocks[source]
-        if i + 1 < n:
-            heapq.heappush(waiting, ((i + 1) * cycle // n, -(-(i + 2) * cycle // n), name, i + 1, source))
-    return slots
+            _, deadline, name, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, name, source))
+        _, name, source = heapq.heappop(ready)
+        own = placed[source]
+        own.append(now)
+        n, i = parts[source], len(own)
+        heapq.heappush(waiting, (i * total // n, -(-(i + 1) * total // n), name, source))
+    for last, source in enumerate([s for s, own in placed.items() if not own], slots):
+        placed[source].append(last)
+    return placed
 
 
 def _bytes_before(rows: DataFrame) -> DataFrame:
@@ -96,19 +91,23 @@ def _bytes_before(rows: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    rows: DataFrame, weights: Mapping[str | None, float], size: Column, key: Column, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    weights: Mapping[str | None, float],
+    size: Column,
+    key: Column,
+    block_bytes: int = BLOCK_BYTES,
+    slots: int = MOST_SLOTS,
 ) -> DataFrame:
     """``rows`` as column ``row`` with ``source``, ``size``, ``key``, ``block`` and ``mix_slot``.
 
     ``rows`` needs the column ``source``, and ``weights`` names all its values.
     ``size`` gives the bytes of a row, ``key`` a hash that orders a source. The
-    order by ``mix_slot`` and ``key`` is the mixed order.
+    order by ``mix_slot`` and ``key`` is the mixed order. The first ``slots`` slots
+    follow the weights; what is left then goes on in the same pattern.
     """
-    slots: dict[str | None, list[int]] = {source: [] for source in weights}
-    cycle = pfair_cycle(blocks_per_cycle(weights))
-    for slot, (source, _) in enumerate(cycle):
-        slots[source].append(slot)
-    schedule = rows.sparkSession.createDataFrame(list(slots.items()), "s string, slots array<bigint>")
+    placed = pfair_schedule(weights, slots)
+    length = sum(map(len, placed.values()))
+    schedule = rows.sparkSession.createDataFrame(list(placed.items()), "s string, slots array<bigint>")
     keyed = rows.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string").alias("source"),
@@ -124,21 +123,24 @@ def mix_sources(
         "size",
         "key",
         "block",
-        (F.floor(F.col("block") / F.size("slots")) * len(cycle) + in_cycle).alias("mix_slot"),
+        (F.floor(F.col("block") / F.size("slots")) * length + in_cycle).alias("mix_slot"),
     )
 
 
-def on_target_slots(
-    sizes: Mapping[str | None, int], weights: Mapping[str | None, float], block_bytes: int = BLOCK_BYTES
-) -> int:
-    """How many slots pass before a source has no block left for one of its slots."""
-    cycle = pfair_cycle(blocks_per_cycle(weights))
-    ends = []
-    for source, size in sizes.items():
-        own = [slot for slot, (s, _) in enumerate(cycle) if s == source]
-        blocks = -(-size // block_bytes)
-        ends.append(blocks // len(own) * len(cycle) + own[blocks % len(own)])
-    return min(ends, default=0)
+def mix_plan(sizes: Mapping[str | None, int], weights: Mapping[str | None, float]) -> tuple[int, int]:
+    """Bytes of a block, and how many slots pass until a source has no block left for one of its slots."""
+    total = sum(weights.values())
+
+    def slots(block_bytes: int) -> int:
+        return min((math.ceil(-(-size // block_bytes) * total / weights[s]) for s, size in sizes.items()), default=0)
+
+    block_bytes = BLOCK_BYTES
+    while slots(block_bytes) > MOST_SLOTS:
+        block_bytes *= 2
+    placed = pfair_schedule(weights, slots(block_bytes) + 1)
+    # Each source's first slot that it cannot fill.
+    ends = [placed[s][n] for s, size in sizes.items() if len(placed[s]) > (n := -(-size // block_bytes))]
+    return block_bytes, min(ends, default=slots(block_bytes))
 
 
 def source_bytes(documents: DataFrame) -> dict[str | None, int]:
@@ -155,7 +157,8 @@ def tempered_weights(sizes: Mapping[str | None, int], power: float = 0.5) -> dic
 def in_mixed_order(documents: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
     """``documents`` with unchanged columns, in the mixed order when saved."""
     text = F.col("text")
-    mixed = mix_sources(documents, weights, record_size(text), F.xxhash64("doc_id", text))
+    block_bytes, on_target = mix_plan(source_bytes(documents), weights)
+    mixed = mix_sources(documents, weights, record_size(text), F.xxhash64("doc_id", text), block_bytes, on_target + 1)
     return mixed.repartitionByRange("mix_slot", "key").sortWithinPartitions("mix_slot", "key").select("row.*")
 
 
@@ -183,12 +186,13 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = documents.select(
         "doc_id", "source", record_size(text).alias("n_bytes"), F.xxhash64("doc_id", text).alias("order_key")
     )
-    mixed = mix_sources(rows, weights, F.col("n_bytes"), F.col("order_key"))
+    block_bytes, on_target = mix_plan(sizes, weights)
+    mixed = mix_sources(rows, weights, F.col("n_bytes"), F.col("order_key"), block_bytes, on_target + 1)
     return mixed.select(
         "row.doc_id",
         "source",
         "row.n_bytes",
         "block",
         "mix_slot",
-        (F.col("mix_slot") < on_target_slots(sizes, weights)).alias("on_target"),
+        (F.col("mix_slot") < on_target).alias("on_target"),
     )

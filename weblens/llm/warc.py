@@ -20,6 +20,8 @@ others, and revisits to it have no reference.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,13 @@ def base32(hex_digits: Column, digits: int = 40) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+#: Why a revisit has no block: its payload has the digest of the record that it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _header(page_id: Column, url: Column, kind: Column, refers_to: Column, sha1: Column, n_bytes: Column) -> Column:
+    written = F.lit(f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
+
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), F.coalesce(value.cast("string"), F.lit("")), F.lit(CRLF))
 
@@ -47,11 +55,17 @@ def _header(page_id: Column, url: Column, kind: Column, refers_to: Column, sha1:
         F.lit("WARC/1.1" + CRLF),
         line("WARC-Type", kind),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))),
+        line("WARC-Date", written),
         # A line break in a URL would start a new header line.
         line("WARC-Target-URI", F.regexp_replace(url, r"[\r\n]", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(sha1))),
-        F.when(kind == "revisit", line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), refers_to, F.lit(">"))))
-        .otherwise(F.lit("")),
+        F.when(
+            kind == "revisit",
+            F.concat(
+                line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), refers_to, F.lit(">"))),
+                line("WARC-Profile", F.lit(REVISIT_PROFILE)),
+            ),
+        ).otherwise(F.lit("")),
         # A revisit has no block of its own.
         line("Content-Length", F.when(kind == "revisit", 0).otherwise(n_bytes)),
     )
