@@ -9,6 +9,7 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weblens.llm import decontaminate, mixing, near_duplicates, quality, sharding
 from weblens.session import fresh_folder
@@ -38,9 +39,11 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their virtual slot, shard and ``mixed_order``, each shard saved in the mixed order.
 
-    A shard can fill several files; their names follow the order too.
+    A shard can fill several files; their names follow the order too. A column ``mixed_order`` of the
+    documents is replaced.
     """
-    placed = sharding.shard_documents(docs.select("*", mixing.stored_order().alias("mixed_order")))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "mixed_order"]
+    placed = sharding.shard_documents(docs.select(*kept, mixing.stored_order().alias("mixed_order")))
     return placed.repartitionByRange("shard", "mixed_order").sortWithinPartitions("shard", "mixed_order")
 
 
