@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from weblens.session import ensure_checkpoint_dir
 
+#: Links that one task takes. A step touches each link a few times, so few of them are not worth many tasks and files.
+LINKS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that ``links`` (a, b) reach from it.
@@ -19,8 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(links.sparkSession)
     edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    tasks = 1 + edges.count() // LINKS_PER_TASK
+    edges = edges.coalesce(tasks)
     pointers = edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
-    pointers = pointers.checkpoint()
+    pointers = pointers.coalesce(tasks).checkpoint()
     while True:
         near = (
             edges.join(pointers.withColumnRenamed("node", "b"), "b")
@@ -34,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = (
             united.join(onward, "component")
             .select("node", "before", F.least("component", "onward").alias("component"))
+            .coalesce(tasks)
             .checkpoint()
         )
         pointers = moved.select("node", "component")
