@@ -350,18 +350,48 @@ def test_template_text_is_what_different_pages_share(n):
     assert copies == ["Home\nTitle 1\nText 1\nWe use cookies"] * n
 
 
-def test_lines_repeated_inside_articles_are_left_out():
-    # Made-up articles of different length, some with a notice in front.
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_lines_that_pages_share_stay_in_the_text(element):
+    # Made-up recipes with the same subheads, an ingredient that all use and a line that some begin with.
     pages, wanted = [], []
     for i in range(12):
-        own = [f"Line {i} {k}" for k in range(1 + i % 4)]
-        notice = ["Sent in by a partner"] * (i % 3 == 0)
-        lines = notice + own + ["Share this story"]
-        pages.append("<body><article>" + "".join(f"<p>{line}</p>" for line in lines) + "</article>")
-        wanted.append("\n".join(own))
+        blocks = [("h1", f"Recipe {i}"), ("h2", "Ingredients"), ("li", "Salt"), ("li", f"Herb {i}")]
+        blocks += [("h2", "Steps"), *(("p", f"Step {i} {k}") for k in range(1 + i % 4))]
+        if i % 3 == 0:
+            blocks.insert(1, ("p", "Sent in by a reader"))
+        inner = "".join(f"<{name}>{text}</{name}>" for name, text in blocks)
+        pages.append(f"<body><div>Home</div><{element}>{inner}</{element}><div>Imprint</div>")
+        wanted.append("\n".join(text for _, text in blocks))
     assert texts_of_host(pages) == wanted
 
 
+def test_articles_that_hold_little_of_the_text_are_not_the_main_region():
+    page = "<body><div><h1>Title {0}</h1><p>A long made-up text number {0}</p></div><article>Teaser {0}</article>"
+    texts = texts_of_host([page.format(i) for i in range(4)])
+    assert texts == [f"Title {i}\nA long made-up text number {i}\nTeaser {i}" for i in range(4)]
+
+
+@pytest.mark.parametrize(
+    "tag", ["<p title=Bob's>", '<p title="a > b">', "<p title='x>y' class=\"z\">", '<p title="open>', "<p title='open>"]
+)
+def test_quotes_in_tags_leave_no_markup(tag):
+    page = f"<body><article>{tag}Hello</p><p class=\"a\">It's <a href='b'>here</a></p></article>"
+    assert texts_of_host([page]) == ["Hello\nIt's here"]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_partial_wrappers_give_the_rules_of_one(parts):
+    page = "<body><div>Home</div><h1>Title {0}</h1><div><p>Text {0}</p></div><p>We use cookies</p>"
+    whole, merged = wrappers.Wrapper(), wrappers.Wrapper()
+    partial = [wrappers.Wrapper() for _ in range(parts)]
+    for i in range(20):
+        whole.add_page(page.format(i))
+        partial[i % parts].add_page(page.format(i))
+    for part in partial:
+        merged.add_json(part.to_json())
+    assert merged.rules() == whole.rules()
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     wrapper = wrappers.Wrapper()
     wrapper.add_page("<body><h2>a</h2><p>b</p><h2>c</h2><p>d</p><footer>e</footer>")

@@ -1,25 +1,33 @@
 """Main text of web pages through wrappers: union-free regular expressions inferred for each host.
 
-A page is read as a stream of slots: one for each block of text, named by the
+A page is read as a stream of slots: one for each run of text blocks, named by the
 elements around it, such as ``html/body/article/p``. Streams of the same host are
 aligned one after the other. Slots that repeat become repeated groups, slots that
-one stream lacks become optional ones, and text that differs between pages is data,
-while text that stands at the same place beside different contents belongs to the
-template. Copies of a page count as one content. The result is one wrapper a host,
-without alternatives.
+one stream lacks become optional ones, and a slot whose text differs between pages
+becomes a text slot. The result is one wrapper a host, without alternatives.
 
 Partial wrappers are inferred where the pages are and then aligned with each other
 in two rounds, so a host with most of the pages never meets in one task.
 
-The wrapper tells which blocks are the main text: the data in an ``article`` or
-``main`` element, or, on a page without one, all data in the body;
-never those in navigation, headers, footers, asides or forms. Class names only hint
+The wrapper tells where the main text of a page lies:
+
+* in its ``article`` or ``main`` elements, if the text slots of the host hold at least
+  as much text in such elements as outside them;
+* otherwise, and on a page without such elements, from the first text slot of the host
+  to the last one. What stands before and after with the same text on every page is
+  template text, unless it makes up more than three quarters of the page: then the
+  pages are copies of one content.
+
+Every block in this region is kept, also a subhead or a line that many pages share,
+except in navigation, headers, footers, asides and forms. Class names only hint
 at notices, adverts and reader comments: an element named so is left out if it holds
 at most half of the text on the pages that have it.
 
 Defined results for unusual rows: null, empty and text-less html give an empty
 text; pages without a host share one wrapper; unclosed elements end with their
-parent or with the next element of their kind; repeated rows give equal answers.
+parent or with the next element of their kind; repeated rows give equal answers;
+an attribute value whose quote never closes ends with its tag; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -43,7 +51,8 @@ from weblens.sources.tables import read_table
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    # A quote opens a value only after "=", and closes it only where the tag can go on.
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:=\s*\"[^\"]*\"(?=[\s/>])|=\s*'[^']*'(?=[\s/>])|[^>])*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -68,19 +77,17 @@ OTHER_WORDS = frozenset(
 )
 #: First words of names that mark reader comments, which are often articles of their own.
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
-#: Blocks by whose text copies of a page are recognised, the longest ones, so that a changed date does not matter.
-CONTENT_BLOCKS = 8
-#: Texts that a wrapper remembers for a place. One that stands there on more than a ninth of the pages is never lost.
-PLACE_TEXTS = 8
-#: Smallest digests of contents that are kept to count them; up to so many, the count is exact.
-CONTENT_DIGESTS = 16
-#: A text belongs to the template if it stands at one place on this share of the different contents with its slot.
-TEMPLATE_SHARE = 0.25
+#: Template text makes up at most this share of a page; if more is shared, the pages are copies of one content.
+MOST_TEMPLATE = 0.75
+#: Page structures of a host that are held before they are aligned.
+HELD_STRUCTURES = 64
 DIGEST_BITS = 48
 LONGEST_GROUP = 12
 MERGE_PARTS = 256
 
-Item = tuple  # (slot name or tuple of items, optional, repeated)
+#: (slot name or tuple of items, optional, repeated, digest of its text or None for a text slot, characters)
+Item = tuple
+Run = tuple[str, list[str]]  # slot and the texts of its neighbouring blocks
 
 
 def page_blocks(page: str | None) -> list[tuple[str, str]]:
@@ -127,29 +134,19 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
-def _digest(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=DIGEST_BITS // 8).digest())
-
-
-def _distinct(smallest: list[int]) -> float:
-    """Number of distinct contents, estimated from the smallest digests."""
-    if len(smallest) < CONTENT_DIGESTS:
-        return len(smallest)
-    return (CONTENT_DIGESTS - 1) * 2**DIGEST_BITS / (smallest[-1] + 1)
+def page_runs(page: str | None) -> list[Run]:
+    """Blocks of a page, neighbours of the same slot together."""
+    runs = itertools.groupby(page_blocks(page), key=lambda block: block[0])
+    return [(slot, [text for _, text in blocks]) for slot, blocks in runs]
 
 
-def _joined(a: list[int], b: list[int]) -> list[int]:
-    return a if a == b else sorted({*a, *b})[:CONTENT_DIGESTS]
+def _digest(texts: list[str]) -> int:
+    joined = "\n".join(texts).encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(joined, digest_size=DIGEST_BITS // 8).digest())
 
 
-def placed(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """``(place, text)`` of each block: its slot and its number there, from the start or, if nearer, from the end."""
-    totals, seen, places = Counter(slot for slot, _ in blocks), Counter(), []
-    for slot, text in blocks:
-        before, after = seen[slot], totals[slot] - seen[slot] - 1
-        places.append((f"{slot} {before if before < after else -1 - after}", text))
-        seen[slot] += 1
-    return places
+def _size(runs: Iterable[Run]) -> int:
+    return sum(len(text) for _, texts in runs for text in texts)
 
 
 def _shape(item: Item) -> object:
@@ -158,7 +155,7 @@ def _shape(item: Item) -> object:
 
 def _merge(a: Item, b: Item) -> Item:
     inner = a[0] if isinstance(a[0], str) else tuple(map(_merge, a[0], b[0]))
-    return inner, a[1] or b[1], a[2] or b[2]
+    return inner, a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, a[4] + b[4]
 
 
 def fold_repeats(items: list[Item]) -> list[Item]:
@@ -175,7 +172,7 @@ def fold_repeats(items: list[Item]) -> list[Item]:
                 folded.append(items[at])
                 at += 1
                 continue
-            folded.append((unit[0][0], unit[0][1], True) if width == 1 else (tuple(unit), False, True))
+            folded.append((*unit[0][:2], True, *unit[0][3:]) if width == 1 else (tuple(unit), False, True, None, 0))
             at = after
         # A fold can bring shorter repeats together.
         width = 1 if len(folded) < len(items) and width > 1 else width + 1
@@ -190,7 +187,7 @@ def _with_groups_of(model: list[Item], items: list[Item]) -> list[Item]:
         while at < len(items):
             part = items[at : at + len(unit)]
             if tuple(map(_shape, part)) == unit:
-                grouped.append((tuple(part), False, False))
+                grouped.append((tuple(part), False, False, None, 0))
                 at += len(unit)
             else:
                 grouped.append(items[at])
@@ -208,48 +205,52 @@ def align(wrapper: list[Item], other: list[Item]) -> list[Item]:
         if kind == "equal":
             aligned += map(_merge, wrapper[a:b], other[c:d])
         else:
-            aligned += [(inner, True, repeated) for inner, _, repeated in wrapper[a:b] + other[c:d]]
+            aligned += [(item[0], True, *item[2:]) for item in wrapper[a:b] + other[c:d]]
     return fold_repeats(aligned)
 
 
+def _leaves(items: Iterable[Item], optional: bool = False) -> Iterator[Item]:
+    """Single slots of a wrapper in order; those in optional groups are optional too."""
+    for item in items:
+        if isinstance(item[0], str):
+            yield (item[0], optional or item[1], *item[2:])
+        else:
+            yield from _leaves(item[0], optional or item[1])
+
+
 class Wrapper:
-    """The wrapper of the pages seen so far, with the texts at each place."""
+    """The wrapper of the pages seen so far, and how much text the elements with telling names hold."""
 
     def __init__(self) -> None:
-        self.items: list[Item] | None = None
-        self.places: dict[str, list] = {}  # place: [contents, {digest of a text: [weight, contents]}]
+        self._aligned: list[Item] | None = None
+        self._held: dict[tuple, list[Item]] = {}  # pages of equal structure, merged slot by slot
         self.hinted: dict[str, list[int]] = {}  # element: [characters in it, characters of the pages that have it]
-        self._seen: set[tuple[str, ...]] = set()
 
     def add_page(self, page: str | None) -> None:
-        blocks = page_blocks(page)
-        main = main_blocks(blocks)
-        longest = sorted({text for _, text in main}, key=lambda text: (-len(text), text))[:CONTENT_BLOCKS]
-        content = [_digest("\n".join(longest))]
-        self._add_places((place, content, [(_digest(text), 1, content)]) for place, text in placed(main))
+        runs = page_runs(page)
+        if not runs:
+            return
+        main = main_runs(runs)
         inside: Counter[str] = Counter()
-        for slot, text in main:
-            for element in hinted_elements(slot) or ():
-                inside[element] += len(text)
-        total = sum(len(text) for _, text in main)
+        for run in main:
+            for element in hinted_elements(run[0]) or ():
+                inside[element] += _size([run])
+        total = _size(main)
         self._add_hinted((element, size, total) for element, size in inside.items())
-        stream = tuple(slot for slot, _ in itertools.groupby(slot for slot, _ in blocks))
-        if stream not in self._seen:
-            self._seen.add(stream)
-            counts = [(slot, len(list(run))) for slot, run in itertools.groupby(slot for slot, _ in blocks)]
-            self._align(fold_repeats([(slot, False, n > 1) for slot, n in counts]))
-
-    def _add_places(self, places: Iterable[tuple[str, list[int], Iterable[tuple[int, int, list[int]]]]]) -> None:
-        for place, contents, texts in places:
-            known = self.places.setdefault(place, [[], {}])
-            known[0] = _joined(known[0], contents)
-            for text, weight, found in texts:
-                old = known[1].get(text, (0, []))
-                known[1][text] = (old[0] + weight, _joined(old[1], found))
-            if len(known[1]) > PLACE_TEXTS:
-                # Frequent texts outlast the others if all lose the weight of the first one too many.
-                less = sorted((weight for weight, _ in known[1].values()), reverse=True)[PLACE_TEXTS]
-                known[1] = {text: (w - less, found) for text, (w, found) in known[1].items() if w > less}
+        self._hold([(run[0], False, len(run[1]) > 1, _digest(run[1]), _size([run])) for run in runs])
+
+    def _hold(self, items: list[Item]) -> None:
+        structure = tuple(map(_shape, items))
+        known = self._held.get(structure)
+        self._held[structure] = items if known is None else list(map(_merge, known, items))
+        if len(self._held) > HELD_STRUCTURES:
+            self._align_held()
+
+    def _align_held(self) -> None:
+        for items in self._held.values():
+            folded = fold_repeats(items)
+            self._aligned = folded if self._aligned is None else align(self._aligned, folded)
+        self._held.clear()
 
     def _add_hinted(self, elements: Iterable[tuple[str, int, int]]) -> None:
         for element, size, total in elements:
@@ -257,40 +258,45 @@ class Wrapper:
             known[0] += size
             known[1] += total
 
-    def _align(self, items: list[Item]) -> None:
-        self.items = items if self.items is None else align(self.items, items)
+    @property
+    def items(self) -> list[Item]:
+        self._align_held()
+        return self._aligned or []
 
     def to_json(self) -> str:
-        places = [
-            [place, contents, [[text, *facts] for text, facts in sorted(texts.items())]]
-            for place, (contents, texts) in sorted(self.places.items())
-        ]
-        return json.dumps([self.items, places, [[name, *sizes] for name, sizes in sorted(self.hinted.items())]])
-
-    def template(self) -> dict[str, list[int]]:
-        """Digests of the texts of each slot that stand at one place on many different contents."""
-        found: dict[str, set[int]] = {}
-        for place, (_, texts) in self.places.items():
-            slot = place.rsplit(" ", 1)[0]
-            # Every page with the slot has a last block there.
-            least = max(2, TEMPLATE_SHARE * _distinct(self.places[f"{slot} -1"][0]))
-            if common := {text for text, (_, contents) in texts.items() if _distinct(contents) >= least}:
-                found.setdefault(slot, set()).update(common)
-        return {slot: sorted(texts) for slot, texts in sorted(found.items())}
-
-    def rules(self) -> str:
-        """What tells the main text of a page from the rest, in stored form."""
-        others = sorted(element for element, (size, total) in self.hinted.items() if 2 * size <= total)
-        return json.dumps([others, self.template()])
+        return json.dumps([self.items, [[name, *sizes] for name, sizes in sorted(self.hinted.items())]])
 
     def add_json(self, stored: str) -> None:
         def restored(item: list) -> Item:
-            return (item[0] if isinstance(item[0], str) else tuple(map(restored, item[0])), item[1], item[2])
+            return (item[0] if isinstance(item[0], str) else tuple(map(restored, item[0])), *item[1:])
 
-        items, places, hinted = json.loads(stored)
-        self._add_places(places)
+        items, hinted = json.loads(stored)
         self._add_hinted(hinted)
-        self._align([restored(item) for item in items])
+        if items:
+            other = [restored(item) for item in items]
+            self._aligned = align(self.items, other) if self.items else other
+
+    def rules(self) -> str:
+        """Where the main text of the host's pages lies, in stored form.
+
+        These are the named elements that are not main text, whether articles are, and
+        the template text before the first text slot and after the last one.
+        """
+        others = {element for element, (size, total) in self.hinted.items() if 2 * size <= total}
+        possible = []
+        for leaf in _leaves(self.items):
+            hinted = hinted_elements(leaf[0])
+            if hinted is not None and others.isdisjoint(hinted):
+                possible.append(leaf)
+        varied = [leaf for leaf in possible if leaf[3] is None]
+        in_articles = sum(leaf[4] for leaf in varied if in_article(leaf[0]))
+        articles = 2 * in_articles >= sum(leaf[4] for leaf in varied)
+
+        def before_text_slots(leaves: Iterable[Item]) -> list[tuple[str, int]]:
+            fixed = itertools.takewhile(lambda leaf: leaf[3] is not None, leaves)
+            return [(slot, text) for slot, optional, _, text, _ in fixed if not optional] if varied else []
+
+        return json.dumps([sorted(others), articles, before_text_slots(possible), before_text_slots(reversed(possible))])
 
     def pattern(self) -> str:
         """The wrapper written as a regular expression over slots."""
@@ -301,7 +307,7 @@ class Wrapper:
             mark = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}[item[1], item[2]]
             return f"({inner}){mark}" if mark else inner
 
-        return " ".join(map(written, self.items or []))
+        return " ".join(map(written, self.items))
 
 
 def in_article(slot: str) -> bool:
@@ -334,27 +340,43 @@ def hinted_elements(slot: str) -> tuple[str, ...] | None:
     return tuple(hinted)
 
 
-def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Blocks that can be main text by their elements: those in an article, or all where there is none."""
-    possible = [(slot, text) for slot, text in blocks if hinted_elements(slot) is not None]
-    return [block for block in possible if in_article(block[0])] or possible
+def main_runs(runs: list[Run], articles: bool = True) -> list[Run]:
+    """Runs that can be main text by their elements: those in an article, if ``articles`` count and the page has one."""
+    possible = [run for run in runs if hinted_elements(run[0]) is not None]
+    return [run for run in possible if articles and in_article(run[0])] or possible
 
 
 @lru_cache(maxsize=256)
-def _left_out(rules: str) -> tuple[frozenset[str], dict[str, frozenset[int]]]:
-    others, template = json.loads(rules)
-    return frozenset(others), {slot: frozenset(texts) for slot, texts in template.items()}
+def _restored_rules(rules: str) -> tuple[frozenset[str], bool, list[list], list[list]]:
+    others, articles, leading, trailing = json.loads(rules)
+    return frozenset(others), articles, leading, trailing
+
+
+def _without_template(runs: list[Run], leading: list[list], trailing: list[list]) -> list[Run]:
+    """``runs`` without the template text of the host around them."""
+    slots = [[slot, _digest(texts)] for slot, texts in runs]
+    start, end = 0, len(runs)
+    template = set()
+    for fixed in leading:
+        if fixed in slots[start:end]:
+            start = slots.index(fixed, start) + 1
+            template.add(start - 1)
+    for fixed in trailing:
+        if fixed in slots[start:end]:
+            end = max(i for i in range(start, end) if slots[i] == fixed)
+            template.add(end)
+    kept = [run for i, run in enumerate(runs) if i not in template]
+    return kept if _size(kept) >= (1 - MOST_TEMPLATE) * _size(runs) else runs
 
 
 def main_text(page: str | None, rules: str) -> str:
     """The main text of a page under the rules of its host's wrapper, one line a block."""
-    others, template = _left_out(rules)
-    return "\n".join(
-        text
-        for slot, text in main_blocks(page_blocks(page))
-        if others.isdisjoint(hinted_elements(slot) or ())
-        and (slot not in template or _digest(text) not in template[slot])
-    )
+    others, articles, leading, trailing = _restored_rules(rules)
+    main = main_runs(page_runs(page), articles)
+    kept = [run for run in main if others.isdisjoint(hinted_elements(run[0]) or ())]
+    if not (articles and any(in_article(slot) for slot, _ in main)):
+        kept = _without_template(kept, leading, trailing)
+    return "\n".join(text for _, texts in kept for text in texts)
 
 
 def url_host(url: Column) -> Column:
