@@ -11,8 +11,9 @@ strings mostly share theirs, and form one *piece* of the text.
 1. Anchors are counted over all documents. Only pieces whose anchor occurs in
    several documents go on, which leaves out most of the text.
 2. These pieces are gathered by anchor. Equal pieces are kept once, with their
-   smallest document. The suffix array of the different pieces brings equal strings of
-   ``length`` bytes next to each other, and so gives the smallest document of each.
+   smallest document. Strings whose hash is alone there are left out; the suffix array
+   of the different rest brings equal strings of ``length`` bytes next to each other,
+   and so gives the smallest document of each.
 3. The strings found go back to their documents, which are cut.
 
 A passage in very many documents does not fill a task: in both steps, a task sends on
@@ -30,6 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,24 +93,27 @@ def anchored_pieces(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.n
 
 #: Facts of a piece that travel without its bytes. Anchors within a bucket are told apart by 32 bits.
 _FACTS = {"anchor": np.uint32, "doc": np.int64, "text_key": np.int32, "start": np.int32}
+#: Facts of a piece that travels with its bytes, or of a run of strings that are settled.
+_PIECE_FACTS = _FACTS | {"strings": np.int32}
 
 
-def _packed(facts: dict[str, np.ndarray], rows: np.ndarray) -> bytes:
+def _packed(facts: dict[str, np.ndarray], rows: np.ndarray, kinds: dict[str, type] = _FACTS) -> bytes:
     """Columns one after the other, by place of the byte, as the high bytes of most columns are all equal."""
     return b"".join(
         np.ascontiguousarray(facts[name][rows].astype(kind)).view(np.uint8).reshape(len(rows), -1).T.tobytes()
-        for name, kind in _FACTS.items()
+        for name, kind in kinds.items()
     )
 
 
-_WIDTH = sum(np.dtype(kind).itemsize for kind in _FACTS.values())
+def _width(kinds: dict[str, type]) -> int:
+    return sum(np.dtype(kind).itemsize for kind in kinds.values())
 
 
-def _unpacked(blocks: list[bytes]) -> dict[str, np.ndarray]:
-    columns: dict[str, list] = {name: [] for name in _FACTS}
+def _unpacked(blocks: list[bytes], kinds: dict[str, type] = _FACTS) -> dict[str, np.ndarray]:
+    columns: dict[str, list] = {name: [] for name in kinds}
     for block in blocks:
-        rows, at = len(block) // _WIDTH, 0
-        for name, kind in _FACTS.items():
+        rows, at = len(block) // _width(kinds), 0
+        for name, kind in kinds.items():
             size = np.dtype(kind).itemsize
             planes = np.frombuffer(block, np.uint8, rows * size, at).reshape(size, rows)
             columns[name].append(np.ascontiguousarray(planes.T).view(kind).reshape(-1))
@@ -186,7 +191,7 @@ def _shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
     for known, blocks in group.groupby("shared"):
         facts = _unpacked(list(blocks["block"]))
         if not known:
-            bucket = np.repeat(blocks["bucket"].to_numpy(np.uint64), blocks["block"].map(len) // _WIDTH)
+            bucket = np.repeat(blocks["bucket"].to_numpy(np.uint64), blocks["block"].map(len) // _width(_FACTS))
             shared, _ = _in_several_documents(bucket << np.uint64(32) | facts["anchor"], facts["doc"])
             facts = {name: values[shared] for name, values in facts.items()}
         found.append(facts)
@@ -194,11 +199,37 @@ def _shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
 
 
 _STRINGS = "doc bigint, text_key int, start int, strings int"
+_STRING_COLUMNS = ["doc", "text_key", "start", "strings"]
+_BLOCK_COLUMNS = ["bucket", "facts", "pieces"]
+
+
+def _piece_blocks(rows: list[tuple], pieces: list[bytes] | None) -> pd.DataFrame:
+    """``rows`` of (doc, text_key, start, strings, anchor) in one block a bucket, with their compressed bytes.
+
+    Settled strings have no ``pieces`` and need not meet, so they stay in one block.
+    """
+    if not rows:
+        return pd.DataFrame(columns=_BLOCK_COLUMNS)
+    *columns, anchor = zip(*rows, strict=True)
+    doc, text_key, start, strings = map(np.array, columns)
+    anchor = np.array(anchor, np.uint64)
+    facts = {"anchor": anchor, "doc": doc, "text_key": text_key, "start": start, "strings": strings}
+    if pieces is None:
+        bucket = int(doc[0] + start[0]) % BUCKETS
+        return pd.DataFrame([(bucket, _packed(facts, np.arange(len(rows)), _PIECE_FACTS), None)], columns=_BLOCK_COLUMNS)
+    bucket = (anchor >> np.uint64(32)) % np.uint64(BUCKETS)
+    # Pieces of one anchor are mostly alike, so they compress well side by side.
+    order = np.lexsort((anchor, bucket))
+    compressor = zstandard.ZstdCompressor()
+    blocks = [
+        (int(bucket[part[0]]), _packed(facts, part, _PIECE_FACTS), compressor.compress(b"".join(pieces[i] for i in part)))
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+    ]
+    return pd.DataFrame(blocks, columns=_BLOCK_COLUMNS)
 
 
 def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of each piece whose start is in ``pieces``; without bytes, if a smaller document of this task has the same piece."""
-    columns = ["bucket", "doc", "text_key", "start", "strings", "anchor", "piece"]
     smallest: dict[bytes, list[tuple]] = {}  # where the smallest document so far has each piece
     for batch in batches:
         settled: list[tuple] = []
@@ -216,7 +247,7 @@ def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if rows and doc > rows[0][0]:
                     before = settled[-1] if settled else None
                     if before and before[:2] == row[:2] and before[2] + before[3] == start:
-                        settled[-1] = (*before[:3], before[3] + strings)
+                        settled[-1] = (*before[:3], before[3] + strings, before[4])
                     else:
                         settled.append(row)
                     continue
@@ -224,22 +255,43 @@ def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     settled += rows
                     rows.clear()
                 rows.append(row)
-        yield pd.DataFrame([((row[0] + row[2]) % BUCKETS, *row[:4], None, None) for row in settled], columns=columns)
-    sent = []
-    for piece, rows in smallest.items():
-        anchor = rows[0][4]
-        sent += [((anchor >> 32) % BUCKETS, *row[:4], anchor - 2**63, piece) for row in rows]
-        if len(sent) >= 50_000:
-            yield pd.DataFrame(sent, columns=columns)
-            sent = []
-    yield pd.DataFrame(sent, columns=columns)
+        yield _piece_blocks(settled, None)
+    sent = [(row, piece) for piece, rows in smallest.items() for row in rows]
+    yield _piece_blocks([row for row, _ in sent], [piece for _, piece in sent])
 
 
 def first_documents(pieces: dict[bytes, int], length: int = LENGTH) -> dict[bytes, np.ndarray]:
     """For each string of ``length`` bytes in each piece, the smallest document among all pieces that contain it.
 
-    ``pieces`` gives the smallest document of each piece.
+    ``pieces`` gives the smallest document of each piece. Only runs of strings whose
+    hashes occur twice go into the suffix array.
     """
+    joined = b"".join(pieces)
+    hashes = _substring_hashes(joined, length)
+    begins = np.cumsum([0, *map(len, pieces)])
+    inside = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(begins, begins[1:], strict=False)])
+    order = np.argsort(hashes[inside])
+    equal = np.diff(hashes[inside][order]) == 0
+    twice = np.zeros(len(joined) + 1, bool)
+    twice[inside[order]] = np.concatenate([[False], equal]) | np.concatenate([equal, [False]])
+    found, places, runs = {}, [], {}
+    for (piece, doc), at in zip(pieces.items(), begins, strict=False):
+        strings = len(piece) - length + 1
+        found[piece] = np.full(strings, doc)
+        edges = np.flatnonzero(np.diff(twice[at : at + strings].astype(np.int8), prepend=0, append=0))
+        for start, end in edges.reshape(-1, 2).tolist():
+            run = piece[start : end + length - 1]
+            runs[run] = min(doc, runs.get(run, doc))
+            places.append((piece, start, end, run))
+    if runs:
+        first = _first_in_array(runs, length)
+        for piece, start, end, run in places:
+            found[piece][start:end] = first[run]
+    return found
+
+
+def _first_in_array(pieces: dict[bytes, int], length: int) -> dict[bytes, np.ndarray]:
+    """What ``first_documents`` returns, from the suffix array of all ``pieces``."""
     joined = b"\0".join(pieces)
     symbols = []
     owner = np.empty(len(joined) + 1, np.int64)
@@ -267,11 +319,18 @@ def first_documents(pieces: dict[bytes, int], length: int = LENGTH) -> dict[byte
 
 def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
     """Runs of strings of some buckets that a smaller document has."""
-    settled = group["piece"].isna()
-    rows = list(group.loc[settled, ["doc", "text_key", "start", "strings"]].itertuples(index=False, name=None))
-    by_anchor: dict[int, dict[bytes, int]] = {}
+    settled = group["pieces"].isna()
+    facts = _unpacked(list(group.loc[settled, "facts"]), _PIECE_FACTS) if settled.any() else {}
+    rows = list(zip(*(facts[name].tolist() for name in _STRING_COLUMNS), strict=True)) if facts else []
     group = group[~settled]
-    for anchor, piece, doc in zip(group["anchor"], group["piece"], group["doc"], strict=True):
+    if group.empty:
+        return pd.DataFrame(rows, columns=_STRING_COLUMNS)
+    facts = _unpacked(list(group["facts"]), _PIECE_FACTS)
+    joined = b"".join(map(zstandard.ZstdDecompressor().decompress, group["pieces"]))
+    ends = np.cumsum(facts["strings"].astype(np.int64) + LENGTH - 1).tolist()
+    own = [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+    by_anchor: dict[int, dict[bytes, int]] = {}
+    for anchor, piece, doc in zip(facts["anchor"].tolist(), own, facts["doc"].tolist(), strict=True):
         pieces = by_anchor.setdefault(anchor, {})
         pieces[piece] = min(doc, pieces.get(piece, doc))
     found: dict[bytes, np.ndarray] = {}
@@ -290,12 +349,12 @@ def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
     if waiting:
         found |= first_documents(waiting)
     for doc, text_key, start, piece in zip(
-        group["doc"], group["text_key"], group["start"], group["piece"], strict=True
+        *(facts[name].tolist() for name in _STRING_COLUMNS[:3]), own, strict=True
     ):
         repeated = np.concatenate([[False], found[piece] < doc, [False]])
         edges = np.flatnonzero(repeated[1:] != repeated[:-1])
         rows += [(doc, text_key, start + a, b - a) for a, b in edges.reshape(-1, 2)]
-    return pd.DataFrame(rows, columns=["doc", "text_key", "start", "strings"])
+    return pd.DataFrame(rows, columns=_STRING_COLUMNS)
 
 
 def repeated_strings(documents: DataFrame) -> DataFrame:
@@ -310,9 +369,9 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     pieces = shared.groupBy("doc", "text_key").agg(F.collect_list("start").alias("pieces"))
     pieces = pieces.checkpoint()
     with_pieces = documents.join(pieces.hint("shuffle_hash"), ["doc", "text_key"])
-    sent = with_pieces.mapInPandas(_send_pieces, f"bucket int, {_STRINGS}, anchor bigint, piece binary")
+    sent = with_pieces.mapInPandas(_send_pieces, "bucket int, facts binary, pieces binary")
     sent = sent.repartition("bucket").sortWithinPartitions("bucket")
-    repeated = sent.mapInPandas(_in_whole_buckets(_repeated_strings, 20_000), _STRINGS)
+    repeated = sent.mapInPandas(_in_whole_buckets(_repeated_strings, 200), _STRINGS)
     return repeated.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
 
 
