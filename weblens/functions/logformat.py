@@ -110,6 +110,13 @@ def agent_two_tokens(tokens: Column) -> Column:
     )
 
 
+def whole_agent(value: Column) -> Column:
+    """The complete agent of a line, its twelfth token and all after it, without any quote."""
+    line = F.rtrim(value)
+    start = F.length(F.substring_index(line, " ", MIN_TOKENS - 1)) + 2
+    return F.replace(F.substr(line, start), F.lit('"'), F.lit(""))
+
+
 def offset_minutes(offset_token: Column) -> Column:
     """Signed UTC offset in minutes from a token like ``+0800]``; NULL when it has another form."""
     sign = F.when(F.regexp_extract(offset_token, OFFSET_RE, 1) == "-", -1).otherwise(1)
@@ -125,13 +132,18 @@ def status_class(status: Column) -> Column:
     )
 
 
-def is_page_request(is_valid: Column, request: Column) -> Column:
-    """A successful request for a page rather than a static asset (query string ignored)."""
+def is_asset(request: Column) -> Column:
+    """A request for a static asset such as a style sheet or picture (query string ignored)."""
     path = F.substring_index(request, "?", 1)
     asset = F.lit(False)
     for suffix in ASSET_SUFFIXES:
         asset = asset | path.endswith(F.lit(suffix))
-    return is_valid & ~asset
+    return asset
+
+
+def is_page_request(is_valid: Column, request: Column) -> Column:
+    """A successful request for a page rather than a static asset."""
+    return is_valid & ~is_asset(request)
 
 
 def minute_of(ts: Column) -> Column:

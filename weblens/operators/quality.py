@@ -44,6 +44,10 @@ def quarantine(log: DataFrame) -> DataFrame:
     )
 
 
+#: Lines of a file whose numbers are ordered in one task.
+RUN_BLOCK = 1_000_000
+
+
 def duplicate_deliveries(log: DataFrame) -> DataFrame:
     """Per file, the lines delivered more than once.
 
@@ -72,22 +76,12 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
     )
 
 
-def file_completeness_check(log: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Delivered lines per file against the manifest of announced files.
-
-    ``status``: ``missing`` (announced, nothing arrived), ``unannounced`` (lines
-    but no announcement), ``short`` (fewer distinct lines than declared),
-    ``unknown`` (no declared count), else ``complete``. A file announced more
-    than once uses its latest announcement (NULL ``rotated_at`` oldest, then the
-    highest ``file_id``); ``announcements`` counts them all.
-    """
-    delivered = log.groupBy("source_file").agg(
-        F.count_distinct("line_no").alias("received"), F.max("line_no").alias("max_line_no")
-    )
+def latest_announcements(manifest: DataFrame) -> DataFrame:
+    """``source_file, declared_lines, announcements`` of each announced file, by its latest announcement."""
     latest = Window.partitionBy("source_file").orderBy(
         F.col("rotated_at").desc_nulls_last(), F.col("file_id").desc()
     )
-    announced = (
+    return (
         manifest.select(
             "source_file",
             "declared_lines",
@@ -97,7 +91,57 @@ def file_completeness_check(log: DataFrame, manifest: DataFrame) -> DataFrame:
         .where(F.col("_pick") == 1)
         .drop("_pick")
     )
-    both = delivered.join(announced, "source_file", "full_outer")
+
+
+def redelivery_requests(log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Line ranges that never arrived: ``source_file, from_line, to_line, lines``.
+
+    A file should have the lines from 1 to its highest received number or, if that is
+    more, to the number its server declared. Received numbers are first joined to runs
+    within blocks of ``RUN_BLOCK`` lines, so a very long file is not ordered in one task.
+    """
+    number = F.col("line_no")
+    received = log.select("source_file", "line_no", F.floor(number / RUN_BLOCK).alias("_block")).distinct()
+    in_block = Window.partitionBy("source_file", "_block").orderBy("line_no")
+    runs = (
+        received.withColumn("_run", number - F.row_number().over(in_block))
+        .groupBy("source_file", "_block", "_run")
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .select("source_file", "first", "last", F.lit(False).alias("declared"))
+    )
+    # The end of a declared file is the run after its last line; it holds no line itself.
+    ends = latest_announcements(manifest).where(F.col("declared_lines").isNotNull()).select(
+        "source_file", (F.col("declared_lines") + 1).alias("first"), F.lit(0).alias("last"), F.lit(True).alias("declared")
+    )
+    file = Window.partitionBy("source_file")
+    before = file.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        runs.unionByName(ends)
+        .withColumn("_highest", F.max("last").over(file))
+        .where(~F.col("declared") | (F.col("first") > F.col("_highest")))
+        .select(
+            "source_file",
+            (F.greatest(F.coalesce(F.max("last").over(before), F.lit(0)), F.lit(0)) + 1).alias("from_line"),
+            (F.col("first") - 1).alias("to_line"),
+        )
+        .where(F.col("from_line") <= F.col("to_line"))
+        .withColumn("lines", F.col("to_line") - F.col("from_line") + 1)
+    )
+
+
+def file_completeness_check(log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Delivered lines per file against the manifest of announced files.
+
+    ``status``: ``missing`` (announced, nothing arrived), ``unannounced`` (lines
+    but no announcement), ``short`` (fewer distinct lines than declared),
+    ``unknown`` (no declared count), else ``complete``. A file announced more
+    than once uses its latest announcement (NULL ``rotated_at`` oldest, then the
+    highest ``file_id``); ``announcements`` counts them all.
+    """
+    delivered = log.groupBy("source_file").agg(
+        F.count_distinct("line_no").alias("received"), F.max("line_no").alias("max_line_no")
+    )
+    both = delivered.join(latest_announcements(manifest), "source_file", "full_outer")
     status = (
         F.when(F.col("received").isNull(), "missing")
         .when(F.col("announcements").isNull(), "unannounced")
@@ -189,3 +233,14 @@ f AS (SELECT *, try_strptime(regexp_extract(source_file, 'access[.]log-([0-9]{10
       FROM rec WHERE event_time IS NOT NULL)
 SELECT source_file, line_no, event_time, date_diff('second', event_time, file_start) AS lateness_seconds
 FROM f WHERE event_time < file_start"""
+
+REDELIVERY_REQUESTS_SQL = """
+WITH g AS (SELECT DISTINCT source_file, line_no FROM access_log),
+m AS (SELECT source_file, declared_lines FROM log_files
+      QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY rotated_at DESC NULLS LAST, file_id DESC) = 1),
+n AS (SELECT source_file, max(n) AS n FROM (SELECT source_file, max(line_no) AS n FROM g GROUP BY 1
+                                            UNION ALL SELECT source_file, declared_lines FROM m) GROUP BY 1),
+missing AS (SELECT source_file, unnest(range(1, n + 1)) AS line_no FROM n WHERE n > 0 EXCEPT SELECT * FROM g),
+r AS (SELECT *, line_no - row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS run FROM missing)
+SELECT source_file, min(line_no) AS from_line, max(line_no) AS to_line, count(*) AS lines
+FROM r GROUP BY source_file, run"""

@@ -211,6 +211,16 @@ def on_tracked_pages(recs: DataFrame, pages: DataFrame) -> DataFrame:
     return recs.join(pages.select(F.col("path").alias("request")).distinct(), "request", "left_semi")
 
 
+def with_tracked_page(recs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add ``tracked_page``: the request of a successful record if it is a tracked path, else NULL."""
+    seen = F.when(F.col("is_valid"), F.col("request"))
+    paths = tracked_paths(pages)
+    if paths is not None:
+        return recs.withColumn("tracked_page", F.when(seen.isin(paths), seen))
+    tracked = pages.select(F.col("path").alias("tracked_page")).distinct()
+    return recs.join(tracked, seen == F.col("tracked_page"), "left")
+
+
 def with_fields(recs: DataFrame) -> DataFrame:
     """Accepted records whose time, referrer and agent are all present (any status)."""
     return recs.where(

@@ -26,6 +26,8 @@ from weblens.operators.common import reused
 
 GAP_SECONDS = 1800
 EXIT = "(exit)"
+#: A subscription is a request for this path that is answered with status 201.
+SUBSCRIBE_PATH = "/api/subscribe"
 
 
 def page_records(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -168,6 +170,72 @@ def visit_sources(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     )
 
 
+def subscriptions_by_page(recs: DataFrame, pages: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Visits that read each tracked page and how many subscribe afterwards.
+
+    Columns: ``request, visits, subscribed, subscription_rate``. An address's records
+    fold to one row per second and tracked page, with its first read and last
+    subscription, before visits are told apart.
+    """
+    dated = rec.with_tracked_page(rec.with_event_time(recs).where(F.col("event_time").isNotNull()), pages)
+    page = lf.is_page_request(F.col("is_valid"), F.col("request"))
+    subscribes = (F.substring_index("request", "?", 1) == SUBSCRIBE_PATH) & (F.col("status") == 201)
+    place = F.struct("event_time", "source_file", "line_no")
+    seconds = dated.groupBy("remote_addr", "event_time", F.when(page, F.col("tracked_page")).alias("page")).agg(
+        F.min(place).alias("read"), F.max(F.when(subscribes, place)).alias("subscription")
+    )
+    reads = with_session_start(seconds, gap_seconds).groupBy("remote_addr", "session_start", "page").agg(
+        F.min("read").alias("read"), F.max("subscription").alias("subscription")
+    )
+    last = F.max("subscription").over(Window.partitionBy("remote_addr", "session_start"))
+    return (
+        reads.withColumn("later", F.coalesce(last > F.col("read"), F.lit(False)))
+        .where(F.col("page").isNotNull())
+        .groupBy(F.col("page").alias("request"))
+        .agg(F.count(F.lit(1)).alias("visits"), F.count_if("later").alias("subscribed"))
+        .withColumn("subscription_rate", F.col("subscribed") / F.col("visits"))
+    )
+
+
+def concurrent_visits_hourly(recs: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Most visits open in one second of each hour: ``hour_key, visits, peak_visits, peak_time``.
+
+    A visit is cut at full hours, and each part adds one where it begins and takes one
+    away after its last second. These changes add up per second first, so an hour
+    has at most 3,600 rows however many visits it sees.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = rec.with_event_time(recs).where(F.col("event_time").isNotNull()).select("remote_addr", "event_time").distinct()
+    visits = with_session_start(seconds, gap_seconds).groupBy("remote_addr", "session_start").agg(
+        F.timestamp_diff("SECOND", epoch, F.first("session_start")).alias("start"),
+        F.timestamp_diff("SECOND", epoch, F.max("event_time")).alias("end"),
+    )
+    hours = F.sequence(F.floor(F.col("start") / 3600), F.floor(F.col("end") / 3600))
+    parts = visits.select("start", "end", F.explode(hours).alias("hour"))
+    opened = F.greatest(F.col("start") - F.col("hour") * 3600, F.lit(0))
+    closed = F.col("end") - F.col("hour") * 3600 + 1
+    changes = parts.select("hour", F.inline(F.array(
+        F.struct(opened.alias("second"), F.lit(1).alias("change")), F.struct(closed.alias("second"), F.lit(-1).alias("change"))
+    ))).where(F.col("second") < 3600)
+    by_second = changes.groupBy("hour", "second").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened")
+    )
+    so_far = Window.partitionBy("hour").orderBy("second")
+    peak = F.max(F.struct("open", (-F.col("second")).alias("earlier")))
+    hour = F.timestamp_add("HOUR", F.col("hour").cast("int"), epoch)
+    return (
+        by_second.withColumn("open", F.sum("change").over(so_far))
+        .groupBy("hour")
+        .agg(F.sum("opened").alias("visits"), peak.alias("peak"))
+        .select(
+            lf.hour_key(hour).alias("hour_key"),
+            "visits",
+            F.col("peak.open").alias("peak_visits"),
+            F.timestamp_add("SECOND", (-F.col("peak.earlier")).cast("int"), hour).alias("peak_time"),
+        )
+    )
+
+
 def transition_pairs(page_rows: DataFrame, tl: DataFrame) -> DataFrame:
     """One row per move between consecutive page requests of a session: ``from_path, to_path``.
 
@@ -283,3 +351,22 @@ v AS (SELECT remote_addr, sid, first(referer_domain ORDER BY event_time, source_
 SELECT source, count(*) AS sessions, count(DISTINCT remote_addr) AS unique_ips, avg(pages) AS avg_pages,
        count(*) FILTER (WHERE pages <= 1) AS bounces, count(*) FILTER (WHERE pages <= 1) / count(*) AS bounce_rate
 FROM v GROUP BY source"""
+
+SUBSCRIPTIONS_BY_PAGE_SQL = SESSIONS_CTE + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY remote_addr, sid ORDER BY event_time, source_file, line_no) AS place FROM s),
+b AS (SELECT remote_addr, sid, max(place) AS place FROM n
+      WHERE split_part(request, '?', 1) = '/api/subscribe' AND status = 201 GROUP BY ALL),
+p AS (SELECT remote_addr, sid, request, min(place) AS place FROM n
+      WHERE is_page AND request IN (SELECT path FROM tracked_pages) GROUP BY ALL)
+SELECT request, count(*) AS visits, count(*) FILTER (WHERE b.place > p.place) AS subscribed,
+       count(*) FILTER (WHERE b.place > p.place) / count(*) AS subscription_rate
+FROM p LEFT JOIN b USING (remote_addr, sid) GROUP BY 1"""
+
+# Every second of every visit, counted one by one.
+CONCURRENT_VISITS_HOURLY_SQL = SESSIONS_CTE + """,
+o1 AS (SELECT remote_addr, sid, unnest(generate_series(session_start, session_end, INTERVAL 1 SECOND)) AS moment FROM sess),
+o2 AS (SELECT moment, count(*) AS n FROM o1 GROUP BY 1),
+v AS (SELECT strftime(moment, '%Y%m%d%H') AS hour_key, count(DISTINCT (remote_addr, sid)) AS visits FROM o1 GROUP BY 1),
+k AS (SELECT strftime(moment, '%Y%m%d%H') AS hour_key, n AS peak_visits, moment AS peak_time FROM o2
+      QUALIFY row_number() OVER (PARTITION BY strftime(moment, '%Y%m%d%H') ORDER BY n DESC, moment) = 1)
+SELECT hour_key, visits, peak_visits, peak_time FROM v JOIN k USING (hour_key)"""

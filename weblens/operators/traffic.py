@@ -8,7 +8,7 @@ time-keyed view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions import logformat as lf
@@ -103,6 +103,29 @@ def bytes_served_hourly(recs: DataFrame) -> DataFrame:
     )
 
 
+def traffic_cube(recs: DataFrame) -> DataFrame:
+    """Requests, distinct addresses and bytes by day, server and status class, with all subtotals.
+
+    A column that a row sums over holds ``all``. Records are folded to one row per
+    address and finest cell first, so only those are copied for the eight levels.
+    """
+    keys = ["day", "server", "status_class"]
+    cells = dated(recs).groupBy(
+        F.col("day").cast("string").alias("day"),
+        F.substring_index("source_file", "/", 1).alias("server"),
+        lf.status_class(F.col("status")).alias("status_class"),
+        "remote_addr",
+    ).agg(count_rows().alias("n"), F.sum("body_bytes_sent").alias("size"))
+    totals = cells.cube(*keys).agg(
+        *[F.grouping(key).alias(f"_{key}") for key in keys],
+        F.sum("n").alias("requests"),
+        F.count_distinct("remote_addr").alias("unique_ips"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    names = [F.when(F.col(f"_{key}") == 1, "all").otherwise(F.col(key)).alias(key) for key in keys]
+    return totals.select(*names, "requests", "unique_ips", "bytes")
+
+
 def unique_ips_daily(recs: DataFrame) -> DataFrame:
     """Requests and distinct client addresses per calendar day."""
     return dated(recs).groupBy("day").agg(
@@ -164,6 +187,11 @@ def hour_of_day_profile(recs: DataFrame) -> DataFrame:
     )
 
 
+def utc_time() -> Column:
+    """The time of a record in UTC; NULL if its offset token has another form or its time does not parse."""
+    return F.timestamp_add("MINUTE", -lf.offset_minutes(F.col("offset_token")), lf.event_time(F.col("time_local")))
+
+
 def utc_hourly_requests(recs: DataFrame) -> DataFrame:
     """Requests per UTC hour, applying each line's own offset token (``+0800]``).
 
@@ -172,10 +200,8 @@ def utc_hourly_requests(recs: DataFrame) -> DataFrame:
     """
     if "offset_token" not in recs.columns:
         raise ValueError("utc_hourly_requests needs the offset_token column of records.parse_lines")
-    off = lf.offset_minutes(F.col("offset_token"))
-    utc = F.timestamp_add("MINUTE", -off, lf.event_time(F.col("time_local")))
     return (
-        recs.select(utc.alias("utc_time"))
+        recs.select(utc_time().alias("utc_time"))
         .where(F.col("utc_time").isNotNull())
         .groupBy(lf.hour_key(F.col("utc_time")).alias("hour_key"))
         .agg(count_rows().alias("requests"))
@@ -293,11 +319,13 @@ c AS (SELECT CAST(isodow(event_time) AS INTEGER) AS weekday, CAST(hour(event_tim
 n AS (SELECT CAST(isodow(day) AS INTEGER) AS weekday, count(DISTINCT day) AS days FROM dated GROUP BY 1)
 SELECT weekday, hour, requests, requests / days AS avg_requests FROM c JOIN n USING (weekday)"""
 
-UTC_HOURLY_REQUESTS_SQL = "WITH " + rec.RECORDS_CTE + """,
-u AS (SELECT event_time - (CASE WHEN substr(t[5], 1, 1) = '-' THEN -1 ELSE 1 END)
+UTC_CTE = """
+u AS (SELECT source_file, line_no, event_time - (CASE WHEN substr(t[5], 1, 1) = '-' THEN -1 ELSE 1 END)
                           * (CAST(substr(t[5], 2, 2) AS INTEGER) * 60 + CAST(substr(t[5], 4, 2) AS INTEGER))
                           * INTERVAL 1 MINUTE AS utc_time
-      FROM rec WHERE event_time IS NOT NULL AND regexp_full_match(t[5], '[+-][0-9]{4}[]]'))
+      FROM rec WHERE event_time IS NOT NULL AND regexp_full_match(t[5], '[+-][0-9]{4}[]]'))"""
+
+UTC_HOURLY_REQUESTS_SQL = "WITH " + rec.RECORDS_CTE + "," + UTC_CTE + """
 SELECT strftime(utc_time, '%Y%m%d%H') AS hour_key, count(*) AS requests FROM u GROUP BY 1"""
 
 CRAWLER_SHARE_DAILY_SQL = _DATED + """,
@@ -319,3 +347,12 @@ FROM s WHERE n >= 3 AND baseline_sd > 1e-9 AND abs((requests - baseline_mean) /
 STREAM_ERROR_ALERTS_SQL = _DATED + """
 SELECT hour_key, count(*) AS requests, (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) AS error_rate
 FROM dated GROUP BY 1 HAVING count(*) >= 100 AND (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) > 0.05"""
+
+TRAFFIC_CUBE_SQL = _DATED + """,
+c AS (SELECT strftime(event_time, '%Y-%m-%d') AS d, split_part(source_file, '/', 1) AS s, remote_addr, body_bytes_sent,
+             CASE WHEN status BETWEEN 100 AND 599 THEN substr(CAST(status AS VARCHAR), 1, 1) || 'xx'
+                  ELSE 'other' END AS k FROM dated)
+SELECT CASE WHEN grouping(d) = 1 THEN 'all' ELSE d END AS day, CASE WHEN grouping(s) = 1 THEN 'all' ELSE s END AS server,
+       CASE WHEN grouping(k) = 1 THEN 'all' ELSE k END AS status_class, count(*) AS requests,
+       count(DISTINCT remote_addr) AS unique_ips, CAST(coalesce(sum(body_bytes_sent), 0) AS BIGINT) AS bytes
+FROM c GROUP BY CUBE (d, s, k) HAVING count(*) > 0"""

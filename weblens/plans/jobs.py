@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import approx, clients, graph, models, pages, quality, related, traffic
+from weblens.operators import approx, browsers, clients, graph, models, pages, quality, related, traffic
 from weblens.operators import sessions as visits
 from weblens.operators import records as rec
 from weblens.operators import reports as rep
-from weblens.plans import ingest, store
+from weblens.plans import ingest, site_log, store
 from weblens.plans.report_job import read_reports, run_reports, run_text_reports
 from weblens.session import ensure_checkpoint_dir, fresh_folder, output_root
 from weblens.sources import tables
@@ -251,6 +251,17 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_lines(_records(spark, tables_dir))
 
 
+def redelivery_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line ranges that each server must send again."""
+    return quality.redelivery_requests(_log(spark, tables_dir), tables.read_log_files(spark, tables_dir))
+
+
+def merged_site_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All servers' accepted lines in true time order, also written as text files to folder ``site_log/lines``."""
+    path = f"{output_root(spark)}/site_log"
+    return site_log.merge_site_log(_log(spark, tables_dir), path, fresh_folder(spark, "site-log"))
+
+
 def report_store_upsert(
     spark: SparkSession,
     tables_dir: str,
@@ -324,6 +335,11 @@ def bytes_served_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.bytes_served_hourly(_records(spark, tables_dir))
 
 
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, addresses and bytes by day, server and status class, with every subtotal."""
+    return traffic.traffic_cube(_records(spark, tables_dir))
+
+
 def unique_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and distinct addresses per day."""
     return traffic.unique_ips_daily(_records(spark, tables_dir))
@@ -417,6 +433,18 @@ def status_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.status_by_agent(_records(spark, tables_dir))
 
 
+def browser_families_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per browser, told from the complete agent, written to folder ``browser_family``."""
+    path = f"{output_root(spark)}/reports/browser_family"
+    write_report(browsers.browser_families(_records(spark, tables_dir, ("value",))), "browser", "requests", path)
+    return read_report(spark, path, "browser", "requests").drop("position")
+
+
+def reader_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per tracked page from human readers, apart from those of robots."""
+    return browsers.reader_page_views(_records(spark, tables_dir, ("value",)), _pages(spark, tables_dir))
+
+
 # Client addresses ---------------------------------------------------------------------
 
 
@@ -488,6 +516,16 @@ def visit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.visit_sources(_records(spark, tables_dir))
 
 
+def subscriptions_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the visits reading each tracked page that subscribe afterwards."""
+    return visits.subscriptions_by_page(_records(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def concurrent_visits_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most visits open at the same moment in each hour."""
+    return visits.concurrent_visits_hourly(_records(spark, tables_dir))
+
+
 def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each page the five pages most often read in the same visit."""
     return related.related_pages(_records(spark, tables_dir))
