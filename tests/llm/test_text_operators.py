@@ -197,6 +197,12 @@ def test_shards_are_even_and_positions_have_no_gaps(spark, rows, tables):
     for shard in {r.shard for r in shards}:
         places = sorted(r.slot for r in shards if r.shard == shard)
         assert places == list(range(len(places)))
+    # No shard is above the mean by more than one slot.
+    loads, slots = Counter(), Counter()
+    for r in shards:
+        loads[r.shard] += r["size"]
+        slots[r.virtual_slot] += r["size"]
+    assert max(loads.values()) <= sum(loads.values()) / sharding.SHARDS + max(slots.values())
 
 
 def test_rebalancing_moves_few_slots(spark):
@@ -208,6 +214,32 @@ def test_rebalancing_moves_few_slots(spark):
     assert max(loads) - min(loads) <= 30 and 0 < moved <= 32
 
 
+def test_later_runs_edit_the_stored_slot_map(spark, tmp_path):
+    path = str(tmp_path / "slots")
+    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('x', 50 + CAST(id % 97 AS INT)) AS text")
+
+    sizes = Counter()
+
+    def shards(rows, count):
+        placed = sharding.shard_documents(rows, count, path).collect()
+        sizes.clear()
+        sizes.update({slot: 0 for slot in {r.virtual_slot for r in placed}})
+        for r in placed:
+            sizes[r.virtual_slot] += len(r.text) + 1
+        return {r.virtual_slot: r.shard for r in placed}
+
+    def moved(before, after):
+        return sum(sizes[slot] for slot, shard in before.items() if after[slot] != shard) / sum(sizes.values())
+
+    first = shards(docs.where("doc_id < 5000"), 4)
+    grown = shards(docs, 4)
+    assert moved(first, grown) < 0.15
+    # A fifth shard takes a fifth of the bytes, and hardly any others move.
+    wider = shards(docs, 5)
+    assert 0.19 < moved(grown, wider) < 0.25
+    assert {r.version for r in spark.read.parquet(path).select("version").distinct().collect()} == {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize(
     "weights",
     [{"a": 5.0, "b": 3.0, None: 1.0, "c": 0.5}, {"a": 0.7183, "b": 0.2814, "c": 0.0003}, {f"s{i}": 1 / (i + 1) for i in range(9)}],

@@ -14,6 +14,7 @@ table gives an empty result and an even slot map.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,21 +86,46 @@ def rebalance_slot_map(slot_map: DataFrame, slot_bytes: DataFrame, shards: int =
     return placed.select("version", "slot.virtual_slot", "slot.shard")
 
 
+def stored_slot_map(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of the slot map under ``path``, or None if there is none yet."""
+    try:
+        versions = spark.read.schema("virtual_slot bigint, shard int, version bigint").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return None if newest is None else versions.where(F.col("version") == newest)
+
+
 def balanced_slot_map(spark: SparkSession, slot_bytes: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
-    """Both versions of a new slot map, even and rebalanced, stored under ``path``; returns the current one."""
-    even = even_slot_map(spark, shards)
-    rebalance_slot_map(even, slot_bytes, shards).unionByName(even).write.partitionBy("version").parquet(path)
-    return spark.read.parquet(path).where("version = 1").select("virtual_slot", "shard")
+    """Edit the slot map under ``path`` until the shards hold near equal bytes, and store it as the next version.
+
+    Without a stored map, the even one is stored and edited. Returns the new version;
+    the earlier ones stay readable.
+    """
+    known = stored_slot_map(spark, path)
+    if known is None:
+        even_slot_map(spark, shards).write.partitionBy("version").parquet(path)
+        known = stored_slot_map(spark, path)
+    edited = rebalance_slot_map(known, slot_bytes, shards).checkpoint()
+    edited.write.mode("append").partitionBy("version").parquet(path)
+    return edited.select("virtual_slot", "shard")
 
 
-def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``documents`` with the columns ``virtual_slot`` and ``shard`` (existing ones of these names are replaced)."""
+def shard_documents(documents: DataFrame, shards: int = SHARDS, slot_maps: str | None = None) -> DataFrame:
+    """``documents`` with the columns ``virtual_slot`` and ``shard`` (existing ones of these names are replaced).
+
+    ``slot_maps`` is the folder of the slot map that earlier runs have left. With it,
+    grown documents or another number of shards move only the slots that have to move.
+    """
     spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     slotted = documents.select(
         F.struct("*").alias("row"), virtual_slot(F.col("doc_id"), F.col("text")).alias("virtual_slot")
     )
     slot_bytes = slotted.groupBy("virtual_slot").agg(F.sum(record_size(F.col("row.text"))).alias("bytes"))
-    slot_map = balanced_slot_map(spark, slot_bytes, fresh_folder(spark, "slot-map"), shards)
+    slot_map = balanced_slot_map(spark, slot_bytes, slot_maps or fresh_folder(spark, "slot-map"), shards)
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("virtual_slot", "shard")]
     # The slot map has one row for each slot, whatever the size of the documents.
     return slotted.join(F.broadcast(slot_map), "virtual_slot").select(*kept, "virtual_slot", "shard")
