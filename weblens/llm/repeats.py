@@ -92,9 +92,9 @@ def anchored_pieces(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.n
 
 
 #: Facts of a piece that travel without its bytes. Anchors within a bucket are told apart by 32 bits.
-_FACTS = {"anchor": np.uint32, "doc": np.int64, "text_key": np.int32, "start": np.int32}
+_FACTS = {"anchor": np.uint32, "row_key": np.int64, "start": np.int32}
 #: Facts of a piece that travels with its bytes, or of a run of strings that are settled.
-_PIECE_FACTS = _FACTS | {"strings": np.int32}
+_PIECE_FACTS = {"anchor": np.uint32, "doc": np.int64, "text_key": np.int64, "start": np.int32, "strings": np.int32}
 
 
 def _packed(facts: dict[str, np.ndarray], rows: np.ndarray, kinds: dict[str, type] = _FACTS) -> bytes:
@@ -136,10 +136,10 @@ def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Blocks of pieces by bucket; ``shared`` ones are known to have anchors that occur in several documents."""
 
     def blocks(parts: list[tuple]) -> pd.DataFrame:
-        anchor, doc, text_key, start = (np.concatenate(column) for column in zip(*parts, strict=True))
+        anchor, row_key, start = (np.concatenate(column) for column in zip(*parts, strict=True))
         bucket = (anchor >> np.uint64(32)) % np.uint64(BUCKETS)
-        facts = {"anchor": anchor, "doc": doc, "text_key": text_key, "start": start}
-        shared, outer = _in_several_documents(anchor, doc)
+        facts = {"anchor": anchor, "row_key": row_key, "start": start}
+        shared, outer = _in_several_documents(anchor, row_key)
         rows = []
         # Two pieces of each shared anchor also go on to tell the other tasks.
         for known, chosen in ((True, shared), (False, outer | ~shared)):
@@ -151,11 +151,10 @@ def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     parts, held = [], 0
     for batch in batches:
-        for doc, text_key, text in zip(batch["doc"], batch["text_key"], batch["text"], strict=True):
+        for row_key, text in zip(batch["row_key"], batch["text"], strict=True):
             anchor, start, _ = anchored_pieces(text.encode())
             if len(anchor):
-                same = np.ones(len(anchor), np.int64)
-                parts.append((anchor, same * doc, same * text_key, start))
+                parts.append((anchor, np.full(len(anchor), row_key, np.int64), start))
                 held += len(anchor)
             if held >= BLOCK_PIECES:
                 yield blocks(parts)
@@ -192,13 +191,13 @@ def _shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
         facts = _unpacked(list(blocks["block"]))
         if not known:
             bucket = np.repeat(blocks["bucket"].to_numpy(np.uint64), blocks["block"].map(len) // _width(_FACTS))
-            shared, _ = _in_several_documents(bucket << np.uint64(32) | facts["anchor"], facts["doc"])
+            shared, _ = _in_several_documents(bucket << np.uint64(32) | facts["anchor"], facts["row_key"])
             facts = {name: values[shared] for name, values in facts.items()}
         found.append(facts)
-    return pd.DataFrame({name: np.concatenate([f[name] for f in found]) for name in ("doc", "text_key", "start")})
+    return pd.DataFrame({name: np.concatenate([f[name] for f in found]) for name in ("row_key", "start")})
 
 
-_STRINGS = "doc bigint, text_key int, start int, strings int"
+_STRINGS = "doc bigint, text_key bigint, start int, strings int"
 _STRING_COLUMNS = ["doc", "text_key", "start", "strings"]
 _BLOCK_COLUMNS = ["bucket", "facts", "pieces"]
 
@@ -238,7 +237,8 @@ def _send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ):
             data = text.encode()
             anchors, starts, lengths = anchored_pieces(data)
-            own = np.searchsorted(starts, np.unique(pieces))
+            # Rows with equal ids get each other's pieces too.
+            own = np.flatnonzero(np.isin(starts, pieces))
             for anchor, start, strings in zip(
                 anchors[own].tolist(), starts[own].tolist(), lengths[own].tolist(), strict=True
             ):
@@ -363,12 +363,15 @@ def repeated_strings(documents: DataFrame) -> DataFrame:
     ``documents`` has ``doc``, ``text_key`` and ``text``, without nulls.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    # Rows without id are told apart by their texts, so that their pieces do not meet in one group.
+    row_key = F.when(F.col("doc") == int(NO_ID), F.col("text_key")).otherwise(F.col("doc"))
+    documents = documents.withColumn("row_key", row_key)
     anchors = documents.mapInPandas(_send_anchors, "bucket int, shared boolean, block binary")
     anchors = anchors.repartition("bucket").sortWithinPartitions("bucket")
-    shared = anchors.mapInPandas(_in_whole_buckets(_shared_anchors, 2_000), "doc bigint, text_key int, start int")
-    pieces = shared.groupBy("doc", "text_key").agg(F.collect_list("start").alias("pieces"))
+    shared = anchors.mapInPandas(_in_whole_buckets(_shared_anchors, 2_000), "row_key bigint, start int")
+    pieces = shared.groupBy("row_key").agg(F.collect_list("start").alias("pieces"))
     pieces = pieces.checkpoint()
-    with_pieces = documents.join(pieces.hint("shuffle_hash"), ["doc", "text_key"])
+    with_pieces = documents.join(pieces.hint("shuffle_hash"), "row_key")
     sent = with_pieces.mapInPandas(_send_pieces, "bucket int, facts binary, pieces binary")
     sent = sent.repartition("bucket").sortWithinPartitions("bucket")
     repeated = sent.mapInPandas(_in_whole_buckets(_repeated_strings, 200), _STRINGS)
@@ -400,10 +403,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
             rows.append((n_bytes, n_bytes - len(kept), spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
+    text = F.coalesce("text", F.lit(""))
+    # All rows without id share a number, so only the key tells them apart; it is longer for them.
+    short_key = F.pmod(F.hash(text).cast("long"), F.lit(2**32))
+    text_key = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(short_key)
     documents = read_table(spark, tables_dir, "documents").select(
         F.coalesce("doc_id", F.lit(int(NO_ID))).alias("doc"),
-        F.hash(F.coalesce("text", F.lit(""))).alias("text_key"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        text_key.alias("text_key"),
+        text.alias("text"),
     )
     runs = repeated_strings(documents)
     schema = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
