@@ -111,6 +111,18 @@ def test_sets_of_one_prefix_are_compared_with_each_other(spark):
     assert got == sorted(components(texts, 3, 90), key=repr)
 
 
+def test_texts_meet_in_rare_words_that_no_other_text_has(spark):
+    """Three texts share all their rare words; only the last two are similar."""
+    rare, start = prose(8, 40), prose(9, 2)
+    common = [f"{start} {prose(seed, 200)}" for seed in (10, 11)]
+    common.append(f"{start} {changed(prose(11, 200), 12, 1)}")
+    texts = [(i, f"{rare} {text}") for i, text in enumerate(common)]
+    texts += [(100 + i, common[i % 3]) for i in range(60)]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    got = answers(ngram_join.join_similar(frame), "doc_id", "n_shingles", "component_id")
+    assert got == sorted(components(texts, 3, 90), key=repr)
+
+
 def test_parities_differ_in_no_more_bits_than_sets():
     draw = np.random.default_rng(3)
     a = np.unique(draw.integers(0, 1 << 63, 900).astype(np.uint64))

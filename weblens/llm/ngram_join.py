@@ -171,7 +171,7 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> Dat
 
 def _first_comparisons(nodes: DataFrame, groups: DataFrame, shared: DataFrame, least_percent: int) -> DataFrame:
     """Each node with the first node of its group, and with that of the group that leads one of its n-grams."""
-    leads = shared.groupBy("group").agg(F.min("lead")["group"].alias("lead"))
+    leads = shared.where("groups > 1").groupBy("group").agg(F.min("lead")["group"].alias("lead"))
     lead = groups.select(F.col("group").alias("lead"), F.col("first").alias("lead_first"))
     compared = groups.join(leads, "group", "left").where("members > 1 or lead is not null").join(lead, "lead", "left")
     to = F.explode(F.array_compact(F.array("first", "lead_first"))).alias("to")
@@ -279,7 +279,11 @@ def join_similar(
         F.first("size").alias("size"),
         F.first("prefix").alias("prefix"),
     )
-    tokens = groups.select("group", "size", F.posexplode("prefix").alias("place", "token"))
+    tokens = groups.select("group", "size", "members", F.posexplode("prefix").alias("place", "token"))
+    # Members of one group meet in its first n-gram, also if no other group has it. Different sets
+    # of equal size differ in two n-grams at least, so those of short texts are not similar.
+    meets_itself = (F.col("members") > 1) & (F.col("place") == 0)
+    meets_itself &= 100 + least_percent <= (100 - least_percent) * F.col("size")
     of_token = Window.partitionBy("token")
     shared = stored(
         "shared",
@@ -287,7 +291,9 @@ def join_similar(
             "*",
             F.count("*").over(of_token).alias("groups"),
             F.min(F.struct("place", "group")).over(of_token).alias("lead"),
-        ).where("groups > 1"),
+        )
+        .where((F.col("groups") > 1) | meets_itself)
+        .drop("members"),
     )
     groups = groups.select("group", "first", "members")
 
