@@ -123,6 +123,13 @@ def test_repeats_equal_a_search_for_every_string(spark, rows, tables):
     assert Counter(map(tuple, repeats.documents_without_repeats(spark, tables).collect())) == wanted
 
 
+def test_repeats_move_the_texts_once(spark, tables):
+    cut = repeats.documents_without_repeats(spark, tables)
+    cut.collect()
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, rows, tables):
     sets = []
     for doc, text, *_ in rows:

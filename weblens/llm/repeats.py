@@ -357,15 +357,21 @@ def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=_STRING_COLUMNS)
 
 
+def _with_row_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with the key that their texts are moved by.
+
+    Rows without id are told apart by their texts, so that their pieces do not meet in one group.
+    """
+    return rows.withColumn("row_key", F.when(F.col("doc") == int(NO_ID), F.col("text_key")).otherwise(F.col("doc")))
+
+
 def repeated_strings(documents: DataFrame) -> DataFrame:
     """Runs of strings that a smaller document has: doc, text_key, and ``runs`` of (start, strings), one row a text.
 
     ``documents`` has ``doc``, ``text_key`` and ``text``, without nulls.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    # Rows without id are told apart by their texts, so that their pieces do not meet in one group.
-    row_key = F.when(F.col("doc") == int(NO_ID), F.col("text_key")).otherwise(F.col("doc"))
-    documents = documents.withColumn("row_key", row_key)
+    documents = _with_row_key(documents)
     anchors = documents.mapInPandas(_send_anchors, "bucket int, shared boolean, block binary")
     anchors = anchors.repartition("bucket").sortWithinPartitions("bucket")
     shared = anchors.mapInPandas(_in_whole_buckets(_shared_anchors, 2_000), "row_key bigint, start int")
@@ -405,7 +411,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
     text = F.coalesce("text", F.lit(""))
     # All rows without id share a number, so only the key tells them apart; it is longer for them.
-    short_key = F.pmod(F.hash(text).cast("long"), F.lit(2**32))
+    short_key = F.hash(text).cast("long").bitwiseAND(F.lit(2**32 - 1))
     text_key = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(short_key)
     documents = read_table(spark, tables_dir, "documents").select(
         F.coalesce("doc_id", F.lit(int(NO_ID))).alias("doc"),
@@ -415,6 +421,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     runs = repeated_strings(documents)
     schema = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     result = F.pandas_udf(cut, schema)(F.col("text"), F.col("runs"))
-    joined = documents.join(runs.hint("shuffle_hash"), ["doc", "text_key"], "left")
+    # The texts are moved by the same key as for their pieces, so Spark moves them once for both. An equality
+    # of the text keys would be a second key of the join, which needs another order of the texts.
+    runs = _with_row_key(runs).select("row_key", F.col("text_key").alias("of_text"), "runs")
+    documents = _with_row_key(documents)
+    same_text = F.col("text_key").bitwiseXOR(F.col("of_text")) == 0
+    same_row = (documents["row_key"] == runs["row_key"]) & same_text
+    joined = documents.join(runs.hint("shuffle_hash"), same_row, "left")
     doc_id = F.when(F.col("doc") != int(NO_ID), F.col("doc"))
     return joined.select(doc_id.alias("doc_id"), result.alias("cut")).select("doc_id", "cut.*")
