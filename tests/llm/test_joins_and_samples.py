@@ -123,6 +123,14 @@ def test_texts_meet_in_rare_words_that_no_other_text_has(spark):
     assert got == sorted(components(texts, 3, 90), key=repr)
 
 
+def test_only_ngrams_that_similar_sizes_share_are_kept(spark):
+    """Groups a and b have sizes that similar sets may have; c is too small for them."""
+    rows = [(1, "a", 100, 2), (1, "b", 105, 0), (1, "c", 60, 0), (2, "a", 100, 3), (2, "c", 60, 1)]
+    tokens = spark.createDataFrame(rows, "token long, group string, size int, place int")
+    kept = ngram_join._with_partners(tokens, 90).where("has_partner").select("token", "group")
+    assert {tuple(r) for r in kept.collect()} == {(1, "a"), (1, "b")}
+
+
 def test_parities_differ_in_no_more_bits_than_sets():
     draw = np.random.default_rng(3)
     a = np.unique(draw.integers(0, 1 << 63, 900).astype(np.uint64))

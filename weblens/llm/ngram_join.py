@@ -130,6 +130,19 @@ def _may_share(size_a: Column, size_b: Column, most_shared: Column, least_percen
     return (100 + least_percent) * most_shared >= least_percent * (size_a + size_b)
 
 
+def _with_partners(tokens: DataFrame, least_percent: int) -> DataFrame:
+    """``tokens`` with ``has_partner``: whether another group has the n-gram and a size that allows similar sets."""
+    by_size = Window.partitionBy("token").orderBy("size", "group")
+    size = F.col("size")
+    # The smaller set of a pair fits the next larger one, if it fits any.
+    fits = _may_share(size, F.col("next_size"), size - F.col("place"), least_percent)
+    tokens = tokens.withColumn("next_size", F.lead("size").over(by_size)).withColumn("fits", F.coalesce(fits, F.lit(False)))
+    before = F.max(F.when(F.col("fits"), size)).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    tokens = tokens.withColumn("before", before)
+    has_partner = F.col("fits") | F.coalesce(100 * F.col("before") >= least_percent * size, F.lit(False))
+    return tokens.withColumn("has_partner", has_partner).drop("next_size", "fits", "before")
+
+
 def _parities_allow(a: str, b: str, least_percent: int) -> Column:
     """Whether the parities of two sets, where known, differ in no more bits than similar sets of their sizes."""
     bits = [F.bit_count(F.col(f"{a}.parity.p{i}").bitwiseXOR(F.col(f"{b}.parity.p{i}"))) for i in range(PARITIES)]
@@ -138,34 +151,37 @@ def _parities_allow(a: str, b: str, least_percent: int) -> Column:
     return F.coalesce((100 + least_percent) * apart <= allowed, F.lit(True))
 
 
-def _sets(nodes: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
-    """The full set of each of ``nodes``, made again from one of its texts."""
-
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, shingle_words).tobytes() for t in texts], dtype=object)
-
+def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """One text of each of ``nodes``."""
     of_node = nodes.select(F.col("node.id").alias("id"), "text_key", "node")
     texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
     # Repeated rows have one id and one text.
-    found = texts.join(of_node, ["id", "text_key"]).groupBy("node").agg(F.first("text").alias("text"))
-    return found.select("node", packed("text").alias("members"))
+    return texts.join(of_node, ["id", "text_key"]).groupBy("node").agg(F.first("text").alias("text"))
+
 
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of nodes whose full sets are similar.
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) of nodes whose full sets are similar."""
+    The sets are made where they are compared, as they are larger than the texts.
+    """
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def check(x: bytes, y: bytes) -> bool:
-            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        last, b = None, None
+
+        def check(x: str, y: str) -> bool:
+            nonlocal last, b
+            # Pairs with one ``b`` mostly follow each other.
+            if y != last:
+                last, b = y, shingle_set(y, shingle_words)
+            a = shingle_set(x, shingle_words)
             both = len(np.intersect1d(a, b, assume_unique=True))
             return 100 * both >= least_percent * (len(a) + len(b) - both)
 
         return pd.Series([check(x, y) for x, y in zip(left, right, strict=True)], dtype=bool)
 
-    left = sets.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("members").alias("of_b"))
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("of_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("of_b"))
     return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
@@ -287,13 +303,16 @@ def join_similar(
     of_token = Window.partitionBy("token")
     shared = stored(
         "shared",
-        lambda: tokens.select(
-            "*",
-            F.count("*").over(of_token).alias("groups"),
-            F.min(F.struct("place", "group")).over(of_token).alias("lead"),
+        lambda: _with_partners(
+            tokens.select(
+                "*",
+                F.count("*").over(of_token).alias("groups"),
+                F.min(F.struct("place", "group")).over(of_token).alias("lead"),
+            ),
+            least_percent,
         )
-        .where((F.col("groups") > 1) | meets_itself)
-        .drop("members"),
+        .where(F.col("has_partner") | meets_itself)
+        .drop("members", "has_partner"),
     )
     groups = groups.select("group", "first", "members")
 
@@ -302,8 +321,7 @@ def join_similar(
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         # Stored first, so that Spark knows how few they are and need not move all texts to them.
         few = stored(f"{name}-nodes", lambda: nodes.select("node", "text_key").join(wanted, "node", "left_semi"))
-        sets = stored(f"{name}-sets", lambda: _sets(few, documents, shingle_words))
-        return stored(name, lambda: _similar_pairs(pairs, sets, least_percent))
+        return stored(name, lambda: _similar_pairs(pairs, _texts(few, documents), shingle_words, least_percent))
 
     links = verified("first", lambda: _first_comparisons(nodes, groups, shared, least_percent))
     components = connected_components(links)
