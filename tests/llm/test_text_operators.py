@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -104,6 +105,22 @@ def test_suffix_array_equals_sorted_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_is_faster_than_sorting_the_strings_one_by_one():
+    text = "".join(prose(k, 400) for k in range(60)).encode()
+    symbols = [byte + 1 for byte in text] + [0]
+
+    def seconds(work):
+        times = []
+        for _ in range(3):
+            began = time.process_time()
+            work()
+            times.append(time.process_time() - began)
+        return min(times)
+
+    one_by_one = seconds(lambda: sorted(range(len(text)), key=lambda i: text[i : i + 50]))
+    assert seconds(lambda: suffix_array(symbols)) < one_by_one
+
+
 def test_repeats_equal_a_search_for_every_string(spark, rows, tables):
     last = 1 << 62
     first: dict[bytes, int] = {}

@@ -35,7 +35,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.llm.suffix_array import suffix_array
+from weblens.llm.suffix_array import sorted_suffixes
 from weblens.session import ensure_checkpoint_dir
 from weblens.sources.tables import read_table
 
@@ -274,15 +274,19 @@ def first_documents(pieces: dict[bytes, int], length: int = LENGTH) -> dict[byte
     equal = np.diff(hashes[inside][order]) == 0
     twice = np.zeros(len(joined) + 1, bool)
     twice[inside[order]] = np.concatenate([[False], equal]) | np.concatenate([equal, [False]])
-    found, places, runs = {}, [], {}
-    for (piece, doc), at in zip(pieces.items(), begins, strict=False):
-        strings = len(piece) - length + 1
-        found[piece] = np.full(strings, doc)
-        edges = np.flatnonzero(np.diff(twice[at : at + strings].astype(np.int8), prepend=0, append=0))
-        for start, end in edges.reshape(-1, 2).tolist():
-            run = piece[start : end + length - 1]
-            runs[run] = min(doc, runs.get(run, doc))
-            places.append((piece, start, end, run))
+    found = {piece: np.full(len(piece) - length + 1, doc) for piece, doc in pieces.items()}
+    places, runs = [], {}
+    # No string starts in the last bytes of a piece, so no run reaches into the next one.
+    edges = np.flatnonzero(twice[1:] != twice[:-1]) + 1
+    if twice[0]:
+        edges = np.concatenate([[0], edges])
+    edges = edges.reshape(-1, 2)
+    own, of_piece = list(pieces), np.searchsorted(begins, edges[:, 0], side="right") - 1
+    for i, start, end in zip(of_piece.tolist(), *(edges - begins[of_piece, None]).T.tolist(), strict=True):
+        piece, doc = own[i], pieces[own[i]]
+        run = piece[start : end + length - 1]
+        runs[run] = min(doc, runs.get(run, doc))
+        places.append((piece, start, end, run))
     if runs:
         first = _first_in_array(runs, length)
         for piece, start, end, run in places:
@@ -293,18 +297,16 @@ def first_documents(pieces: dict[bytes, int], length: int = LENGTH) -> dict[byte
 def _first_in_array(pieces: dict[bytes, int], length: int) -> dict[bytes, np.ndarray]:
     """What ``first_documents`` returns, from the suffix array of all ``pieces``."""
     joined = b"\0".join(pieces)
-    symbols = []
-    owner = np.empty(len(joined) + 1, np.int64)
-    valid = np.zeros(len(joined) + 1, bool)
-    at = 0
-    for piece, doc in pieces.items():
-        symbols += [byte + 2 for byte in piece]
-        symbols.append(1)
-        valid[at : at + len(piece) - length + 1] = True
-        owner[at : at + len(piece) + 1] = doc
-        at += len(piece) + 1
+    lengths = np.array([len(piece) + 1 for piece in pieces])
+    ends = np.cumsum(lengths)
+    symbols = np.empty(len(joined) + 1, np.int16)
+    symbols[:-1] = np.frombuffer(joined, np.uint8)
+    symbols += 2
+    symbols[ends - 1] = 1
     symbols[-1] = 0
-    order = np.array(suffix_array(symbols))
+    owner = np.repeat(np.fromiter(pieces.values(), np.int64, len(pieces)), lengths)
+    valid = np.arange(len(symbols)) + length < np.repeat(ends, lengths)
+    order = sorted_suffixes(symbols)
     order = order[valid[order]]
     strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), length)[order]
     begins = np.flatnonzero(np.concatenate([[True], (strings[1:] != strings[:-1]).any(axis=1)]))
@@ -320,11 +322,11 @@ def _first_in_array(pieces: dict[bytes, int], length: int) -> dict[bytes, np.nda
 def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
     """Runs of strings of some buckets that a smaller document has."""
     settled = group["pieces"].isna()
-    facts = _unpacked(list(group.loc[settled, "facts"]), _PIECE_FACTS) if settled.any() else {}
-    rows = list(zip(*(facts[name].tolist() for name in _STRING_COLUMNS), strict=True)) if facts else []
+    known = _unpacked(list(group.loc[settled, "facts"]), _PIECE_FACTS) if settled.any() else {}
+    known = pd.DataFrame(known, columns=_STRING_COLUMNS)
     group = group[~settled]
     if group.empty:
-        return pd.DataFrame(rows, columns=_STRING_COLUMNS)
+        return known
     facts = _unpacked(list(group["facts"]), _PIECE_FACTS)
     joined = b"".join(map(zstandard.ZstdDecompressor().decompress, group["pieces"]))
     ends = np.cumsum(facts["strings"].astype(np.int64) + LENGTH - 1).tolist()
@@ -348,13 +350,18 @@ def _repeated_strings(group: pd.DataFrame) -> pd.DataFrame:
             waiting, size = {}, 0
     if waiting:
         found |= first_documents(waiting)
-    for doc, text_key, start, piece in zip(
-        *(facts[name].tolist() for name in _STRING_COLUMNS[:3]), own, strict=True
-    ):
-        repeated = np.concatenate([[False], found[piece] < doc, [False]])
-        edges = np.flatnonzero(repeated[1:] != repeated[:-1])
-        rows += [(doc, text_key, start + a, b - a) for a, b in edges.reshape(-1, 2)]
-    return pd.DataFrame(rows, columns=_STRING_COLUMNS)
+    # The place behind each piece has no string, which keeps the runs of two pieces apart.
+    places = facts["strings"].astype(np.int64) + 1
+    begins = np.cumsum(places) - places
+    first = np.full(places.sum(), NO_ID)
+    for piece, at, after in zip(own, begins.tolist(), (begins + places - 1).tolist(), strict=True):
+        first[at:after] = found[piece]
+    repeated = np.concatenate([[False], first < np.repeat(facts["doc"], places)])
+    run, end = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
+    of_piece = np.searchsorted(begins, run, side="right") - 1
+    rows = pd.DataFrame({name: facts[name][of_piece] for name in _STRING_COLUMNS})
+    rows = rows.assign(start=rows["start"] + (run - begins[of_piece]), strings=end - run)
+    return rows if known.empty else pd.concat([known, rows])
 
 
 def _with_row_key(rows: DataFrame) -> DataFrame:

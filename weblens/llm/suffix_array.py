@@ -1,78 +1,43 @@
-"""Suffix arrays in linear steps by grouping suffixes, without renaming and sorting a shorter text.
+"""Suffix arrays by doubling: suffixes ordered by their first symbols are ordered by twice as many.
 
-The first pass groups suffixes by their longest Lyndon prefix. It starts with groups of
-equal first symbols and takes groups from the largest to the smallest. Each suffix of a
-group extends the nearest earlier suffix of a smaller group, which moves to a new group
-just above its old one. The second pass reads the groups from the smallest to the
-largest suffix: each suffix that is final puts those whose Lyndon prefix ends
-where it starts into the next free place of their groups.
+A group holds the suffixes that are equal so far. What follows such a suffix starts with a
+suffix whose group is known, so one sort by these groups doubles the number of symbols
+compared. Groups of one suffix are final and take no part in later sorts, so a text without
+long repeats is done after a few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 
-def suffix_array(text: Sequence[int]) -> list[int]:
+
+def _group_starts(keys: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], keys[1:] != keys[:-1]])
+
+
+def suffix_array(text: Sequence[int] | np.ndarray) -> list[int]:
     """Start positions of all suffixes in order; the last symbol must be smaller than all others."""
-    n = len(text)
-    order = sorted(range(n), key=text.__getitem__)
-    place = [0] * n  # of a suffix in order
-    group = [0] * n  # of a suffix: the first place of its group
-    size = [0] * n  # of a group, by its first place
-    first = 0
-    for at, suffix in enumerate(order):
-        if text[suffix] != text[order[first]]:
-            first = at
-        place[suffix], group[suffix] = at, first
-        size[first] += 1
+    return sorted_suffixes(np.asarray(text)).tolist()
 
-    smaller = [-1] * n  # nearest earlier suffix of a smaller group
-    end = n
-    while end > 0:
-        start = group[order[end - 1]]
-        extended: dict[int, int] = {}
-        for suffix in sorted(order[start:end]) if end - start > 1 else order[start:end]:
-            before = suffix - 1
-            while before >= 0 and group[before] >= start:
-                before = smaller[before]
-            smaller[suffix] = before
-            if before >= 0:
-                extended[before] = extended.get(before, 0) + 1
-        if len(extended) > 1:
-            by_count: dict[int, list[int]] = {}
-            for suffix, count in extended.items():
-                by_count.setdefault(count, []).append(suffix)
-            rounds = [by_count[count] for count in sorted(by_count, reverse=True)]
-        else:
-            rounds = [list(extended)]
-        # The more often a suffix is extended, the higher its new group.
-        for moving in rounds:
-            old_groups: dict[int, int] = {}
-            for suffix in moving:
-                old = group[suffix]
-                last = old + size[old] - 1
-                other, at = order[last], place[suffix]
-                order[at], order[last] = other, suffix
-                place[other], place[suffix] = at, last
-                size[old] -= 1
-                old_groups[old] = old_groups.get(old, 0) + 1
-            new_groups = {old: old + size[old] for old in old_groups}
-            for old, new in new_groups.items():
-                size[new] = old_groups[old]
-            for suffix in moving:
-                group[suffix] = new_groups[group[suffix]]
-        end = start
 
-    free = list(range(n))  # next free place of a group
-    done = [False] * n
-    order[0], done[n - 1] = n - 1, True
-    for at in range(n):
-        suffix = order[at] - 1
-        while suffix >= 0 and not done[suffix]:
-            own = group[suffix]
-            order[free[own]] = suffix
-            free[own] += 1
-            done[suffix] = True
-            suffix = smaller[suffix]
-    return order
+def sorted_suffixes(text: np.ndarray) -> np.ndarray:
+    """What ``suffix_array`` returns, as an array."""
+    n, compared = len(text), 1
+    order = np.argsort(text, kind="stable")
+    starts = _group_starts(text[order])
+    group = np.empty(n, np.int64)  # of a suffix: the first place of its group
+    group[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
+    while True:
+        places = np.flatnonzero(~(starts & np.append(starts[1:], True)))
+        if not len(places):
+            return order
+        suffixes = order[places]
+        # The last symbol is unique, so a suffix that is still in a group is longer than what was compared.
+        keys = group[suffixes] * n + group[suffixes + compared]
+        by_key = np.argsort(keys, kind="stable")
+        suffixes, keys = suffixes[by_key], keys[by_key]
+        order[places], starts[places] = suffixes, _group_starts(keys)
+        group[suffixes] = np.maximum.accumulate(np.where(starts[places], places, 0))
+        compared *= 2
