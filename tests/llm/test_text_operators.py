@@ -27,6 +27,7 @@ from weblens.llm import (
     warc,
     wrappers,
 )
+from weblens.llm.components import connected_components
 from weblens.llm.suffix_array import suffix_array
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, band int"
@@ -147,6 +148,13 @@ def test_repeats_move_the_texts_once(spark, tables):
     assert "ReusedExchange" in plan
 
 
+def test_size_estimates_do_not_grow_with_the_steps_of_a_component_search(spark):
+    chain = spark.range(300).selectExpr("id * 7 % 301 AS a", "(id + 1) * 7 % 301 AS b")
+    found = connected_components(chain)
+    assert {row["component"] for row in found.collect()} == {0}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, rows, tables):
     sets = []
     for doc, text, *_ in rows:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weblens.session import ensure_checkpoint_dir
+from weblens.session import fresh_folder
 
 #: Links that one task takes. A step touches each link a few times, so few of them are not worth many tasks and files.
 LINKS_PER_TASK = 200_000
@@ -19,14 +21,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     following the pointer once more, so that long chains close in a number of
     steps that grows with the logarithm of their length. Nodes without links are
     not in the result.
+
+    Each step is stored as a table of its own. A checkpoint would keep Spark's size
+    estimate, which a join multiplies: its digits double with each step, until they
+    fill the memory of the driver.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    spark = links.sparkSession
+    folder = fresh_folder(spark, "components")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    edges = stored("edges", links.select("a", "b").union(links.select("b", "a")).distinct())
     tasks = 1 + edges.count() // LINKS_PER_TASK
     edges = edges.coalesce(tasks)
     pointers = edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component"))
-    pointers = pointers.coalesce(tasks).checkpoint()
-    while True:
+    pointers = stored("pointers", pointers.coalesce(tasks)).coalesce(tasks)
+    for step in itertools.count(1):
         near = (
             edges.join(pointers.withColumnRenamed("node", "b"), "b")
             .groupBy(F.col("a").alias("node"))
@@ -36,12 +48,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.col("component").alias("before"), F.least("component", "near").alias("component")
         )
         onward = pointers.select(F.col("node").alias("component"), F.col("component").alias("onward"))
-        moved = (
-            united.join(onward, "component")
-            .select("node", "before", F.least("component", "onward").alias("component"))
-            .coalesce(tasks)
-            .checkpoint()
+        moved = united.join(onward, "component").select(
+            "node", "before", F.least("component", "onward").alias("component")
         )
+        moved = stored(f"step-{step}", moved.coalesce(tasks)).coalesce(tasks)
         pointers = moved.select("node", "component")
         if moved.where("before <> component").isEmpty():
             return pointers
