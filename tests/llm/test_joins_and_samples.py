@@ -101,6 +101,15 @@ def test_join_equals_a_comparison_of_all_pairs(rows, documents, percent):
     assert got == sorted(components([r[:2] for r in rows], 3, percent), key=repr)
 
 
+def test_only_wanted_texts_are_moved_to_be_compared(spark):
+    made_up = spark.range(2000).selectExpr("id AS doc_id", "concat('made up ', id) AS text")
+    node = F.struct(F.col("doc_id").alias("id"), F.lit(b"").alias("set_key")).alias("node")
+    nodes = made_up.where("doc_id % 500 = 0").select(node, F.xxhash64("text").alias("text_key"))
+    texts = {row["text"] for row in ngram_join._texts(nodes, made_up).collect()}
+    assert texts >= {"made up 0", "made up 500", "made up 1000", "made up 1500"}
+    assert len(texts) < 10
+
+
 def test_sets_of_one_prefix_are_compared_with_each_other(spark):
     """All texts share their rarest words, and fall into two families by the frequent ones."""
     rare, common = prose(5, 40), [prose(6, 200), prose(7, 200)]

@@ -47,6 +47,8 @@ COUNTERS = 1 << 18
 COUNTED_TOGETHER = 1 << 22
 #: Parities of a set, in 64-bit numbers.
 PARITIES = 8
+#: Rows of 64 bits that mark wanted texts; a power of two. Collisions move a text too many, they lose none.
+MARKED_WORDS = 1 << 19
 #: Stands for the id of nodes without one; greater than any other.
 NO_ID = (1 << 63) - 1
 
@@ -152,15 +154,25 @@ def _parities_allow(a: str, b: str, least_percent: int) -> Column:
 
 
 def _texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """One text of each of ``nodes``."""
-    of_node = nodes.select(F.col("node.id").alias("id"), "text_key", "node")
+    """``row`` (id, text_key) and ``text`` of ``nodes``, and of few other rows of ``documents``.
+
+    A table of bits tells which hashes are wanted, so that other texts are not moved.
+    It has ``MARKED_WORDS`` rows at most, whatever the input.
+    """
+    word = F.col("text_key").bitwiseAND(F.lit(MARKED_WORDS - 1)).alias("word")
+    bit = F.shiftrightunsigned("text_key", 58).cast("int").alias("bit")
+    marks = nodes.select(word, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("mark"))
+    marks = marks.groupBy("word").agg(F.bit_or("mark").alias("marks"))
     texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
+    wanted = texts.select("*", word, bit).join(F.broadcast(marks), "word").where(F.getbit("marks", F.col("bit")) == 1)
     # Repeated rows have one id and one text.
-    return texts.join(of_node, ["id", "text_key"]).groupBy("node").agg(F.first("text").alias("text"))
+    return wanted.groupBy(F.struct("id", "text_key").alias("row")).agg(F.first("text").alias("text"))
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) of nodes whose full sets are similar.
+def _similar_pairs(
+    pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int, least_percent: int
+) -> DataFrame:
+    """Those of ``pairs`` (a, b) of ``nodes`` whose full sets are similar.
 
     The sets are made where they are compared, as they are larger than the texts.
     """
@@ -180,9 +192,10 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, least
 
         return pd.Series([check(x, y) for x, y in zip(left, right, strict=True)], dtype=bool)
 
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("of_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(similar("of_a", "of_b")).select("a", "b")
+    rows = nodes.select("node", F.struct("node.id", "text_key").alias("row"))
+    pairs = pairs.join(rows.toDF("a", "row_a"), "a").join(rows.toDF("b", "row_b"), "b")
+    pairs = pairs.join(texts.toDF("row_a", "of_a"), "row_a").join(texts.toDF("row_b", "of_b"), "row_b")
+    return pairs.where(similar("of_a", "of_b")).select("a", "b")
 
 
 def _first_comparisons(nodes: DataFrame, groups: DataFrame, shared: DataFrame, least_percent: int) -> DataFrame:
@@ -321,7 +334,7 @@ def join_similar(
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         # Stored first, so that Spark knows how few they are and need not move all texts to them.
         few = stored(f"{name}-nodes", lambda: nodes.select("node", "text_key").join(wanted, "node", "left_semi"))
-        return stored(name, lambda: _similar_pairs(pairs, _texts(few, documents), shingle_words, least_percent))
+        return stored(name, lambda: _similar_pairs(pairs, few, _texts(few, documents), shingle_words, least_percent))
 
     links = verified("first", lambda: _first_comparisons(nodes, groups, shared, least_percent))
     components = connected_components(links)
